@@ -17,7 +17,7 @@ from laborstat.functions import percent
 from laborstat.operators import share_of_total, top_k_per_group, value_counts
 from laborstat.plans.inputs import OCCUPATION, occupation
 
-_OCC_SQL = "substr(grupo_ocupacion, 1, 2)"
+_OCCUPATION_EXPR = "substr(grupo_ocupacion, 1, 2)"
 
 
 def _top_k_sql(source: str, group: str, item: str, k: int, item_alias: str, where: str = "") -> str:
@@ -33,7 +33,7 @@ def occupation_counts(raw: DataFrame) -> DataFrame:
 
 
 OCCUPATION_COUNTS_SQL = f"""
-SELECT {_OCC_SQL} AS ocupacion, count(*) AS n FROM survey_responses GROUP BY 1
+SELECT {_OCCUPATION_EXPR} AS ocupacion, count(*) AS n FROM survey_responses GROUP BY 1
 ORDER BY n DESC, ocupacion ASC NULLS LAST"""
 
 
@@ -59,7 +59,7 @@ def selected_occupation_share(raw: DataFrame, codes: Sequence[str] = ("09", "10"
 
 
 SELECTED_OCCUPATION_SHARE_SQL = f"""
-WITH o AS (SELECT {_OCC_SQL} AS ocupacion FROM survey_responses WHERE grupo_ocupacion IS NOT NULL),
+WITH o AS (SELECT {_OCCUPATION_EXPR} AS ocupacion FROM survey_responses WHERE grupo_ocupacion IS NOT NULL),
 codes(ocupacion) AS (VALUES ('09'), ('10'))
 SELECT c.ocupacion, count(o.ocupacion) AS n,
        count(o.ocupacion) * 100 / nullif((SELECT count(*) FROM o), 0) AS pct
@@ -95,8 +95,8 @@ def occupation_year_series(raw: DataFrame, codes: Sequence[str] = OCCUPATION_COD
 
 
 OCCUPATION_YEAR_SERIES_SQL = f"""
-SELECT {_OCC_SQL} AS ocupacion, anio, count(*) AS n FROM survey_responses
-WHERE {_OCC_SQL} IN ('01','02','03','04','05','06','07','08','09','10')
+SELECT {_OCCUPATION_EXPR} AS ocupacion, anio, count(*) AS n FROM survey_responses
+WHERE {_OCCUPATION_EXPR} IN ('01','02','03','04','05','06','07','08','09','10')
 GROUP BY 1, 2 ORDER BY 1, 2 DESC"""
 
 
@@ -111,7 +111,7 @@ def top_industries_by_occupation(
 
 
 TOP_INDUSTRIES_BY_OCCUPATION_SQL = _top_k_sql(
-    f"(SELECT {_OCC_SQL} AS ocupacion, rama_actividad FROM survey_responses) s",
+    f"(SELECT {_OCCUPATION_EXPR} AS ocupacion, rama_actividad FROM survey_responses) s",
     "ocupacion",
     "rama_actividad",
     3,
@@ -131,7 +131,7 @@ def occupation_ranking_at_key_ages(raw: DataFrame, ages: Sequence[int] = KEY_AGE
 
 
 OCCUPATION_RANKING_AT_KEY_AGES_SQL = f"""
-SELECT edad, {_OCC_SQL} AS ocupacion, count(*) AS n FROM survey_responses
+SELECT edad, {_OCCUPATION_EXPR} AS ocupacion, count(*) AS n FROM survey_responses
 WHERE edad IN (25, 30, 35) GROUP BY 1, 2 ORDER BY edad, n DESC"""
 
 
@@ -155,7 +155,7 @@ def province_occupation_counts(raw: DataFrame) -> DataFrame:
 
 
 PROVINCE_OCCUPATION_COUNTS_SQL = f"""
-SELECT provincia, {_OCC_SQL} AS ocupacion, count(*) AS n FROM survey_responses
+SELECT provincia, {_OCCUPATION_EXPR} AS ocupacion, count(*) AS n FROM survey_responses
 GROUP BY 1, 2 ORDER BY provincia, n DESC"""
 
 
@@ -167,7 +167,7 @@ def top_occupations_by_province(raw: DataFrame, first: int = 1, last: int = 24,
 
 
 TOP_OCCUPATIONS_BY_PROVINCE_SQL = _top_k_sql(
-    "survey_responses", "provincia", _OCC_SQL, 3, "ocupacion", "WHERE provincia BETWEEN 1 AND 24"
+    "survey_responses", "provincia", _OCCUPATION_EXPR, 3, "ocupacion", "WHERE provincia BETWEEN 1 AND 24"
 )
 
 
@@ -177,7 +177,7 @@ def top_occupations_by_city(raw: DataFrame, cantons: Sequence[int] = CITY_CANTON
 
 
 TOP_OCCUPATIONS_BY_CITY_SQL = _top_k_sql(
-    "survey_responses", "canton", _OCC_SQL, 3, "ocupacion", "WHERE canton IN (101, 1101, 901)"
+    "survey_responses", "canton", _OCCUPATION_EXPR, 3, "ocupacion", "WHERE canton IN (101, 1101, 901)"
 )
 
 
@@ -201,6 +201,6 @@ def occupation_share_by_year(raw: DataFrame) -> DataFrame:
 
 
 OCCUPATION_SHARE_BY_YEAR_SQL = f"""
-WITH c AS (SELECT anio, {_OCC_SQL} AS ocupacion, count(*) AS n FROM survey_responses
+WITH c AS (SELECT anio, {_OCCUPATION_EXPR} AS ocupacion, count(*) AS n FROM survey_responses
            WHERE grupo_ocupacion IS NOT NULL GROUP BY 1, 2)
 SELECT anio, ocupacion, n, n * 100 / sum(n) OVER (PARTITION BY anio) AS pct FROM c"""

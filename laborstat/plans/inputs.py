@@ -42,3 +42,29 @@ def with_occupation(df: DataFrame) -> DataFrame:
 
 def occupation() -> "F.Column":
     return occupation_code("grupo_ocupacion")
+
+
+# Decoded responses in SQL.
+DECODE_SURVEY_SQL = """
+WITH prov AS (SELECT DISTINCT idprov, provincias FROM province_codes),
+cant AS (SELECT DISTINCT idcanton, cantones FROM canton_codes)
+SELECT r.id, r.anio, r.mes, trim(p.provincias) AS provincias, trim(c.cantones) AS cantones,
+       r.area, r.genero, r.edad, r.estado_civil, r.nivel_de_instruccion, r.etnia,
+       r.ingreso_laboral, r.condicion_actividad, r.sectorizacion, r.grupo_ocupacion,
+       r.rama_actividad, r.factor_expansion
+FROM survey_responses r
+JOIN prov p ON r.provincia = p.idprov
+JOIN cant c ON r.canton = c.idcanton"""
+
+# Code pairs whose rows a decode drops, with the failing list.
+UNMATCHED_GEO_CODES_SQL = """
+WITH f AS (
+  SELECT provincia, canton,
+         provincia IS NULL OR provincia NOT IN (SELECT idprov FROM province_codes WHERE idprov IS NOT NULL) AS bad_p,
+         canton IS NULL OR canton NOT IN (SELECT idcanton FROM canton_codes WHERE idcanton IS NOT NULL) AS bad_c
+  FROM survey_responses
+)
+SELECT provincia, canton,
+       CASE WHEN bad_p AND bad_c THEN 'both' WHEN bad_p THEN 'province' ELSE 'canton' END AS reason,
+       count(*) AS n
+FROM f WHERE bad_p OR bad_c GROUP BY ALL"""
