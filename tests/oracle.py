@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from decimal import Decimal
@@ -27,6 +28,11 @@ def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, Decimal):
