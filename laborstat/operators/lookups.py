@@ -1,10 +1,12 @@
 """Decoding geographic codes through code lists.
 
-Code lists are small and do not grow with the survey, but their size is still
-checked before they are broadcast: a list within the bound goes to every task
-as a broadcast hash join, so the large survey side is never shuffled (a hot
-canton holding a third of the rows costs nothing extra). A list beyond the
-bound is joined the ordinary way and Spark picks the strategy.
+Code lists are small and do not grow with the survey. The joins carry no
+hint: Spark broadcasts a side only when its size, estimated from the files
+and measured again at run time by adaptive execution, is under
+spark.sql.autoBroadcastJoinThreshold, and falls back to a sort-merge join
+(with adaptive skew splitting) beyond it. A broadcast code list means the
+large survey side is never shuffled, so a hot canton holding a third of the
+rows costs nothing extra.
 """
 
 from __future__ import annotations
@@ -16,15 +18,16 @@ from pyspark.sql import functions as F
 
 from laborstat.functions import strip_blanks
 
-# Largest code list that is broadcast to every task.
+# Most rows of a side marked for broadcast by an explicit check.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Marks `df` for broadcast only when it has at most `max_rows` rows.
 
-    The check reads at most `max_rows + 1` rows, so it is cheap whatever
-    the size of `df`.
+    For sides whose file-based size estimate says nothing about their real
+    size (such as a few keys aggregated from a large input). The check reads
+    at most `max_rows + 1` rows of `df`.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
@@ -49,12 +52,14 @@ class CodeList:
 
 def _prepared(code_list: CodeList, tag: str) -> DataFrame:
     # Identical rows of a code list count once, so a response is never
-    # multiplied by a repeated line of the list.
+    # multiplied by a repeated line of the list. A code list is a few
+    # hundred rows, so it is deduplicated in one task, with no shuffle.
     return (
         code_list.table.select(
             F.col(code_list.key).alias(f"__key_{tag}"),
             F.col(code_list.label).alias(f"__label_{tag}"),
         )
+        .coalesce(1)
         .distinct()
         .select(f"__key_{tag}", strip_blanks(f"__label_{tag}").alias(f"__name_{tag}"))
     )
@@ -69,7 +74,7 @@ def decode_codes(df: DataFrame, code_lists: list[CodeList]) -> DataFrame:
     replace: dict[str, str] = {}
     for i, cl in enumerate(code_lists):
         tag = str(i)
-        lk = bounded_broadcast(_prepared(cl, tag))
+        lk = _prepared(cl, tag)
         out = out.join(lk, out[cl.code_column] == lk[f"__key_{tag}"], "inner")
         replace[cl.code_column] = tag
     cols = []
@@ -94,8 +99,11 @@ def unmatched_codes(df: DataFrame, code_lists: list[CodeList]) -> DataFrame:
     out = df
     flags = []
     for i, cl in enumerate(code_lists):
-        keys = bounded_broadcast(
-            cl.table.select(F.col(cl.key).alias(f"__key_{i}")).where(F.col(f"__key_{i}").isNotNull()).distinct()
+        keys = (
+            cl.table.select(F.col(cl.key).alias(f"__key_{i}"))
+            .where(F.col(f"__key_{i}").isNotNull())
+            .coalesce(1)
+            .distinct()
         )
         out = out.join(keys, out[cl.code_column] == keys[f"__key_{i}"], "left")
         flags.append((cl, F.col(f"__key_{i}").isNull()))
