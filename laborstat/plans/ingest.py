@@ -15,6 +15,7 @@ from laborstat.operators import bounded_broadcast
 from laborstat.schema import SURVEY_COLUMN_NAMES, SURVEY_COLUMNS, SURVEY_DDL_INT_ID, SURVEY_SCHEMA
 from laborstat.sources.delimited import read_survey_tsv, read_survey_tsv_ddl
 from laborstat.sources.extract import parse_extract_lines
+from laborstat.sources.tables import new_run_folder
 
 KEY = ("id", "anio", "mes")
 PARTITION = ("anio", "mes")
@@ -112,15 +113,14 @@ SELECT {_SURVEY_LIST} FROM win"""
 def latest_records(records: DataFrame) -> DataFrame:
     """One winning record per (id, anio, mes): latest received_at, then file_name, then line_no.
 
-    An aggregate (max_by over the arrival order) rather than a window: it is
-    combined map-side, so a key sent many times costs no more than others.
+    An aggregate rather than a window: the maximum of (arrival order,
+    record) is combined map-side, so a key sent many times costs no more
+    than any other. (file_name, line_no) is unique, so the order has no ties.
     """
-    payload = F.struct(*[F.col(c) for c in SURVEY_COLUMN_NAMES if c not in KEY])
-    order = F.struct(*[F.col(c) for c in ARRIVAL])
-    return (
-        records.groupBy(*KEY)
-        .agg(F.max_by(payload, order).alias("__rec"))
-        .select(*[F.col(c) if c in KEY else F.col(f"__rec.{c}").alias(c) for c in SURVEY_COLUMN_NAMES])
+    payload = [F.col(c) for c in SURVEY_COLUMN_NAMES if c not in KEY]
+    latest = F.max(F.struct(*[F.col(c) for c in ARRIVAL], *payload)).alias("__rec")
+    return records.groupBy(*KEY).agg(latest).select(
+        *[F.col(c) if c in KEY else F.col(f"__rec.{c}").alias(c) for c in SURVEY_COLUMN_NAMES]
     )
 
 
@@ -134,8 +134,18 @@ def mergeable_records(lines: DataFrame) -> DataFrame:
 
 
 def write_response_table(df: DataFrame, path: str) -> None:
-    """Stores responses as Parquet partitioned by round (anio, mes)."""
-    df.select(*SURVEY_COLUMN_NAMES).write.mode("error").partitionBy(*PARTITION).parquet(path)
+    """Stores responses as Parquet partitioned by round (anio, mes).
+
+    The rebalance hint lets adaptive execution size the output files:
+    small rounds are written by one task, a hot round is split over several.
+    """
+    (
+        df.select(*SURVEY_COLUMN_NAMES)
+        .hint("rebalance", *PARTITION)
+        .write.mode("error")
+        .partitionBy(*PARTITION)
+        .parquet(path)
+    )
 
 
 def read_response_table(spark: SparkSession, path: str) -> DataFrame:
@@ -148,23 +158,31 @@ def merge_extract_into_responses(spark: SparkSession, table_path: str, lines: Da
 
     Rows of a key with a winning record are replaced by that one record; new
     keys are added; every other row stays, repeats and NULL keys included.
-    Only the rounds the records touch are read (partition pruning) and
-    rewritten (dynamic partition overwrite); the merged rounds are
-    checkpointed to the shared folder first, so the overwrite never reads
-    what it is replacing. Running it again with the same lines changes
-    nothing.
+    Running it again with the same lines changes nothing.
+
+    The winners are written once to a run folder below the shared folder,
+    so the lines are parsed once. Only the rounds they touch are read (the
+    few rounds are broadcast, which prunes the table's partitions) and
+    rewritten (dynamic partition overwrite). The merged rounds are written
+    to the run folder before the overwrite, so the overwrite never reads what
+    it is replacing and a lost executor never recomputes from a half-written
+    table.
     """
-    winners = latest_records(mergeable_records(lines))
+    run = new_run_folder(spark, "merge")
+    latest_records(mergeable_records(lines)).write.parquet(f"{run}/winners")
+    winners = spark.read.parquet(f"{run}/winners")
     current = read_response_table(spark, table_path)
-    rounds = winners.select(*PARTITION).distinct()
-    touched = current.join(bounded_broadcast(rounds), list(PARTITION), "left_semi")
+    rounds = bounded_broadcast(winners.select(*PARTITION).distinct())
+    touched = current.join(rounds, list(PARTITION), "left_semi")
     keyed = touched.where(F.col("id").isNotNull())
     unkeyed = touched.where(F.col("id").isNull())
     kept = keyed.join(winners.select(*KEY), list(KEY), "left_anti")
-    merged = kept.unionByName(unkeyed).unionByName(winners.select(*SURVEY_COLUMN_NAMES))
-    merged = merged.checkpoint(eager=True)
+    kept.unionByName(unkeyed).unionByName(winners.select(*SURVEY_COLUMN_NAMES)).write.parquet(f"{run}/merged")
     (
-        merged.write.mode("overwrite")
+        spark.read.schema(SURVEY_SCHEMA)
+        .parquet(f"{run}/merged")
+        .hint("rebalance", *PARTITION)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION)
         .parquet(table_path)

@@ -1,9 +1,10 @@
 """Parsing delivered extract lines into typed survey records.
 
 Each extract line is one tab-delimited record with the 17 survey fields in
-order, no quoting. The parse is a projection of built-in expressions (split,
-pattern checks, safe casts), so it runs inside whole-stage code generation
-and works the same on a batch or a streaming DataFrame of lines.
+order, no quoting. Lines are parsed with Spark's own CSV parser (`from_csv`),
+the same one that reads delivered files, so a line gives the same record
+whether it arrives in a file or as a row. The parse is a projection and works
+the same on a batch or a streaming DataFrame of lines.
 
 Bad fields become NULL and the row stays; `quality` says whether the line is
 a clean record ('good'), has the wrong number of fields ('field_count'), or
@@ -15,16 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborstat.schema import EXTRACT_HEADER, SURVEY_COLUMNS
+from laborstat.schema import EXTRACT_HEADER, SURVEY_COLUMN_NAMES, SURVEY_COLUMNS, SURVEY_DDL, SURVEY_DDL_INT_ID
 
 # A whole number of at most 26 digits with an optional minus sign.
 ID_PATTERN = r"^-?[0-9]{1,26}$"
-# A whole number (range checked by the cast).
-INT_PATTERN = r"^-?[0-9]+$"
-# A decimal number, optionally with an exponent.
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 FIELD_COUNT = len(SURVEY_COLUMNS)
+_BAD = "__unparsed"
+_PARSE_OPTIONS = {
+    "sep": "\t",
+    "quote": "",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _BAD,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def is_record_line(line: Column, header: str = EXTRACT_HEADER) -> Column:
@@ -32,23 +38,6 @@ def is_record_line(line: Column, header: str = EXTRACT_HEADER) -> Column:
     return (line != F.lit("")) & (line != F.lit(header))
 
 
-def _typed(raw: Column, typ: str, id_type: str) -> tuple[Column, Column]:
-    """(typed value, parse failed) for one field; empty or missing is NULL, not a failure."""
-    present = raw.isNotNull() & (raw != F.lit(""))
-    if typ == "string":
-        return F.when(present, raw), F.lit(False)
-    if typ == "decimal(26,0)":
-        value = F.when(raw.rlike(ID_PATTERN), raw.try_cast(id_type))
-    elif typ == "int":
-        value = F.when(raw.rlike(INT_PATTERN), raw.try_cast("int"))
-    elif typ == "double":
-        value = F.when(raw.rlike(DOUBLE_PATTERN), raw.try_cast("double"))
-    else:
-        raise ValueError(typ)
-    value = F.when(present, value)
-    return value, present & value.isNull()
-
-
 def parse_extract_lines(
     lines: DataFrame,
     line_col: str = "line",
@@ -58,31 +47,32 @@ def parse_extract_lines(
 ) -> DataFrame:
     """Typed records of the record lines, with `n_fields` and `quality`.
 
-    Output: the `keep` columns, the 17 survey columns, n_fields, quality.
-    `id_type` "int" reads ids beyond the 32-bit range as NULL.
+    Output: the `keep` columns present in `lines`, the 17 survey columns,
+    n_fields and quality. `id_type` "int" reads ids beyond the 32-bit range
+    as NULL. An id with a fraction is NULL and a bad value (the CSV parser
+    alone would round it).
     """
     line = F.col(line_col)
-    fields = F.split(line, "\t", -1)
-    values = []
-    failures = []
-    for i, (name, typ) in enumerate(SURVEY_COLUMNS):
-        raw = F.get(fields, i)
-        if name == "id" and id_type == "int":
-            value, failed = _typed(raw, "int", id_type)
-        else:
-            value, failed = _typed(raw, typ, id_type)
-        values.append(value.alias(name))
-        failures.append(failed)
-    any_bad = F.lit(False)
-    for f in failures:
-        any_bad = any_bad | f
-    n_fields = F.size(fields)
+    ddl = SURVEY_DDL_INT_ID if id_type == "int" else SURVEY_DDL
+    parsed = F.from_csv(line, f"{ddl}, {_BAD} STRING", _PARSE_OPTIONS)
+    id_text = F.substring_index(line, "\t", 1)
+    id_ok = (id_text == F.lit("")) | id_text.rlike(ID_PATTERN)
+    n_fields = F.size(F.split(line, "\t", -1))
+    present_keep = [c for c in keep if c in lines.columns]
+    # The parse result comes out of a one-element generator: filters on the
+    # parsed fields (such as quality) then stay above it instead of being
+    # pushed down and parsing every line once per condition.
+    staged = lines.where(is_record_line(line, header)).select(
+        *present_keep,
+        F.inline(F.array(F.struct(parsed.alias("__r"), id_ok.alias("__id_ok"), n_fields.alias("n_fields")))),
+    )
+    values = [
+        (F.when(F.col("__id_ok"), F.col("__r.id")) if name == "id" else F.col(f"__r.{name}")).alias(name)
+        for name in SURVEY_COLUMN_NAMES
+    ]
     quality = (
-        F.when(n_fields != F.lit(FIELD_COUNT), F.lit("field_count"))
-        .when(any_bad, F.lit("bad_value"))
+        F.when(F.col("n_fields") != F.lit(FIELD_COUNT), F.lit("field_count"))
+        .when(F.col(f"__r.{_BAD}").isNotNull() | ~F.col("__id_ok"), F.lit("bad_value"))
         .otherwise(F.lit("good"))
     )
-    present_keep = [c for c in keep if c in lines.columns]
-    return lines.where(is_record_line(line, header)).select(
-        *present_keep, *values, n_fields.alias("n_fields"), quality.alias("quality")
-    )
+    return staged.select(*present_keep, *values, "n_fields", quality.alias("quality"))
