@@ -2,7 +2,8 @@
 
 Each function takes the input named in its docstring: `raw` survey responses
 or `decoded` responses (codes replaced by names, unmatched rows dropped).
-Percentages are unweighted: the survey weight is never applied. Beside each
+Percentages are unweighted except in `weighted_occupation_share`, which
+applies the survey weight to estimate population shares. Beside each
 analysis, a `*_SQL` constant states the same result in plain SQL over the
 tables `survey_responses`, `province_codes` and `canton_codes`; the tests
 compare the two.
@@ -405,3 +406,46 @@ t AS (SELECT d.edad FROM decoded d, b WHERE d.edad > b.lo AND d.edad < b.hi)
 """
     + _profile_sql("t", "edad", None)
 )
+
+
+def weighted_occupation_share(decoded: DataFrame, weight: str = "factor_expansion") -> DataFrame:
+    """Population estimate per occupation: rows, summed survey weight and its
+    unrounded share of the weight of all decoded rows (NULL occupation in the
+    denominator, as in the unweighted share); largest first.
+
+    A NULL weight counts as no weight.
+    """
+    grouped = decoded.groupBy(occupation().alias(OCCUPATION)).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(weight).alias("weighted_n")
+    )
+    total = grouped.select(F.sum("weighted_n")).scalar()
+    return (
+        grouped.where(F.col(OCCUPATION).isNotNull())
+        .withColumn("pct", F.try_divide(F.col("weighted_n") * F.lit(100), total))
+        .orderBy(F.desc_nulls_last("weighted_n"))
+    )
+
+
+WEIGHTED_OCCUPATION_SHARE_SQL = (
+    DECODED_SQL
+    + """
+SELECT substr(grupo_ocupacion, 1, 2) AS ocupacion, count(*) AS n, sum(factor_expansion) AS weighted_n,
+       sum(factor_expansion) * 100 / nullif((SELECT sum(factor_expansion) FROM decoded), 0) AS pct
+FROM decoded WHERE grupo_ocupacion IS NOT NULL GROUP BY 1 ORDER BY weighted_n DESC"""
+)
+
+
+def canton_occupation_matrix(decoded: DataFrame) -> DataFrame:
+    """Canton name by occupation count matrix; empty cells are NULL."""
+    return crosstab(
+        decoded, "cantones", occupation(), "count", values=OCCUPATION_VALUES, prefix="occ_"
+    ).orderBy("cantones")
+
+
+CANTON_OCCUPATION_MATRIX_SQL = (
+    DECODED_SQL
+    + f"""
+SELECT cantones,
+  {_occupation_cells_sql("count")}
+FROM decoded GROUP BY cantones ORDER BY cantones"""
+)

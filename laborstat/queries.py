@@ -312,3 +312,14 @@ def milestone_income_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def milestone_crosstab_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.crosstab_report(raw_responses(spark, data_dir), prefix="crosstab_")
+
+
+# Further survey reports
+
+
+def weighted_occupation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return final_report.weighted_occupation_share(decoded_responses(spark, data_dir))
+
+
+def canton_occupation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return final_report.canton_occupation_matrix(decoded_responses(spark, data_dir))
