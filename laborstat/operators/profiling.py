@@ -42,60 +42,65 @@ def discrete_percentile(c: str, p: float) -> Column:
     return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{c}`)")
 
 
+STATISTICS = ("n", "mean", "stddev", "min", "q25", "q50", "q75", "max")
+
+
 def profile(
     df: DataFrame,
     cols: Sequence[str],
     exact: bool = True,
     value_type: str | None = None,
     name_column: str = "column_name",
+    stats: Sequence[str] = STATISTICS,
 ) -> DataFrame:
-    """One row per column: n, mean, stddev (sample), min, q25, q50, q75, max.
+    """One row per column with the chosen statistics, in the order of STATISTICS.
 
-    Quartiles are exact discrete percentiles when `exact`, else approximate
-    (rank error at most n / APPROX_ACCURACY). min, max and quartiles are cast
-    to `value_type` when given (e.g. "int" or "double"). With n = 0 every
-    statistic is NULL.
+    n, mean, stddev (sample), min, q25, q50, q75, max. Quartiles are exact
+    discrete percentiles when `exact`, else approximate (rank error at most
+    n / APPROX_ACCURACY). min, max and quartiles are cast to `value_type`
+    when given (e.g. "int" or "double"). Only the chosen statistics are
+    computed, all in one aggregate. With n = 0 every statistic but n is NULL.
     """
-    aggs = []
-    rows = []
-    for c in cols:
-        v = F.col(c)
-        aggs.extend(
-            [
-                F.count(v).alias(f"{c}__n"),
-                F.avg(v).cast("double").alias(f"{c}__mean"),
-                F.stddev_samp(spread_input(df, c)).alias(f"{c}__sd"),
-                F.min(v).alias(f"{c}__min"),
-                F.max(v).alias(f"{c}__max"),
-            ]
-        )
-        if exact:
-            for p in QUARTILES:
-                aggs.append(discrete_percentile(c, p).alias(f"{c}__q{int(p * 100)}"))
-        else:
-            aggs.append(F.percentile_approx(v, list(QUARTILES), APPROX_ACCURACY).alias(f"{c}__qs"))
+    unknown = set(stats) - set(STATISTICS)
+    if unknown:
+        raise ValueError(f"unknown statistics {sorted(unknown)}")
+    chosen = [s for s in STATISTICS if s in stats]
+    quartiles = [s for s in chosen if s.startswith("q")]
 
     def typed(x: Column) -> Column:
         return x.cast(value_type) if value_type else x
 
+    aggs = []
+    rows = []
     for c in cols:
-        if exact:
-            qs = [F.col(f"{c}__q{int(p * 100)}") for p in QUARTILES]
-        else:
-            qs = [F.col(f"{c}__qs")[i] for i in range(len(QUARTILES))]
-        rows.append(
-            F.struct(
-                F.lit(c).alias(name_column),
-                F.col(f"{c}__n").alias("n"),
-                F.col(f"{c}__mean").alias("mean"),
-                F.col(f"{c}__sd").alias("stddev"),
-                typed(F.col(f"{c}__min")).alias("min"),
-                typed(qs[0]).alias("q25"),
-                typed(qs[1]).alias("q50"),
-                typed(qs[2]).alias("q75"),
-                typed(F.col(f"{c}__max")).alias("max"),
-            )
-        )
+        v = F.col(c)
+        cells: dict[str, Column] = {}
+        if "n" in chosen:
+            aggs.append(F.count(v).alias(f"{c}__n"))
+            cells["n"] = F.col(f"{c}__n")
+        if "mean" in chosen:
+            aggs.append(F.avg(v).cast("double").alias(f"{c}__mean"))
+            cells["mean"] = F.col(f"{c}__mean")
+        if "stddev" in chosen:
+            aggs.append(F.stddev_samp(spread_input(df, c)).alias(f"{c}__sd"))
+            cells["stddev"] = F.col(f"{c}__sd")
+        if "min" in chosen:
+            aggs.append(F.min(v).alias(f"{c}__min"))
+            cells["min"] = typed(F.col(f"{c}__min"))
+        if quartiles:
+            if exact:
+                for q in quartiles:
+                    aggs.append(discrete_percentile(c, int(q[1:]) / 100).alias(f"{c}__{q}"))
+                    cells[q] = typed(F.col(f"{c}__{q}"))
+            else:
+                ps = [int(q[1:]) / 100 for q in quartiles]
+                aggs.append(F.percentile_approx(v, ps, APPROX_ACCURACY).alias(f"{c}__qs"))
+                for i, q in enumerate(quartiles):
+                    cells[q] = typed(F.col(f"{c}__qs")[i])
+        if "max" in chosen:
+            aggs.append(F.max(v).alias(f"{c}__max"))
+            cells["max"] = typed(F.col(f"{c}__max"))
+        rows.append(F.struct(F.lit(c).alias(name_column), *[cells[s].alias(s) for s in chosen]))
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 

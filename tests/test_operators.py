@@ -178,3 +178,11 @@ def test_repartitioning_changes_no_result(spark):
     a = sorted(tuple(r) for r in crosstab(df, "g", "x", "count", values=[0, 1, 2, None]).collect())
     b = sorted(tuple(r) for r in crosstab(df.repartition(7), "g", "x", "count", values=[0, 1, 2, None]).collect())
     assert a == b
+
+
+def test_profile_of_chosen_statistics(spark):
+    df = spark.createDataFrame([(1,), (2,), (6,)], "v int")
+    r = profile(df, ["v"], stats=["mean"]).collect()[0]
+    assert r.asDict() == {"column_name": "v", "mean": 3.0}
+    with pytest.raises(ValueError):
+        profile(df, ["v"], stats=["median"])
