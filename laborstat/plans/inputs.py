@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from laborstat.functions import occupation_code
 from laborstat.operators import CodeList, decode_codes, unmatched_codes
@@ -35,12 +34,8 @@ def unmatched_geo_codes(responses: DataFrame, provinces: DataFrame, cantons: Dat
     )
 
 
-def with_occupation(df: DataFrame) -> DataFrame:
-    """Adds the two-character occupation code as `ocupacion`."""
-    return df.withColumn(OCCUPATION, occupation_code("grupo_ocupacion"))
-
-
-def occupation() -> "F.Column":
+def occupation() -> Column:
+    """The two-character occupation code of grupo_ocupacion."""
     return occupation_code("grupo_ocupacion")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborstat.plans import crosstabs, distributions, final_report, frequencies, income, quality
-from laborstat.plans.crosstabs import publish
 from laborstat.plans.inputs import decode_survey
 from laborstat.sources.catalog import load_province_catalog
 from laborstat.sources.delimited import read_canton_codes, read_province_codes, read_survey_tsv
