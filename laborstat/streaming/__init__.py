@@ -5,7 +5,8 @@ from laborstat.streaming.extract_stream import (
     landed_lines,
     period_count_stream,
     period_counts,
+    read_period_counts,
     stream_records,
 )
 
-__all__ = ["ingest_extract_stream", "landed_lines", "period_count_stream", "period_counts", "stream_records"]
+__all__ = ["ingest_extract_stream", "landed_lines", "period_count_stream", "period_counts", "read_period_counts", "stream_records"]

@@ -12,7 +12,9 @@ the file sink, which commits each micro-batch exactly once.
 `period_count_stream` keeps, per survey round (anio, mes), the number of
 distinct ids seen. Its state is the set of (id, anio, mes) keys seen so far,
 partitioned by key across the state store; on a large cluster use the
-RocksDB state store provider so this state lives on disk.
+RocksDB state store provider so this state lives on disk. Each micro-batch
+appends the rounds whose counts changed, tagged with the batch id, so the
+table only grows; `read_period_counts` gives the latest count per round.
 """
 
 from __future__ import annotations
@@ -81,15 +83,22 @@ def period_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_writer(table_dir: str):
+def _changes_writer(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole result each micro-batch; a
-        # replayed batch after a failure rewrites the same snapshot.
-        batch.write.mode("overwrite").parquet(table_dir)
+        # Update mode hands over the rounds whose counts changed. A batch
+        # replayed after a failure appends the same rows with the same batch
+        # id, which the reader treats as one.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_dir)
 
     return write
 
 
+def read_period_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest distinct-id count of every round in a period-count table."""
+    changes = spark.read.parquet(table_dir)
+    return changes.groupBy("anio", "mes").agg(F.max_by("n", "batch_id").alias("n"))
+
+
 def period_count_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -98,12 +107,15 @@ def period_count_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Starts keeping the per-round distinct id counts in the Parquet table `table_dir`."""
+    """Starts keeping the per-round distinct id counts in the Parquet table `table_dir`.
+
+    Read the counts with `read_period_counts`.
+    """
     counts = period_counts(landed_lines(spark, landing_dir, max_files_per_trigger))
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_snapshot_writer(table_dir))
+        .foreachBatch(_changes_writer(table_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -9,7 +9,7 @@ from laborstat.schema import EXTRACT_HEADER, SURVEY_COLUMN_NAMES, SURVEY_DDL_INT
 from laborstat.sources import tables
 from laborstat.sources.delimited import read_province_codes, read_survey_tsv, read_survey_tsv_ddl
 from laborstat.sources.extract import is_record_line, parse_extract_lines
-from laborstat.streaming import ingest_extract_stream, period_count_stream, period_counts
+from laborstat.streaming import ingest_extract_stream, period_count_stream, period_counts, read_period_counts
 from oracle import assert_same_rows, rows_of
 
 
@@ -127,7 +127,7 @@ def test_stream_period_counts_survive_restarts(spark, sf0001, tmp_path):
         part.write.mode("append").parquet(landing)
         period_count_stream(spark, landing, table, ckpt).awaitTermination()
     period_count_stream(spark, landing, table, ckpt).awaitTermination()
-    got = spark.read.parquet(table)
+    got = read_period_counts(spark, table)
     assert_same_rows(got, ingest.PERIOD_COUNTS_SQL, sf0001)
     _same(got, period_counts(lines))
 
