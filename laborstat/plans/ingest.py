@@ -35,12 +35,15 @@ def quarantine_extract_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+_DOUBLE_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
 def _typed_field_sql(i: int, name: str, typ: str, id_type: str) -> str:
     f = f"f[{i + 1}]"
     if typ == "string":
         return f"nullif({f}, '') AS {name}"
     if typ == "double":
-        return f"CASE WHEN {f} <> '' THEN TRY_CAST({f} AS DOUBLE) END AS {name}"
+        return f"CASE WHEN regexp_full_match({f}, '{_DOUBLE_RE}') THEN TRY_CAST({f} AS DOUBLE) END AS {name}"
     if name == "id" and id_type == "decimal":
         return f"CASE WHEN regexp_full_match({f}, '-?[0-9]{{1,26}}') THEN TRY_CAST({f} AS DECIMAL(26,0)) END AS {name}"
     return f"CASE WHEN regexp_full_match({f}, '-?[0-9]+') THEN TRY_CAST({f} AS INTEGER) END AS {name}"
@@ -62,7 +65,7 @@ parsed AS (
          WHEN (f[1] <> '' AND NOT regexp_full_match(f[1], '-?[0-9]{{1,26}}'))
            OR list_bool_or([x <> '' AND (TRY_CAST(x AS INTEGER) IS NULL OR NOT regexp_full_match(x, '-?[0-9]+'))
                             FOR x IN [f[2], f[3], f[4], f[5], f[8], f[12]]])
-           OR (f[17] <> '' AND TRY_CAST(f[17] AS DOUBLE) IS NULL)
+           OR (f[17] <> '' AND NOT regexp_full_match(f[17], '{_DOUBLE_RE}'))
          THEN 'bad_value' ELSE 'good' END AS quality
   FROM l
 )"""

@@ -136,3 +136,16 @@ def test_data_dir_has_the_tables():
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for name in ("survey_responses", "survey_extract_lines", "province_codes", "canton_codes"):
         assert os.path.exists(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def test_line_parser_rejects_loose_numbers(spark):
+    fields = ["7", "2019", "3", "1", "101", "u", "g", "30", "m", "n", "e", "400", "c", "s", "01 - x", "r", "2.5"]
+    # Made-up lines for the test: a fractional id and weights the CSV parser alone would accept.
+    variants = {2: ["1.5"] + fields[1:], 3: fields[:16] + ["NaN"], 4: fields[:16] + [" 2.5"], 5: fields}
+    rows = [("f", n, "\t".join(v)) for n, v in variants.items()]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r["line_no"]: (r["quality"], r["id"], r["factor_expansion"]) for r in parse_extract_lines(lines).collect()}
+    assert got[2][0] == "bad_value" and got[2][1] is None
+    assert got[3][0] == "bad_value" and got[3][2] is None
+    assert got[4][0] == "bad_value" and got[4][2] is None
+    assert got[5] == ("good", 7, 2.5)
