@@ -11,6 +11,7 @@ from laborstat.operators.outliers import (
 from laborstat.operators.profiling import (
     describe_columns,
     extreme_values,
+    extreme_values_of,
     histogram,
     null_counts_by,
     profile,
@@ -35,6 +36,7 @@ __all__ = [
     "decode_codes",
     "describe_columns",
     "extreme_values",
+    "extreme_values_of",
     "histogram",
     "null_counts_by",
     "profile",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -200,35 +200,61 @@ def value_counts(
     return out.limit(k) if k is not None else out
 
 
-def _extreme_counter(c: str, k: int, largest: bool):
+def _extreme_counter(cols: Sequence[str], k: int, largest: bool):
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: pd.Series | None = None
+        kept: dict[str, pd.Series] = {}
         for pdf in batches:
-            counts = pdf[c].dropna().value_counts()
-            if kept is not None:
-                counts = counts.add(kept, fill_value=0)
-            kept = counts.sort_index(ascending=not largest).iloc[:k]
-        if kept is not None and len(kept):
-            yield pd.DataFrame({"value": kept.index, "n": kept.to_numpy().astype("int64")})
+            for c in cols:
+                counts = pdf[c].dropna().value_counts()
+                if c in kept:
+                    counts = counts.add(kept[c], fill_value=0)
+                kept[c] = counts.sort_index(ascending=not largest).iloc[:k]
+        for c, counts in kept.items():
+            if len(counts):
+                yield pd.DataFrame(
+                    {"column_name": c, "value": counts.index, "n": counts.to_numpy().astype("int64")}
+                )
 
     return per_partition
 
 
-def extreme_values(df: DataFrame, c: str, k: int, largest: bool = True) -> DataFrame:
-    """The k largest (or smallest) distinct non-null values of `c`, with counts.
-
-    Each partition keeps only its own k most extreme distinct values with
-    their local counts. A value among the global k most extreme is also among
-    the k most extreme of every partition that holds it, so summing the local
-    counts is exact, and the shuffle carries at most k rows per partition
-    however many distinct values there are.
+def extreme_values_of(
+    df: DataFrame, cols: Sequence[str], k: int, largest: bool = True, value_type: str | None = None
+) -> DataFrame:
+    """The k largest (or smallest) distinct non-null values of each column, with counts.
+
+    Rows (column_name, value, n). Values are cast to `value_type` (default:
+    the first column's type), so columns of different types share a column.
+    All columns come from one scan. Each partition keeps only its own k most
+    extreme distinct values per column with their local counts. A value among
+    the global k most extreme is also among the k most extreme of every
+    partition that holds it, so summing the local counts is exact, and the
+    shuffle carries at most k rows per column and partition however many
+    distinct values there are.
     """
-    value_type = df.schema[c].dataType
-    schema = T.StructType([T.StructField("value", value_type), T.StructField("n", T.LongType())])
-    local = df.select(c).mapInPandas(_extreme_counter(c, k, largest), schema)
-    merged = local.groupBy("value").agg(F.sum("n").alias("n"))
+    cols = list(cols)
+    first = F.col(cols[0])
+    typ = df.select(first.cast(value_type) if value_type else first).schema[0].dataType
+    schema = T.StructType(
+        [
+            T.StructField("column_name", T.StringType()),
+            T.StructField("value", typ),
+            T.StructField("n", T.LongType()),
+        ]
+    )
+    local = df.select(*[F.col(c).cast(typ).alias(c) for c in cols]).mapInPandas(
+        _extreme_counter(cols, k, largest), schema
+    )
+    merged = local.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    order = F.desc("value") if largest else F.asc("value")
+    w = Window.partitionBy("column_name").orderBy(order)
+    return merged.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= k).drop("__rank")
+
+
+def extreme_values(df: DataFrame, c: str, k: int, largest: bool = True) -> DataFrame:
+    """The k largest (or smallest) distinct non-null values of `c` as (value, n), in order."""
     order = F.desc("value") if largest else F.asc("value")
-    return merged.orderBy(order).limit(k)
+    return extreme_values_of(df, [c], k, largest).select("value", "n").orderBy(order)
 
 
 def _edges(lo, hi, bins: int) -> list:

@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from laborstat.functions import col_of, percent, percent_half_up, pivot_label
 
 
-def _total(values: DataFrame, measure: str, within: Sequence[str]) -> Column:
+def _total(values: DataFrame, measure: str, within: Sequence[str], many_groups: bool) -> Column:
+    """The total of `measure` over the aggregated groups, per value of `within`.
+
+    A grand total is a window over the aggregated rows, which meet in one
+    task: one row per group, so this suits groups that a domain bounds
+    (occupations, years, ages, provinces). With `many_groups` the total is
+    a scalar subquery instead, at the price of a second pass over the input.
+    """
     if within:
         return F.sum(measure).over(Window.partitionBy(*within))
-    # A grand total over the aggregated groups, as a scalar subquery: no
-    # single-partition window.
-    return values.select(F.sum(measure)).scalar()
+    if many_groups:
+        return values.select(F.sum(measure)).scalar()
+    return F.sum(measure).over(Window.partitionBy())
 
 
 def share_of_total(
@@ -29,13 +36,14 @@ def share_of_total(
     within: Sequence[str] = (),
     digits: int | None = None,
     value_name: str | None = None,
+    many_groups: bool = False,
 ) -> DataFrame:
     """Each group's count (or sum of `measure`) as a percentage of all groups.
 
     The denominator is the total over the groups shown, per value of
     `within` when given. `digits` rounds half up; None leaves it unrounded.
     Result columns: the keys, `value_name` ("n" or "income" by default), pct.
-    A total of 0 or NULL gives a NULL pct.
+    A total of 0 or NULL gives a NULL pct. See `_total` for `many_groups`.
     """
     if measure is None:
         name = value_name or "n"
@@ -44,7 +52,7 @@ def share_of_total(
         name = value_name or "value"
         agg = F.sum(col_of(measure)).alias(name)
     grouped = df.groupBy(*keys).agg(agg)
-    total = _total(grouped, name, within)
+    total = _total(grouped, name, within, many_groups)
     if digits is None:
         pct = percent(F.col(name), total)
     else:
@@ -58,23 +66,29 @@ def share_of_population(
     where: Column,
     digits: int | None = 2,
     value_name: str = "n",
+    many_groups: bool = False,
 ) -> DataFrame:
     """Rows matching `where` per group, as a percentage of all input rows.
 
     Groups with no matching row are left out. The denominator counts every
     input row, so the shares total under 100 when some rows do not match.
+    Numerator and denominator come from one aggregate. See `_total` for
+    `many_groups`.
     """
     grouped = df.groupBy(*keys).agg(
         F.count_if(where).alias(value_name), F.count(F.lit(1)).alias("__rows")
     )
-    total = grouped.select(F.sum("__rows")).scalar()
+    total = _total(grouped, "__rows", (), many_groups)
     pct = (
         percent(F.col(value_name), total)
         if digits is None
         else percent_half_up(F.col(value_name), total, digits)
     )
-    return grouped.where(F.col(value_name) > 0).select(
-        *[c for c in grouped.columns if c not in (value_name, "__rows")], value_name, pct.alias("pct")
+    keys_out = [c for c in grouped.columns if c not in (value_name, "__rows")]
+    # The total is taken before groups without a match are dropped.
+    return (
+        grouped.select(*keys_out, value_name, pct.alias("pct"))
+        .where(F.col(value_name) > 0)
     )
 
 

@@ -15,7 +15,7 @@ from laborstat.constants import (
     WEIGHT_EQUAL_CHECK,
     WEIGHT_OVER_CHECK,
 )
-from laborstat.operators import extreme_values, histogram, sigma_bounds, sigma_outliers, trim_report
+from laborstat.operators import extreme_values_of, histogram, sigma_bounds, sigma_outliers, trim_report
 from laborstat.operators.profiling import APPROX_ACCURACY, QUARTILES
 
 MEASURES = ("ingreso_laboral", "edad", "factor_expansion")
@@ -140,13 +140,13 @@ def distribution_spot_checks(
     The cut-off counts come from one aggregate and always appear, with n = 0
     when nothing matches.
     """
-    smallest = [
-        extreme_values(raw, c, k, largest=False).select(
-            F.lit(name).alias("check"), F.col("value").cast("double").alias("value"), "n"
-        )
-        for name, c in (("smallest_age", "edad"), ("smallest_weight", "factor_expansion"))
-    ]
-    checks = [(f"age_over", float(a), F.col("edad") > F.lit(a)) for a in age_cutoffs]
+    names = {"edad": "smallest_age", "factor_expansion": "smallest_weight"}
+    smallest = extreme_values_of(raw, list(names), k, largest=False, value_type="double").select(
+        F.create_map(*[F.lit(x) for kv in names.items() for x in kv])[F.col("column_name")].alias("check"),
+        "value",
+        "n",
+    )
+    checks = [("age_over", float(a), F.col("edad") > F.lit(a)) for a in age_cutoffs]
     checks.append(("weight_equal", float(weight_equal), F.col("factor_expansion") == F.lit(weight_equal)))
     checks.append(("weight_over", float(weight_over), F.col("factor_expansion") > F.lit(weight_over)))
     counts = raw.agg(*[F.count_if(cond).alias(f"__c{i}") for i, (_, _, cond) in enumerate(checks)]).select(
@@ -163,7 +163,7 @@ def distribution_spot_checks(
             )
         )
     )
-    return smallest[0].unionByName(smallest[1]).unionByName(counts)
+    return smallest.unionByName(counts)
 
 
 DISTRIBUTION_SPOT_CHECKS_SQL = """

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborstat.constants import (
@@ -26,7 +26,7 @@ from laborstat.constants import (
 )
 from laborstat.operators import (
     crosstab,
-    extreme_values,
+    extreme_values_of,
     profile,
     share_of_population,
     share_of_total,
@@ -360,17 +360,8 @@ INCOME_AGE_PROFILE_SQL = (
 
 
 def highest_values(decoded: DataFrame, cols: Sequence[str] = (INCOME, "edad"), k: int = 5) -> DataFrame:
-    """The k largest distinct values of each column with how often each occurs."""
-    parts = [
-        extreme_values(decoded, c, k, largest=True).select(
-            F.lit(c).alias("column_name"), F.col("value").cast("int").alias("value"), "n"
-        )
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The k largest distinct values of each column with how often each occurs (one scan)."""
+    return extreme_values_of(decoded, cols, k, largest=True, value_type="int")
 
 
 HIGHEST_VALUES_SQL = (
@@ -418,10 +409,11 @@ def weighted_occupation_share(decoded: DataFrame, weight: str = "factor_expansio
     grouped = decoded.groupBy(occupation().alias(OCCUPATION)).agg(
         F.count(F.lit(1)).alias("n"), F.sum(weight).alias("weighted_n")
     )
-    total = grouped.select(F.sum("weighted_n")).scalar()
+    # A window over the dozen aggregated occupation rows.
+    total = F.sum("weighted_n").over(Window.partitionBy())
     return (
-        grouped.where(F.col(OCCUPATION).isNotNull())
-        .withColumn("pct", F.try_divide(F.col("weighted_n") * F.lit(100), total))
+        grouped.withColumn("pct", F.try_divide(F.col("weighted_n") * F.lit(100), total))
+        .where(F.col(OCCUPATION).isNotNull())
         .orderBy(F.desc_nulls_last("weighted_n"))
     )
 

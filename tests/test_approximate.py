@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import re
 
 import duckdb
 import pytest
@@ -77,3 +78,39 @@ def test_flagship_prunes_columns_and_pushes_filters(flagship_plan):
 
 def test_ranking_is_limited_per_group(spark, sf001):
     assert "WindowGroupLimit" in _plan(queries.top_occupations_by_province(spark, sf001))
+
+
+def _fact_scans(df) -> int:
+    """Scans of survey_responses in the final (executed) adaptive plans."""
+    df.collect()
+    lines = _plan(df).splitlines()
+    final_ids, in_final = set(), False
+    for line in lines:
+        if "== Final Plan ==" in line:
+            in_final = True
+        elif "== Initial Plan ==" in line:
+            in_final = False
+        elif in_final and (m := re.search(r"Scan parquet\s+\((\d+)\)", line)):
+            final_ids.add(m.group(1))
+    count, current = 0, None
+    for line in lines:
+        if m := re.match(r"\((\d+)\) Scan parquet", line):
+            current = m.group(1)
+        elif line.startswith("Location:") and current in final_ids and "survey_responses" in line:
+            count += 1
+    return count
+
+
+@pytest.mark.parametrize(
+    "job,scans",
+    [
+        ("occupation_share", 1),
+        ("occupation_by_province", 1),
+        ("age_histogram", 1),
+        ("top_occupations_by_province", 1),
+        ("mean_income_matrix_trimmed", 2),
+        ("outlier_study", 2),
+    ],
+)
+def test_fact_table_scans(spark, sf001, job, scans):
+    assert _fact_scans(getattr(queries, job)(spark, sf001)) == scans
