@@ -105,45 +105,69 @@ def profile(
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """count, mean, stddev, min and max of every column, typed.
+    """count, mean, stddev, min and max of every column, typed, in column order.
 
     Numeric columns fill mean, stddev, min_num and max_num; string columns
-    fill min_text and max_text (code-point order). One aggregate.
+    fill min_text and max_text (code-point order). Numeric and string
+    columns are described by two aggregates: Parquet is columnar, so the two
+    read disjoint columns, and each aggregate stays small enough for code
+    generation (text extremes need a variable-width buffer).
     """
     cols = list(cols or df.columns)
     types = dict(df.dtypes)
-    aggs = []
-    rows = []
-    for c in cols:
-        v = F.col(c)
-        numeric = types[c] != "string"
-        aggs.append(F.count(v).alias(f"{c}__n"))
-        if numeric:
+    numeric = [c for c in cols if types[c] != "string"]
+    text = [c for c in cols if types[c] == "string"]
+    null_d = F.lit(None).cast("double")
+    null_s = F.lit(None).cast("string")
+    parts = []
+    if numeric:
+        aggs, rows = [], []
+        for c in numeric:
+            v = F.col(c)
             aggs.extend(
                 [
+                    F.count(v).alias(f"{c}__n"),
                     F.avg(v).cast("double").alias(f"{c}__mean"),
                     F.stddev_samp(spread_input(df, c)).alias(f"{c}__sd"),
                     F.min(v).cast("double").alias(f"{c}__min"),
                     F.max(v).cast("double").alias(f"{c}__max"),
                 ]
             )
-        else:
-            aggs.extend([F.min(v).alias(f"{c}__tmin"), F.max(v).alias(f"{c}__tmax")])
-        null_d = F.lit(None).cast("double")
-        null_s = F.lit(None).cast("string")
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__n").alias("n"),
-                (F.col(f"{c}__mean") if numeric else null_d).alias("mean"),
-                (F.col(f"{c}__sd") if numeric else null_d).alias("stddev"),
-                (F.col(f"{c}__min") if numeric else null_d).alias("min_num"),
-                (F.col(f"{c}__max") if numeric else null_d).alias("max_num"),
-                (null_s if numeric else F.col(f"{c}__tmin")).alias("min_text"),
-                (null_s if numeric else F.col(f"{c}__tmax")).alias("max_text"),
+            rows.append(
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.lit(cols.index(c)).alias("__pos"),
+                    F.col(f"{c}__n").alias("n"),
+                    F.col(f"{c}__mean").alias("mean"),
+                    F.col(f"{c}__sd").alias("stddev"),
+                    F.col(f"{c}__min").alias("min_num"),
+                    F.col(f"{c}__max").alias("max_num"),
+                    null_s.alias("min_text"),
+                    null_s.alias("max_text"),
+                )
             )
-        )
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+    if text:
+        aggs, rows = [], []
+        for c in text:
+            v = F.col(c)
+            aggs.extend([F.count(v).alias(f"{c}__n"), F.min(v).alias(f"{c}__tmin"), F.max(v).alias(f"{c}__tmax")])
+            rows.append(
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.lit(cols.index(c)).alias("__pos"),
+                    F.col(f"{c}__n").alias("n"),
+                    null_d.alias("mean"),
+                    null_d.alias("stddev"),
+                    null_d.alias("min_num"),
+                    null_d.alias("max_num"),
+                    F.col(f"{c}__tmin").alias("min_text"),
+                    F.col(f"{c}__tmax").alias("max_text"),
+                )
+            )
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return out.orderBy("__pos").drop("__pos")
 
 
 def summary_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
