@@ -329,11 +329,20 @@ def histogram(df: DataFrame, c: str, lo, hi, bins: int, closed: str = "both") ->
         .agg(F.count(F.lit(1)).alias("n"))
     )
     edges = _edges(lo, hi, bins)
-    spark = df.sparkSession
-    edge_type = "int" if all(isinstance(e, int) for e in edges) else "double"
-    all_bins = spark.createDataFrame(
-        [(b + 1, edges[b], edges[b + 1]) for b in range(bins)],
-        f"bin int, lo {edge_type}, hi {edge_type}",
+    integral_edges = all(isinstance(e, int) for e in edges)
+    b = F.col("bin")
+    if integral_edges:
+        step = (hi - lo) // bins
+        lo_b, hi_b = F.lit(lo) + (b - 1) * F.lit(step), F.lit(lo) + b * F.lit(step)
+    else:
+        step = (hi - lo) / bins
+        lo_b = F.lit(float(lo)) + (b - 1).cast("double") * F.lit(step)
+        hi_b = F.when(b == bins, F.lit(float(hi))).otherwise(F.lit(float(lo)) + b.cast("double") * F.lit(step))
+    edge_type = "int" if integral_edges else "double"
+    all_bins = (
+        df.sparkSession.range(1, bins + 1, numPartitions=1)
+        .select(F.col("id").cast("int").alias("bin"))
+        .select("bin", lo_b.cast(edge_type).alias("lo"), hi_b.cast(edge_type).alias("hi"))
     )
     return (
         all_bins.join(F.broadcast(counted), "bin", "left")
