@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborstat.plans import crosstabs, distributions, final_report, frequencies, income, ingest, quality, reports
+from laborstat.plans import crosstabs, distributions, final_report, frequencies, income, ingest, labour, quality, reports
 from laborstat.plans import inputs
 from laborstat.sources import tables
 from laborstat.sources.catalog import load_province_catalog
@@ -323,3 +323,15 @@ def weighted_occupation_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canton_occupation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_report.canton_occupation_matrix(decoded_responses(spark, data_dir))
+
+
+def unemployment_rate_by_province_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.unemployment_rate_by_province_year(decoded_responses(spark, data_dir))
+
+
+def income_by_gender_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.income_by_gender_year(raw_responses(spark, data_dir))
+
+
+def income_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.income_by_education(raw_responses(spark, data_dir))
