@@ -186,3 +186,16 @@ def test_profile_of_chosen_statistics(spark):
     assert r.asDict() == {"column_name": "v", "mean": 3.0}
     with pytest.raises(ValueError):
         profile(df, ["v"], stats=["median"])
+
+
+@pytest.mark.parametrize("many_groups", [False, True])
+def test_share_totals_agree_for_both_total_strategies(spark, many_groups):
+    rows = [(i % 37, i % 5) for i in range(500)]
+    df = spark.createDataFrame(rows, "g int, x int")
+    got = {r["g"]: r["pct"] for r in share_of_total(df, ["g"], measure="x", many_groups=many_groups).collect()}
+    total = sum(x for _, x in rows)
+    want = {g: sum(x for gg, x in rows if gg == g) * 100 / total for g in range(37)}
+    assert got.keys() == want.keys()
+    assert all(abs(got[g] - want[g]) < 1e-9 for g in want)
+    pop = share_of_population(df, ["g"], F.col("x") > 2, many_groups=many_groups).collect()
+    assert sum(r["n"] for r in pop) == sum(1 for _, x in rows if x > 2)
