@@ -149,3 +149,15 @@ def test_line_parser_rejects_loose_numbers(spark):
     assert got[3][0] == "bad_value" and got[3][2] is None
     assert got[4][0] == "bad_value" and got[4][2] is None
     assert got[5] == ("good", 7, 2.5)
+
+
+def test_catalog_rejects_invalid_rows_before_insert(spark, tmp_path):
+    from laborstat.sources.catalog import load_province_catalog
+
+    # Made-up code list with invalid rows: NULL name, code out of range, long name, repeat.
+    rows = [(1, "Azuay "), (1, "Azuay "), (2, None), (0, "Cero"), (100, "Cien"), (3, "X" * 31), (None, "Nada"), (9, "Gran Llanura")]
+    provinces = spark.createDataFrame(rows, "idprov int, provincias string")
+    out = load_province_catalog(spark, provinces, "test_catalog", str(tmp_path / "catalog"))
+    assert sorted(tuple(r) for r in out.collect()) == [("01", "Azuay"), ("09", "Gran Llanura")]
+    again = load_province_catalog(spark, provinces, "test_catalog", str(tmp_path / "catalog2"))
+    assert again.count() == 2
