@@ -201,20 +201,28 @@ def null_counts_by(df: DataFrame, group: str, cols: Sequence[str] | None = None)
     return df.groupBy(group).agg(*aggs).select(group, F.inline(F.array(*rows)))
 
 
+def row_count(count_col: str | None = None) -> Column:
+    """Rows of a group: counted, or summed from `count_col` when the input is
+    already a table of counts."""
+    return F.count(F.lit(1)) if count_col is None else F.sum(count_col)
+
+
 def value_counts(
     df: DataFrame,
     cols: Sequence[str | Column],
     by: str = "count",
     k: int | None = None,
     name: str = "n",
+    count_col: str | None = None,
 ) -> DataFrame:
     """Frequency table of the given columns (NULL a value).
 
     `by="count"` orders by count descending, ties by the values ascending
     with NULLs last; `by="value"` orders by the values ascending. `k` keeps
-    only the first k rows (a top-k report).
+    only the first k rows (a top-k report). With `count_col` each input row
+    stands for that many rows.
     """
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+    counted = df.groupBy(*cols).agg(row_count(count_col).alias(name))
     keys = [c for c in counted.columns if c != name]
     if by == "count":
         order = [F.desc(name)] + [F.asc_nulls_last(c) for c in keys]

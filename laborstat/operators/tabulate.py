@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborstat.functions import col_of, percent, percent_half_up, pivot_label
+from laborstat.operators.profiling import row_count
 
 
 def _total(values: DataFrame, measure: str, within: Sequence[str], many_groups: bool) -> Column:
@@ -141,15 +142,17 @@ def top_k_per_group(
     item: str | Column,
     k: int,
     item_name: str | None = None,
+    count_col: str | None = None,
 ) -> DataFrame:
     """The k most frequent items in each group, with rank 1..k and count n.
 
     Ties are broken by the item ascending with NULLs last. Counting happens
     before the ranking window, which then sees one row per (group, item);
-    Spark limits each window partition to k rows (WindowGroupLimit).
+    Spark limits each window partition to k rows (WindowGroupLimit). With
+    `count_col` each input row stands for that many rows.
     """
     counted = df.groupBy(*group, item if item_name is None else col_of(item).alias(item_name)).agg(
-        F.count(F.lit(1)).alias("n")
+        row_count(count_col).alias("n")
     )
     item_col = counted.columns[len(group)]
     group_cols = counted.columns[: len(group)]

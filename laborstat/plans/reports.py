@@ -18,6 +18,7 @@ from laborstat.plans import crosstabs, distributions, final_report, frequencies,
 from laborstat.plans.inputs import decode_survey
 from laborstat.sources.catalog import load_province_catalog
 from laborstat.sources.delimited import read_canton_codes, read_province_codes, read_survey_tsv
+from laborstat.sources.tables import new_run_folder
 
 LONG_COLUMNS = ("result", "grp", "item", "value")
 
@@ -65,21 +66,34 @@ def _published(results: dict[str, DataFrame], prefix: str) -> dict[str, DataFram
     return results
 
 
+FREQUENCY_DIMENSIONS = ("grupo_ocupacion", "anio", "edad", "provincia", "canton", "rama_actividad")
+
+
 def frequencies_report(raw: DataFrame, prefix: str = "") -> DataFrame:
     """Profile of every column, occupation frequencies, age and industry
-    rankings, and the top occupations per province and per city."""
+    rankings, and the top occupations per province and per city.
+
+    The frequency tables all come from one pass over the responses: the
+    responses are counted by the six columns they use, and that table of
+    counts, far smaller than the responses, is written once to a run folder
+    below the shared folder and read by every table.
+    """
+    counts_path = new_run_folder(raw.sparkSession, "frequency-counts")
+    frequencies.response_counts(raw, FREQUENCY_DIMENSIONS, "responses").write.parquet(counts_path)
+    counts = raw.sparkSession.read.parquet(counts_path)
+    c = "responses"
     r = _published(
         {
             "column_profile": quality.describe_all_columns(raw),
-            "occupation_counts": frequencies.occupation_counts(raw),
-            "selected_occupation_share": frequencies.selected_occupation_share(raw),
-            "most_common_ages": frequencies.most_common_ages(raw),
-            "occupation_year_series": frequencies.occupation_year_series(raw),
-            "top_industries_by_occupation": frequencies.top_industries_by_occupation(raw),
-            "occupation_ranking_at_key_ages": frequencies.occupation_ranking_at_key_ages(raw),
-            "senior_industries": frequencies.senior_industries(raw),
-            "top_occupations_by_province": frequencies.top_occupations_by_province(raw),
-            "top_occupations_by_city": frequencies.top_occupations_by_city(raw),
+            "occupation_counts": frequencies.occupation_counts(counts, count_col=c),
+            "selected_occupation_share": frequencies.selected_occupation_share(counts, count_col=c),
+            "most_common_ages": frequencies.most_common_ages(counts, count_col=c),
+            "occupation_year_series": frequencies.occupation_year_series(counts, count_col=c),
+            "top_industries_by_occupation": frequencies.top_industries_by_occupation(counts, count_col=c),
+            "occupation_ranking_at_key_ages": frequencies.occupation_ranking_at_key_ages(counts, count_col=c),
+            "senior_industries": frequencies.senior_industries(counts, count_col=c),
+            "top_occupations_by_province": frequencies.top_occupations_by_province(counts, count_col=c),
+            "top_occupations_by_city": frequencies.top_occupations_by_city(counts, count_col=c),
         },
         prefix,
     )

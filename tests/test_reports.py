@@ -32,3 +32,27 @@ def test_report_numbers_match_the_single_analyses(spark, sf001):
 def test_reports_publish_views(spark, sf001):
     queries.milestone_income_report(spark, sf001)
     assert spark.table("income_basket_rate_2019").count() == 1
+
+
+def test_frequency_tables_from_counts_equal_those_from_rows(spark, sf001):
+    from laborstat.plans import frequencies
+    from laborstat.sources import tables
+    from oracle import rows_of
+
+    raw = tables.survey_responses(spark, sf001)
+    counts = frequencies.response_counts(raw, ["grupo_ocupacion", "anio", "edad", "provincia", "canton", "rama_actividad"])
+    for name in (
+        "occupation_counts",
+        "selected_occupation_share",
+        "most_common_ages",
+        "occupation_year_series",
+        "top_industries_by_occupation",
+        "occupation_ranking_at_key_ages",
+        "senior_industries",
+        "top_occupations_by_province",
+        "top_occupations_by_city",
+    ):
+        fn = getattr(frequencies, name)
+        a = sorted(map(repr, rows_of(fn(raw).toPandas())))
+        b = sorted(map(repr, rows_of(fn(counts, count_col="responses").toPandas())))
+        assert a == b, name
