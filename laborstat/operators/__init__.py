@@ -13,6 +13,7 @@ from laborstat.operators.profiling import (
     extreme_values,
     extreme_values_of,
     histogram,
+    histograms,
     null_counts_by,
     profile,
     summary_columns,
@@ -38,6 +39,7 @@ __all__ = [
     "extreme_values",
     "extreme_values_of",
     "histogram",
+    "histograms",
     "null_counts_by",
     "profile",
     "share_of_population",

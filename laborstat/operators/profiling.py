@@ -297,16 +297,8 @@ def _edges(lo, hi, bins: int) -> list:
     return edges
 
 
-def histogram(df: DataFrame, c: str, lo, hi, bins: int, closed: str = "both") -> DataFrame:
-    """Equal-width bin counts over [lo, hi], empty bins included.
-
-    closed="both": every bin is closed at both ends, so a value on an inner
-    edge counts in two bins. closed="left": bins are [lo_b, hi_b) and the
-    last one [lo_b, hi]; each value in range counts once. Values outside the
-    range and NULLs count nowhere. Each row gets its bin number (or two) from
-    arithmetic, then one grouped count: the shuffle carries at most `bins`
-    partial counts per partition.
-    """
+def _bin_numbers(df: DataFrame, c: str, lo, hi, bins: int, closed: str) -> Column:
+    """1-based bins of the value (two for an inner edge when closed="both"); empty when out of range."""
     if closed not in ("both", "left"):
         raise ValueError("closed must be 'both' or 'left'")
     v = F.col(c)
@@ -324,36 +316,69 @@ def histogram(df: DataFrame, c: str, lo, hi, bins: int, closed: str = "both") ->
         on_edge = index.cast("double") * F.lit(float(span)) == scaled
     # 0-based bin of the value; the top edge belongs to the last bin.
     first = F.least(index, F.lit(bins - 1)) + F.lit(1)
-    in_range = v.isNotNull() & (v >= F.lit(lo)) & (v <= F.lit(hi))
     if closed == "both":
-        second = F.when(on_edge & (index > 0) & (index < bins), index)
-        bin_numbers = F.array_compact(F.array(first, second))
+        numbers = F.array_compact(F.array(first, F.when(on_edge & (index > 0) & (index < bins), index)))
     else:
-        bin_numbers = F.array(first)
-    counted = (
-        df.where(in_range)
-        .select(F.explode(bin_numbers).alias("bin"))
-        .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    edges = _edges(lo, hi, bins)
-    integral_edges = all(isinstance(e, int) for e in edges)
+        numbers = F.array(first)
+    in_range = v.isNotNull() & (v >= F.lit(lo)) & (v <= F.lit(hi))
+    return F.when(in_range, numbers).otherwise(F.array().cast("array<int>"))
+
+
+def _all_bins(df: DataFrame, name: str, lo, hi, bins: int) -> DataFrame:
+    """(histogram, bin, lo, hi) for every bin of one histogram, built by Spark."""
+    integral_edges = all(isinstance(e, int) for e in _edges(lo, hi, bins))
     b = F.col("bin")
     if integral_edges:
         step = (hi - lo) // bins
         lo_b, hi_b = F.lit(lo) + (b - 1) * F.lit(step), F.lit(lo) + b * F.lit(step)
+        edge_type = "int"
     else:
         step = (hi - lo) / bins
         lo_b = F.lit(float(lo)) + (b - 1).cast("double") * F.lit(step)
         hi_b = F.when(b == bins, F.lit(float(hi))).otherwise(F.lit(float(lo)) + b.cast("double") * F.lit(step))
-    edge_type = "int" if integral_edges else "double"
-    all_bins = (
+        edge_type = "double"
+    return (
         df.sparkSession.range(1, bins + 1, numPartitions=1)
-        .select(F.col("id").cast("int").alias("bin"))
-        .select("bin", lo_b.cast(edge_type).alias("lo"), hi_b.cast(edge_type).alias("hi"))
+        .select(F.lit(name).alias("histogram"), F.col("id").cast("int").alias("bin"))
+        .select("histogram", "bin", lo_b.cast(edge_type).alias("lo"), hi_b.cast(edge_type).alias("hi"))
     )
+
+
+def histograms(df: DataFrame, specs: Sequence[tuple]) -> DataFrame:
+    """Several equal-width histograms from one scan.
+
+    `specs` are (column, lo, hi, bins, closed) tuples; the histogram is named
+    after its column. Rows (histogram, bin, lo, hi, n), empty bins included.
+    closed="both": every bin is closed at both ends, so a value on an inner
+    edge counts in two bins. closed="left": bins are [lo_b, hi_b) and the
+    last one [lo_b, hi]; each value in range counts once. Values outside the
+    range and NULLs count nowhere. Every row gets its bin numbers from
+    arithmetic and one grouped count follows: the shuffle carries at most
+    one partial count per bin and partition. Bin edges must have one type
+    across the specs (all whole numbers or not).
+    """
+    def tag(name: str):
+        return lambda b: F.struct(F.lit(name).alias("histogram"), b.alias("bin"))
+
+    tagged = [F.transform(_bin_numbers(df, c, lo, hi, bins, closed), tag(c)) for c, lo, hi, bins, closed in specs]
+    counted = (
+        df.select(F.explode(F.concat(*tagged) if len(tagged) > 1 else tagged[0]).alias("__hb"))
+        .select("__hb.histogram", "__hb.bin")
+        .groupBy("histogram", "bin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    frames = [_all_bins(df, c, lo, hi, bins) for c, lo, hi, bins, _ in specs]
+    all_bins = frames[0]
+    for f in frames[1:]:
+        all_bins = all_bins.unionByName(f)
+    # At most one row per bin of the specs: a bound fixed by the call.
     return (
-        all_bins.join(F.broadcast(counted), "bin", "left")
-        .select("bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
-        .orderBy("bin")
+        all_bins.join(F.broadcast(counted), ["histogram", "bin"], "left")
+        .select("histogram", "bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+        .orderBy("histogram", "bin")
     )
+
+
+def histogram(df: DataFrame, c: str, lo, hi, bins: int, closed: str = "both") -> DataFrame:
+    """One equal-width histogram of `c` over [lo, hi]: rows (bin, lo, hi, n); see `histograms`."""
+    return histograms(df, [(c, lo, hi, bins, closed)]).drop("histogram")

@@ -14,6 +14,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laborstat.constants import AGE_HISTOGRAM, INCOME_HISTOGRAM, OUTLIER_K
+from laborstat.operators import histograms
 from laborstat.plans import crosstabs, distributions, final_report, frequencies, income, quality
 from laborstat.plans.inputs import decode_survey
 from laborstat.sources.catalog import load_province_catalog
@@ -115,24 +117,39 @@ def frequencies_report(raw: DataFrame, prefix: str = "") -> DataFrame:
 
 def outlier_report(raw: DataFrame, prefix: str = "") -> DataFrame:
     """Histograms of income and age, three-sigma bounds, and the profile of
-    all values, tails and kept values of income, age and weight."""
+    all values, tails and kept values of income, age and weight.
+
+    Both histograms come from one scan; the bounds are read off the 'all'
+    segment of the outlier study instead of a scan of their own.
+    """
+    (lo_i, hi_i, bins_i), (lo_a, hi_a, bins_a) = INCOME_HISTOGRAM, AGE_HISTOGRAM
+    both = histograms(
+        raw, [("ingreso_laboral", lo_i, hi_i, bins_i, "both"), ("edad", lo_a, hi_a, bins_a, "both")]
+    )
+    study = distributions.outlier_study(raw)
+    k = F.lit(float(OUTLIER_K))
+    bounds = study.where(F.col("segment") == "all").select(
+        "measure", "n", "mean", "stddev",
+        (F.col("mean") - k * F.col("stddev")).alias("lower"),
+        (F.col("mean") + k * F.col("stddev")).alias("upper"),
+    )
     r = _published(
         {
-            "income_histogram": distributions.income_histogram(raw),
-            "age_histogram": distributions.age_histogram(raw),
-            "sigma_bounds": distributions.sigma_bounds_report(raw),
-            "outlier_study": distributions.outlier_study(raw),
+            "income_histogram": both.where(F.col("histogram") == "ingreso_laboral").drop("histogram"),
+            "age_histogram": both.where(F.col("histogram") == "edad").drop("histogram"),
+            "sigma_bounds": bounds,
+            "outlier_study": study,
             "spot_checks": distributions.distribution_spot_checks(raw),
         },
         prefix,
     )
-    study = r["outlier_study"].withColumn("grp", F.concat_ws("/", "measure", "segment"))
+    segments = r["outlier_study"].withColumn("grp", F.concat_ws("/", "measure", "segment"))
     return _union(
         [
             long_rows(r["income_histogram"], "income_histogram", "bin", F.concat_ws("-", "lo", "hi"), "n"),
             long_rows(r["age_histogram"], "age_histogram", "bin", F.concat_ws("-", "lo", "hi"), "n"),
             long_stats(r["sigma_bounds"], "sigma_bounds", "measure", ["n", "mean", "stddev", "lower", "upper"]),
-            long_stats(study.drop("measure", "segment"), "outlier_study", "grp", ["n", "mean", "stddev", "min", "max"]),
+            long_stats(segments.drop("measure", "segment"), "outlier_study", "grp", ["n", "mean", "stddev", "min", "max"]),
             long_rows(r["spot_checks"], "spot_checks", "check", "value", "n"),
         ]
     )

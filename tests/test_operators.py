@@ -199,3 +199,13 @@ def test_share_totals_agree_for_both_total_strategies(spark, many_groups):
     assert all(abs(got[g] - want[g]) < 1e-9 for g in want)
     pop = share_of_population(df, ["g"], F.col("x") > 2, many_groups=many_groups).collect()
     assert sum(r["n"] for r in pop) == sum(1 for _, x in rows if x > 2)
+
+
+def test_histograms_of_several_columns_equal_single_ones(spark):
+    from laborstat.operators import histograms
+
+    df = spark.createDataFrame([(i % 97, (i * 7) % 50 + 0.5) for i in range(300)] + [(None, None)], "a int, b double")
+    both = histograms(df, [("a", 0, 90, 6, "both"), ("b", 0, 50, 5, "left")])
+    for name, single in (("a", histogram(df, "a", 0, 90, 6, "both")), ("b", histogram(df, "b", 0, 50, 5, "left"))):
+        got = [tuple(r)[1:] for r in both.where(F.col("histogram") == name).orderBy("bin").collect()]
+        assert got == [tuple(r) for r in single.collect()]
