@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborstat.constants import (
@@ -14,6 +15,7 @@ from laborstat.constants import (
     MINIMUM_WAGE_BY_YEAR,
     WAGE_THRESHOLD_2019,
 )
+from laborstat.functions import percent, percent_half_up
 from laborstat.operators import aggregate_by_scope, share_of_total, threshold_rate
 from laborstat.operators.tabulate import scope_tags
 from laborstat.plans.inputs import OCCUPATION, occupation
@@ -142,3 +144,37 @@ g AS (SELECT scope, substr(grupo_ocupacion, 1, 2) AS ocupacion, CAST(sum(ingreso
       FROM s GROUP BY 1, 2)
 SELECT scope, ocupacion, income, income * 100 / nullif(sum(income) OVER (PARTITION BY scope), 0) AS pct FROM g"""
 )
+
+
+def scope_income_summary(raw: DataFrame, scopes: Mapping[str, Column] | None = None) -> DataFrame:
+    """Mean income, income total and unrounded share per occupation (NULL kept)
+    in each scope, from one aggregate: the two per-scope results side by side."""
+    grouped = aggregate_by_scope(
+        raw,
+        scopes or geo_scopes(),
+        [occupation().alias(OCCUPATION)],
+        [F.avg(INCOME).alias("mean_income"), F.sum(INCOME).alias("income")],
+    )
+    return grouped.withColumn("pct", percent(F.col("income"), F.sum("income").over(Window.partitionBy("scope"))))
+
+
+def threshold_rates_2019(raw: DataFrame, thresholds: Mapping[str, object] | None = None) -> DataFrame:
+    """For the 2019 rows, per named threshold: all rows, rows with income at or
+    above it, and their percentage rounded half up; one aggregate for all."""
+    thresholds = thresholds or {"basket": BASKET_BY_YEAR[2019], "minimum_wage": WAGE_THRESHOLD_2019}
+    inc = F.col(INCOME)
+    names = list(thresholds)
+    counted = raw.where(F.col("anio") == 2019).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(inc >= F.lit(Decimal(str(v)))).alias(f"__n{i}") for i, v in enumerate(thresholds.values())],
+    )
+    rows = [
+        F.struct(
+            F.lit(name).alias("threshold"),
+            F.col("n_rows").alias("n_rows"),
+            F.col(f"__n{i}").alias("n"),
+            percent_half_up(F.col(f"__n{i}"), F.col("n_rows")).alias("pct"),
+        )
+        for i, name in enumerate(names)
+    ]
+    return counted.select(F.inline(F.array(*rows)))

@@ -157,27 +157,34 @@ def outlier_report(raw: DataFrame, prefix: str = "") -> DataFrame:
 
 def income_report(raw: DataFrame, prefix: str = "") -> DataFrame:
     """Earthquake provinces' income shares, 2019 threshold rates, and mean
-    income and income shares per occupation and scope."""
+    income and income shares per occupation and scope.
+
+    Three scans: the earthquake shares, one aggregate for both 2019 rates,
+    and one scoped aggregate for both per-scope results.
+    """
+    rates = income.threshold_rates_2019(raw)
+    scoped = income.scope_income_summary(raw)
     r = _published(
         {
             "earthquake_income_share": income.earthquake_income_share(raw),
-            "basket_rate_2019": income.basket_rate_2019(raw),
-            "minimum_wage_rate_2019": income.minimum_wage_rate_2019(raw),
-            "mean_income_by_scope": income.mean_income_by_scope(raw),
-            "income_share_by_scope": income.income_share_by_scope(raw),
+            "threshold_rates_2019": rates,
+            "basket_rate_2019": rates.where(F.col("threshold") == "basket").drop("threshold"),
+            "minimum_wage_rate_2019": rates.where(F.col("threshold") == "minimum_wage").drop("threshold"),
+            "scope_income": scoped,
+            "mean_income_by_scope": scoped.select("scope", "ocupacion", "mean_income"),
+            "income_share_by_scope": scoped.select("scope", "ocupacion", "income", "pct"),
         },
         prefix,
     )
     quake = r["earthquake_income_share"].withColumn("grp", F.concat_ws("/", "provincia", "anio"))
+    scope_rows = r["scope_income"].withColumn("grp", F.concat_ws("/", "scope", F.coalesce("ocupacion", F.lit("null"))))
     return _union(
         [
             long_stats(quake.drop("provincia", "anio"), "earthquake_income_share", "grp", ["income", "pct"]),
-            long_stats(r["basket_rate_2019"].withColumn("grp", F.lit("2019")), "basket_rate_2019", "grp", ["n_rows", "n", "pct"]),
+            long_stats(r["threshold_rates_2019"], "threshold_rates_2019", "threshold", ["n_rows", "n", "pct"]),
             long_stats(
-                r["minimum_wage_rate_2019"].withColumn("grp", F.lit("2019")), "minimum_wage_rate_2019", "grp", ["n_rows", "n", "pct"]
+                scope_rows.drop("scope", "ocupacion"), "scope_income", "grp", ["mean_income", "income", "pct"]
             ),
-            long_rows(r["mean_income_by_scope"], "mean_income_by_scope", "scope", "ocupacion", "mean_income"),
-            long_rows(r["income_share_by_scope"], "income_share_by_scope", "scope", "ocupacion", "pct"),
         ]
     )
 

@@ -11,7 +11,7 @@ from laborstat.plans import reports
     [
         ("milestone_frequencies_report", {"column_profile", "occupation_counts", "top_occupations_by_city"}),
         ("milestone_outlier_report", {"income_histogram", "age_histogram", "sigma_bounds", "outlier_study"}),
-        ("milestone_income_report", {"earthquake_income_share", "basket_rate_2019", "income_share_by_scope"}),
+        ("milestone_income_report", {"earthquake_income_share", "threshold_rates_2019", "scope_income"}),
         ("milestone_crosstab_report", {"occupation_by_city", "occupation_by_key_age", "income_by_province_year"}),
     ],
 )
@@ -30,8 +30,19 @@ def test_report_numbers_match_the_single_analyses(spark, sf001):
 
 
 def test_reports_publish_views(spark, sf001):
+    from oracle import rows_of
+
     queries.milestone_income_report(spark, sf001)
     assert spark.table("income_basket_rate_2019").count() == 1
+    for view, job in (
+        ("income_basket_rate_2019", queries.basket_rate_2019),
+        ("income_minimum_wage_rate_2019", queries.minimum_wage_rate_2019),
+        ("income_mean_income_by_scope", queries.mean_income_by_scope),
+        ("income_income_share_by_scope", queries.income_share_by_scope),
+    ):
+        a = sorted(map(repr, rows_of(spark.table(view).toPandas())))
+        b = sorted(map(repr, rows_of(job(spark, sf001).toPandas())))
+        assert a == b, view
 
 
 def test_frequency_tables_from_counts_equal_those_from_rows(spark, sf001):
