@@ -22,6 +22,7 @@ from laborstat.operators.profiling import (
 from laborstat.operators.tabulate import (
     aggregate_by_scope,
     crosstab,
+    crosstab_cells,
     share_of_population,
     share_of_total,
     top_k_per_group,
@@ -34,6 +35,7 @@ __all__ = [
     "bounded_broadcast",
     "bounds_columns",
     "crosstab",
+    "crosstab_cells",
     "decode_codes",
     "describe_columns",
     "extreme_values",

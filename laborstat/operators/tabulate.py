@@ -120,10 +120,21 @@ def crosstab(
         if agg == "count":
             return grouped.count()
         return grouped.agg({"sum": F.sum, "avg": F.avg}[agg](col_of(measure)))
+    return df.groupBy(*rows).agg(*crosstab_cells(key, agg, measure, values, prefix))
+
+
+def crosstab_cells(
+    col: str | Column, agg: str, measure: str | Column | None, values: Sequence, prefix: str = ""
+) -> list[Column]:
+    """The conditional aggregates of one crosstab, one per value of `col`.
+
+    Cells of several crosstabs over the same rows can share one grouped
+    aggregate, so they come from one scan.
+    """
+    key = col_of(col)
     cells = []
     for v in values:
         hit = key.isNull() if v is None else key == F.lit(v)
-        name = pivot_label(prefix, v)
         if agg == "count":
             cell = F.sum(F.when(hit, F.lit(1).cast("long")))
         elif agg == "sum":
@@ -132,8 +143,8 @@ def crosstab(
             cell = F.avg(F.when(hit, col_of(measure)))
         else:
             raise ValueError(f"unknown aggregate {agg!r}")
-        cells.append(cell.alias(name))
-    return df.groupBy(*rows).agg(*cells)
+        cells.append(cell.alias(pivot_label(prefix, v)))
+    return cells
 
 
 def top_k_per_group(

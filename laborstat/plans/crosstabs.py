@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from laborstat.constants import CITY_CANTONS, KEY_AGES, OCCUPATION_CODES, OUTLIER_K, YEARS
 from laborstat.operators import crosstab, share_of_population, sigma_trim
+from laborstat.operators.tabulate import crosstab_cells
 from laborstat.plans.inputs import OCCUPATION, occupation
 
 INCOME = "ingreso_laboral"
@@ -136,3 +137,14 @@ t AS (SELECT r.* FROM survey_responses r, b WHERE r.edad > b.lo AND r.edad < b.h
 c AS (SELECT edad, count(*) FILTER (WHERE grupo_ocupacion IS NOT NULL) AS n FROM t GROUP BY edad)
 SELECT edad, n, ((n * 20000 + (SELECT count(*) FROM t)) // (2 * (SELECT count(*) FROM t))) / 100.0 AS pct
 FROM c WHERE n > 0 ORDER BY pct DESC"""
+
+
+def province_income_summary(raw: DataFrame) -> DataFrame:
+    """Per province code (NULL a value), in one grouped aggregate: income sums
+    by year (y2015..y2019, y_null), income sums by occupation (occ_01..occ_10,
+    occ_null) and the mean income. The three province crosstabs side by side."""
+    return raw.groupBy("provincia").agg(
+        *crosstab_cells("anio", "sum", INCOME, YEAR_VALUES, "y"),
+        *crosstab_cells(occupation(), "sum", INCOME, OCCUPATION_VALUES, "occ_"),
+        F.avg(INCOME).alias("mean_income"),
+    )

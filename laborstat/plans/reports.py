@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborstat.constants import AGE_HISTOGRAM, INCOME_HISTOGRAM, OUTLIER_K
+from laborstat.constants import AGE_HISTOGRAM, INCOME_HISTOGRAM, OCCUPATION_CODES, OUTLIER_K, YEARS
 from laborstat.operators import histograms
 from laborstat.plans import crosstabs, distributions, final_report, frequencies, income, quality
 from laborstat.plans.inputs import decode_survey
@@ -191,16 +191,28 @@ def income_report(raw: DataFrame, prefix: str = "") -> DataFrame:
 
 def crosstab_report(raw: DataFrame, prefix: str = "") -> DataFrame:
     """Pivots by city, key age, province and year, each published as a
-    session view and read back with SQL."""
+    session view and read back with SQL.
+
+    The three province pivots (income by year, income by occupation, mean
+    income) are columns of one aggregate, published once; their own views
+    select from it. Three scans in all.
+    """
+    spark = raw.sparkSession
+    province = crosstabs.publish(crosstabs.province_income_summary(raw), f"{prefix}province_income", "provincia")
+    year_cols = ", ".join(["provincia", *[f"y{y}" for y in YEARS], "y_null"])
+    occ_cols = ", ".join(["provincia", *[f"occ_{c}" for c in OCCUPATION_CODES], "occ_null"])
+    for view, cols in (
+        ("income_by_province_year", year_cols),
+        ("income_by_province_occupation", occ_cols),
+        ("mean_income_by_province", "provincia, mean_income"),
+    ):
+        spark.sql(
+            f"CREATE OR REPLACE TEMP VIEW `{prefix}{view}` AS SELECT {cols} FROM `{prefix}province_income`"
+        )
     parts = {
         "occupation_by_city": (crosstabs.occupation_by_city(raw, view=f"{prefix}occupation_by_city"), "ocupacion"),
         "occupation_by_key_age": (crosstabs.occupation_by_key_age(raw, view=f"{prefix}occupation_by_key_age"), "ocupacion"),
-        "income_by_province_year": (crosstabs.income_by_province_year(raw, view=f"{prefix}income_by_province_year"), "provincia"),
-        "mean_income_by_province": (crosstabs.mean_income_by_province(raw, view=f"{prefix}mean_income_by_province"), "provincia"),
-        "income_by_province_occupation": (
-            crosstabs.income_by_province_occupation(raw, view=f"{prefix}income_by_province_occupation"),
-            "provincia",
-        ),
+        "province_income": (province, "provincia"),
     }
     return _union([long_matrix(df, name, row) for name, (df, row) in parts.items()])
 

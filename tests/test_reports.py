@@ -12,7 +12,7 @@ from laborstat.plans import reports
         ("milestone_frequencies_report", {"column_profile", "occupation_counts", "top_occupations_by_city"}),
         ("milestone_outlier_report", {"income_histogram", "age_histogram", "sigma_bounds", "outlier_study"}),
         ("milestone_income_report", {"earthquake_income_share", "threshold_rates_2019", "scope_income"}),
-        ("milestone_crosstab_report", {"occupation_by_city", "occupation_by_key_age", "income_by_province_year"}),
+        ("milestone_crosstab_report", {"occupation_by_city", "occupation_by_key_age", "province_income"}),
     ],
 )
 def test_report_holds_its_result_sets(spark, sf001, job, results):
@@ -67,3 +67,18 @@ def test_frequency_tables_from_counts_equal_those_from_rows(spark, sf001):
         a = sorted(map(repr, rows_of(fn(raw).toPandas())))
         b = sorted(map(repr, rows_of(fn(counts, count_col="responses").toPandas())))
         assert a == b, name
+
+
+def test_crosstab_report_views_equal_single_pivots(spark, sf001):
+    from oracle import rows_of
+
+    queries.milestone_crosstab_report(spark, sf001)
+    for view, job in (
+        ("crosstab_income_by_province_year", queries.income_by_province_year),
+        ("crosstab_income_by_province_occupation", queries.income_by_province_occupation),
+        ("crosstab_mean_income_by_province", queries.mean_income_by_province),
+        ("crosstab_occupation_by_city", queries.occupation_by_city),
+    ):
+        a = sorted(map(repr, rows_of(spark.sql(f"SELECT * FROM {view}").toPandas())))
+        b = sorted(map(repr, rows_of(job(spark, sf001).toPandas())))
+        assert a == b, view
