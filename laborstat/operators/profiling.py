@@ -297,8 +297,9 @@ def _edges(lo, hi, bins: int) -> list:
     return edges
 
 
-def _bin_numbers(df: DataFrame, c: str, lo, hi, bins: int, closed: str) -> Column:
-    """1-based bins of the value (two for an inner edge when closed="both"); empty when out of range."""
+def _bin_numbers(df: DataFrame, c: str, lo, hi, bins: int, closed: str) -> tuple[Column, Column]:
+    """The value's 1-based bin and, for an inner edge when closed="both", the
+    bin below it; NULL where there is none (out of range, NULL value)."""
     if closed not in ("both", "left"):
         raise ValueError("closed must be 'both' or 'left'")
     v = F.col(c)
@@ -314,14 +315,14 @@ def _bin_numbers(df: DataFrame, c: str, lo, hi, bins: int, closed: str) -> Colum
         scaled = (v.cast("double") - F.lit(float(lo))) * F.lit(float(bins))
         index = F.floor(scaled / F.lit(float(span))).cast("int")
         on_edge = index.cast("double") * F.lit(float(span)) == scaled
+    in_range = v.isNotNull() & (v >= F.lit(lo)) & (v <= F.lit(hi))
     # 0-based bin of the value; the top edge belongs to the last bin.
-    first = F.least(index, F.lit(bins - 1)) + F.lit(1)
+    first = F.when(in_range, F.least(index, F.lit(bins - 1)) + F.lit(1))
     if closed == "both":
-        numbers = F.array_compact(F.array(first, F.when(on_edge & (index > 0) & (index < bins), index)))
+        second = F.when(in_range & on_edge & (index > 0) & (index < bins), index)
     else:
-        numbers = F.array(first)
-    in_range = v.isNotNull() & (v >= F.lit(lo)) & (v <= F.lit(hi))
-    return F.when(in_range, numbers).otherwise(F.array().cast("array<int>"))
+        second = F.lit(None).cast("int")
+    return first, second
 
 
 def _all_bins(df: DataFrame, name: str, lo, hi, bins: int) -> DataFrame:
@@ -357,13 +358,14 @@ def histograms(df: DataFrame, specs: Sequence[tuple]) -> DataFrame:
     one partial count per bin and partition. Bin edges must have one type
     across the specs (all whole numbers or not).
     """
-    def tag(name: str):
-        return lambda b: F.struct(F.lit(name).alias("histogram"), b.alias("bin"))
-
-    tagged = [F.transform(_bin_numbers(df, c, lo, hi, bins, closed), tag(c)) for c, lo, hi, bins, closed in specs]
+    tagged = []
+    for c, lo, hi, bins, closed in specs:
+        for b in _bin_numbers(df, c, lo, hi, bins, closed):
+            tagged.append(F.struct(F.lit(c).alias("histogram"), b.alias("bin")))
     counted = (
-        df.select(F.explode(F.concat(*tagged) if len(tagged) > 1 else tagged[0]).alias("__hb"))
+        df.select(F.explode(F.array(*tagged)).alias("__hb"))
         .select("__hb.histogram", "__hb.bin")
+        .where(F.col("bin").isNotNull())
         .groupBy("histogram", "bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborstat.constants import AGE_HISTOGRAM, INCOME_HISTOGRAM, OCCUPATION_CODES, OUTLIER_K, YEARS
+from laborstat.constants import AGE_HISTOGRAM, INCOME_HISTOGRAM, OCCUPATION_CODES, YEARS
 from laborstat.operators import histograms
 from laborstat.plans import crosstabs, distributions, final_report, frequencies, income, quality
 from laborstat.plans.inputs import decode_survey
@@ -119,20 +119,14 @@ def outlier_report(raw: DataFrame, prefix: str = "") -> DataFrame:
     """Histograms of income and age, three-sigma bounds, and the profile of
     all values, tails and kept values of income, age and weight.
 
-    Both histograms come from one scan; the bounds are read off the 'all'
-    segment of the outlier study instead of a scan of their own.
+    Both histograms come from one scan.
     """
     (lo_i, hi_i, bins_i), (lo_a, hi_a, bins_a) = INCOME_HISTOGRAM, AGE_HISTOGRAM
     both = histograms(
         raw, [("ingreso_laboral", lo_i, hi_i, bins_i, "both"), ("edad", lo_a, hi_a, bins_a, "both")]
     )
     study = distributions.outlier_study(raw)
-    k = F.lit(float(OUTLIER_K))
-    bounds = study.where(F.col("segment") == "all").select(
-        "measure", "n", "mean", "stddev",
-        (F.col("mean") - k * F.col("stddev")).alias("lower"),
-        (F.col("mean") + k * F.col("stddev")).alias("upper"),
-    )
+    bounds = distributions.sigma_bounds_report(raw)
     r = _published(
         {
             "income_histogram": both.where(F.col("histogram") == "ingreso_laboral").drop("histogram"),
