@@ -180,8 +180,8 @@ def scope_tags(df: DataFrame, scopes: Mapping[str, Column], scope_name: str = "s
 
     A row in no scope disappears; a row in three scopes appears three times.
     """
-    tags = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in scopes.items()]))
-    return df.select("*", F.explode(tags).alias(scope_name))
+    tags = F.array(*[F.when(cond, F.lit(name)) for name, cond in scopes.items()])
+    return df.select("*", F.explode(tags).alias(scope_name)).where(F.col(scope_name).isNotNull())
 
 
 def aggregate_by_scope(
