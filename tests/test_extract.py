@@ -51,6 +51,7 @@ def test_int_id_reader_nulls_long_ids(spark, sf001, tmp_path):
 
 
 def test_bad_fields_are_null_and_rows_stay(spark, tmp_path):
+    # Made-up file for the test: one clean record and one with a fractional age and an oversized income.
     path = tmp_path / "bad.tsv"
     good = ["7", "2019", "3", "1", "101", "u", "g", "30", "m", "n", "e", "400", "c", "s", "01 - x", "r", "2.5"]
     bad = list(good)
