@@ -39,7 +39,10 @@ class CodeList:
 
     `key` and `label` name the code and name columns of the code list; the
     decoded column is called `output` and takes the place of `code_column`.
-    `name` says which list failed in reports of unmatched codes.
+    `name` says which list failed in reports of unmatched codes. A `small`
+    list (a few thousand rows at most, like the province and canton lists)
+    is deduplicated in one task without a shuffle; set it to False for a
+    large list.
     """
 
     code_column: str
@@ -48,18 +51,22 @@ class CodeList:
     label: str
     output: str
     name: str
+    small: bool = True
+
+
+def _one_task_if_small(df: DataFrame, small: bool) -> DataFrame:
+    return df.coalesce(1) if small else df
 
 
 def _prepared(code_list: CodeList, tag: str) -> DataFrame:
     # Identical rows of a code list count once, so a response is never
-    # multiplied by a repeated line of the list. A code list is a few
-    # hundred rows, so it is deduplicated in one task, with no shuffle.
+    # multiplied by a repeated line of the list.
+    pairs = code_list.table.select(
+        F.col(code_list.key).alias(f"__key_{tag}"),
+        F.col(code_list.label).alias(f"__label_{tag}"),
+    )
     return (
-        code_list.table.select(
-            F.col(code_list.key).alias(f"__key_{tag}"),
-            F.col(code_list.label).alias(f"__label_{tag}"),
-        )
-        .coalesce(1)
+        _one_task_if_small(pairs, code_list.small)
         .distinct()
         .select(f"__key_{tag}", strip_blanks(f"__label_{tag}").alias(f"__name_{tag}"))
     )
@@ -99,12 +106,9 @@ def unmatched_codes(df: DataFrame, code_lists: list[CodeList]) -> DataFrame:
     out = df
     flags = []
     for i, cl in enumerate(code_lists):
-        keys = (
-            cl.table.select(F.col(cl.key).alias(f"__key_{i}"))
-            .where(F.col(f"__key_{i}").isNotNull())
-            .coalesce(1)
-            .distinct()
-        )
+        keys = _one_task_if_small(
+            cl.table.select(F.col(cl.key).alias(f"__key_{i}")).where(F.col(f"__key_{i}").isNotNull()), cl.small
+        ).distinct()
         out = out.join(keys, out[cl.code_column] == keys[f"__key_{i}"], "left")
         flags.append((cl, F.col(f"__key_{i}").isNull()))
     any_fail = None
