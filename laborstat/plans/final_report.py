@@ -30,6 +30,7 @@ from laborstat.operators import (
     profile,
     share_of_population,
     share_of_total,
+    sigma_outliers,
     sigma_trim,
     threshold_split,
 )
@@ -441,3 +442,19 @@ SELECT cantones,
   {_occupation_cells_sql("count")}
 FROM decoded GROUP BY cantones ORDER BY cantones"""
 )
+
+
+def income_outlier_rows_decoded(decoded: DataFrame, k: float = OUTLIER_K) -> DataFrame:
+    """Decoded rows whose income is strictly beyond the three-sigma bounds of
+    decoded rows (the rows the trimmed reports leave out), marked low or high."""
+    return sigma_outliers(decoded, INCOME, k)
+
+
+INCOME_OUTLIER_ROWS_DECODED_SQL = (
+    DECODED_SQL
+    + """,
+b AS (SELECT avg(ingreso_laboral) - 3 * stddev_samp(ingreso_laboral) AS lo,
+             avg(ingreso_laboral) + 3 * stddev_samp(ingreso_laboral) AS hi FROM decoded)
+SELECT d.*, CASE WHEN d.ingreso_laboral < b.lo THEN 'low' ELSE 'high' END AS side
+FROM decoded d, b WHERE d.ingreso_laboral < b.lo OR d.ingreso_laboral > b.hi"""
+)

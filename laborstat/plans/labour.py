@@ -1,7 +1,8 @@
-"""Labour-market indicators: unemployment rates, income by gender and by education.
+"""Labour-market indicators: unemployment and informality rates, income by
+gender and by education.
 
 Activity codes are the number before " - " in condicion_actividad; codes 7
-(open) and 8 (hidden) are unemployment. Each indicator is one grouped
+(open) and 8 (hidden) are unemployment. Sector code 2 is the informal sector. Each indicator is one grouped
 aggregate whose numerators and denominators come from the same scan.
 """
 
@@ -126,3 +127,31 @@ SELECT substr(nivel_de_instruccion, 1, 2) AS nivel, count(*) AS n, avg(ingreso_l
          AS pct_at_least_wage
 FROM survey_responses JOIN w USING (anio) WHERE ingreso_laboral IS NOT NULL GROUP BY 1"""
 )
+
+
+INFORMAL_SECTOR_CODE = "2"
+
+
+def informality_rate_by_province_year(decoded: DataFrame, informal: str = INFORMAL_SECTOR_CODE) -> DataFrame:
+    """Per province name and year: employed rows with a known sector, those in
+    the informal sector (sector code 2), and the share rounded half up."""
+    sector = F.substring_index(F.col("sectorizacion"), " - ", 1)
+    return (
+        decoded.where(F.col("sectorizacion").isNotNull())
+        .groupBy("provincias", "anio")
+        .agg(F.count(F.lit(1)).alias("n_employed"), F.count_if(sector == F.lit(informal)).alias("n_informal"))
+        .withColumn("rate", percent_half_up(F.col("n_informal"), F.col("n_employed")))
+    )
+
+
+INFORMALITY_RATE_BY_PROVINCE_YEAR_SQL = """
+WITH prov AS (SELECT DISTINCT idprov, provincias FROM province_codes),
+cant AS (SELECT DISTINCT idcanton, cantones FROM canton_codes),
+d AS (
+  SELECT trim(p.provincias) AS provincias, r.anio, split_part(r.sectorizacion, ' - ', 1) = '2' AS informal
+  FROM survey_responses r JOIN prov p ON r.provincia = p.idprov JOIN cant c ON r.canton = c.idcanton
+  WHERE r.sectorizacion IS NOT NULL
+)
+SELECT provincias, anio, count(*) AS n_employed, count(*) FILTER (WHERE informal) AS n_informal,
+       ((count(*) FILTER (WHERE informal) * 20000 + count(*)) // (2 * count(*))) / 100.0 AS rate
+FROM d GROUP BY provincias, anio"""

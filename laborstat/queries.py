@@ -335,3 +335,11 @@ def income_by_gender_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     return labour.income_by_education(raw_responses(spark, data_dir))
+
+
+def informality_rate_by_province_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.informality_rate_by_province_year(decoded_responses(spark, data_dir))
+
+
+def income_outlier_rows_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return final_report.income_outlier_rows_decoded(decoded_responses(spark, data_dir))
