@@ -1,6 +1,6 @@
 """Command line: run one report over a folder of survey tables.
 
-    spark-submit -m laborstat mean_income_matrix_trimmed /data/survey --out /data/reports/matrix
+    spark-submit --py-files laborstat.zip laborstat/__main__.py mean_income_matrix_trimmed /data/survey --out /data/m
     python -m laborstat --list
 
 Without --out the first rows are printed; with --out the whole result is
