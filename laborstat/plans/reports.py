@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborstat.constants import AGE_HISTOGRAM, INCOME_HISTOGRAM, OCCUPATION_CODES, YEARS
+from laborstat.constants import AGE_HISTOGRAM, INCOME_HISTOGRAM, OCCUPATION_CODES, OUTLIER_K, YEARS
 from laborstat.operators import histograms
 from laborstat.plans import crosstabs, distributions, final_report, frequencies, income, quality
 from laborstat.plans.inputs import decode_survey
@@ -119,31 +119,42 @@ def outlier_report(raw: DataFrame, prefix: str = "") -> DataFrame:
     """Histograms of income and age, three-sigma bounds, and the profile of
     all values, tails and kept values of income, age and weight.
 
-    Both histograms come from one scan.
+    Both histograms come from one scan, and the three-sigma bounds are read
+    off the study's 'all' segments in the same branch as the study.
     """
     (lo_i, hi_i, bins_i), (lo_a, hi_a, bins_a) = INCOME_HISTOGRAM, AGE_HISTOGRAM
     both = histograms(
         raw, [("ingreso_laboral", lo_i, hi_i, bins_i, "both"), ("edad", lo_a, hi_a, bins_a, "both")]
     )
-    study = distributions.outlier_study(raw)
-    bounds = distributions.sigma_bounds_report(raw)
+    k = F.lit(float(OUTLIER_K))
+    is_all = F.col("segment") == "all"
+    study = distributions.outlier_study(raw).select(
+        "*",
+        F.when(is_all, F.col("mean") - k * F.col("stddev")).alias("lower"),
+        F.when(is_all, F.col("mean") + k * F.col("stddev")).alias("upper"),
+    )
+    bounds = study.where(is_all).select("measure", "n", "mean", "stddev", "lower", "upper")
     r = _published(
         {
             "income_histogram": both.where(F.col("histogram") == "ingreso_laboral").drop("histogram"),
             "age_histogram": both.where(F.col("histogram") == "edad").drop("histogram"),
             "sigma_bounds": bounds,
-            "outlier_study": study,
+            "outlier_study": study.drop("lower", "upper"),
             "spot_checks": distributions.distribution_spot_checks(raw),
         },
         prefix,
     )
-    segments = r["outlier_study"].withColumn("grp", F.concat_ws("/", "measure", "segment"))
+    segments = study.withColumn("grp", F.concat_ws("/", "measure", "segment"))
     return _union(
         [
             long_rows(r["income_histogram"], "income_histogram", "bin", F.concat_ws("-", "lo", "hi"), "n"),
             long_rows(r["age_histogram"], "age_histogram", "bin", F.concat_ws("-", "lo", "hi"), "n"),
-            long_stats(r["sigma_bounds"], "sigma_bounds", "measure", ["n", "mean", "stddev", "lower", "upper"]),
-            long_stats(segments.drop("measure", "segment"), "outlier_study", "grp", ["n", "mean", "stddev", "min", "max"]),
+            long_stats(
+                segments.drop("measure", "segment"),
+                "outlier_study",
+                "grp",
+                ["n", "mean", "stddev", "min", "max", "lower", "upper"],
+            ),
             long_rows(r["spot_checks"], "spot_checks", "check", "value", "n"),
         ]
     )

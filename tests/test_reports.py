@@ -10,7 +10,7 @@ from laborstat.plans import reports
     "job,results",
     [
         ("milestone_frequencies_report", {"column_profile", "occupation_counts", "top_occupations_by_city"}),
-        ("milestone_outlier_report", {"income_histogram", "age_histogram", "sigma_bounds", "outlier_study"}),
+        ("milestone_outlier_report", {"income_histogram", "age_histogram", "spot_checks", "outlier_study"}),
         ("milestone_income_report", {"earthquake_income_share", "threshold_rates_2019", "scope_income"}),
         ("milestone_crosstab_report", {"occupation_by_city", "occupation_by_key_age", "province_income"}),
     ],
@@ -82,3 +82,13 @@ def test_crosstab_report_views_equal_single_pivots(spark, sf001):
         a = sorted(map(repr, rows_of(spark.sql(f"SELECT * FROM {view}").toPandas())))
         b = sorted(map(repr, rows_of(job(spark, sf001).toPandas())))
         assert a == b, view
+
+
+def test_outlier_report_bounds_view_equals_the_bounds_report(spark, sf001):
+    queries.milestone_outlier_report(spark, sf001)
+    got = {r["measure"]: r for r in spark.table("outliers_sigma_bounds").collect()}
+    want = {r["measure"]: r for r in queries.sigma_bounds_report(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for m in want:
+        for col in ("n", "mean", "stddev", "lower", "upper"):
+            assert abs(got[m][col] - want[m][col]) <= 1e-9 * max(1.0, abs(want[m][col])), (m, col)
