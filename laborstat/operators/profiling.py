@@ -22,19 +22,31 @@ QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
 
 
-def spread_input(df: DataFrame, c: str) -> Column:
-    """The column as the input of a standard deviation.
+# Wide decimals are split into two parts of at most 13 digits, each exact in a double.
+_SPLIT = 10**13
+
+
+def sample_stddev(df: DataFrame, c: str) -> Column:
+    """Sample standard deviation of a column, as an aggregate expression.
 
     Wide decimals (such as 26-digit ids) lose their low digits when cast to
-    double, which ruins the deviation. They are shifted by the column's
-    minimum first (a scalar subquery), which leaves the deviation unchanged
-    and keeps the differences exact.
+    double, which ruins the deviation. Such a value x is split as
+    x = h * B + l with B = 10^13, both parts exact in a double, and the
+    variance is assembled from the parts in the same pass:
+    var(x) = B^2 var(h) + 2 B cov(h, l) + var(l).
     """
     dt = df.schema[c].dataType
     if isinstance(dt, T.DecimalType) and dt.precision > 15:
-        shift = df.select(F.min(c)).scalar()
-        return (F.col(c) - shift).cast("double")
-    return F.col(c)
+        x = F.col(c)
+        high = F.floor(x / F.lit(_SPLIT))
+        low = (x - high * F.lit(_SPLIT)).cast("double")
+        high = high.cast("double")
+        b = float(_SPLIT)
+        variance = (
+            F.lit(b * b) * F.var_samp(high) + F.lit(2 * b) * F.covar_samp(high, low) + F.var_samp(low)
+        )
+        return F.sqrt(F.greatest(variance, F.lit(0.0)))
+    return F.stddev_samp(c)
 
 
 def discrete_percentile(c: str, p: float) -> Column:
@@ -82,7 +94,7 @@ def profile(
             aggs.append(F.avg(v).cast("double").alias(f"{c}__mean"))
             cells["mean"] = F.col(f"{c}__mean")
         if "stddev" in chosen:
-            aggs.append(F.stddev_samp(spread_input(df, c)).alias(f"{c}__sd"))
+            aggs.append(sample_stddev(df, c).alias(f"{c}__sd"))
             cells["stddev"] = F.col(f"{c}__sd")
         if "min" in chosen:
             aggs.append(F.min(v).alias(f"{c}__min"))
@@ -128,7 +140,7 @@ def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
                 [
                     F.count(v).alias(f"{c}__n"),
                     F.avg(v).cast("double").alias(f"{c}__mean"),
-                    F.stddev_samp(spread_input(df, c)).alias(f"{c}__sd"),
+                    sample_stddev(df, c).alias(f"{c}__sd"),
                     F.min(v).cast("double").alias(f"{c}__min"),
                     F.max(v).cast("double").alias(f"{c}__max"),
                 ]
