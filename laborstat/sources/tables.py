@@ -7,6 +7,8 @@ scan (pushed filters, pruned read schema).
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +44,8 @@ def shared_folder(spark: SparkSession) -> str:
 
     Jobs that write files (staged text files, tables, stream checkpoints)
     place them below this folder so that every executor can reach them and
-    they survive the loss of an executor.
+    they survive the loss of an executor. A session that names none gets a
+    temporary folder if it runs on this machine alone; a cluster must name one.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
@@ -50,6 +53,9 @@ def shared_folder(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="laborstat-shared-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
