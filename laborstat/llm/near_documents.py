@@ -38,13 +38,16 @@ class _WordHashes(dict):
         return found
 
 
-def ngrams(text: str, hashes: dict[str, int], n: int = NGRAM_WORDS) -> np.ndarray:
+_HASHES = _WordHashes()  # kept by a worker from task to task
+
+
+def ngrams(text: str, n: int = NGRAM_WORDS) -> np.ndarray:
     """The distinct n-grams of words (runs of non-blanks) as sorted 64-bit hashes.
 
     A text of fewer words is one n-gram of all its words; a text without words has none.
     """
     words = text.split()
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
     width = min(n, len(codes))
     if not width:
         return codes
@@ -68,10 +71,9 @@ def _sketches(docs: DataFrame) -> DataFrame:
     """doc_id, text_key, node (hash of the set of n-grams) and signature of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         factors = np.random.default_rng(1).integers(0, 1 << 63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
         for batch in batches:
-            sets = [ngrams(t.as_py() or "", hashes) for t in batch.column(2)]
+            sets = [ngrams(t.as_py() or "") for t in batch.column(2)]
             nodes = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
             signatures = pa.array([minhashes(s, factors) for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(nodes), signatures], names)
@@ -176,9 +178,8 @@ def _with_ngrams(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """`wanted` (text_key, node, copies, root) with the exact n-grams of each node's text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
-            grams = pa.array([ngrams(t.as_py(), hashes).tobytes() for t in batch.column(3)], pa.binary())
+            grams = pa.array([ngrams(t.as_py()).tobytes() for t in batch.column(3)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], grams], ["node", "copies", "root", "grams"])
 
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), _text_key())

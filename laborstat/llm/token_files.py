@@ -11,6 +11,7 @@ Shards follow each other in ascending order of the key.
 from __future__ import annotations
 
 import io
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -31,37 +32,44 @@ MANIFEST = (
     "part int, file int, ids_path string, index_path string, width int, "
     "first_key long, last_key long, n_docs long, n_ids long"
 )
-_BYTES_TO_CHARS = None
 
 
 def _byte_chars() -> list[str]:
     """Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from U+0100."""
-    global _BYTES_TO_CHARS
-    if _BYTES_TO_CHARS is None:
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = iter(range(256, 512))
-        _BYTES_TO_CHARS = [chr(b) if b in plain else chr(next(others)) for b in range(256)]
-    return _BYTES_TO_CHARS
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
 class Encoder:
     """Encodes whole texts with a byte-level BPE tokenizer, remembering words it has seen.
 
-    The ids are those of `Tokenizer.encode(text, add_special_tokens=False)`.
+    The ids are those of `Tokenizer.encode(text, add_special_tokens=False)`. Broadcast
+    to the workers, an encoder keeps its memory from task to task.
     """
 
     def __init__(self, tokenizer_json: str):
+        self.tokenizer_json = tokenizer_json
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        model, table = self.tokenizer.model, dict(enumerate(_byte_chars()))
+        tokenize, chars = self.tokenizer.model.tokenize, _byte_chars()
+        code = "H" if self.dtype.itemsize == 2 else "I"
+
+        def spelled(piece: str) -> str:
+            if piece.isascii() and piece.isprintable():  # of these, only the blank has another character
+                return piece.replace(" ", chars[32])
+            return "".join(map(chars.__getitem__, piece.encode()))
 
         def ids(pieces: list[str]) -> bytes:
-            found = [t.id for p in pieces for t in model.tokenize(p.encode().decode("latin-1").translate(table))]
-            return np.array(found, self.dtype).tobytes()
+            found = [token.id for piece in pieces for token in tokenize(spelled(piece))]
+            return struct.pack(f"<{len(found)}{code}", *found)
 
         self.memo = WordMemo(ids)
 
+    def __reduce__(self):
+        return Encoder, (self.tokenizer_json,)
+
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -152,10 +160,10 @@ def write_token_files(
     ordered by their texts. Null texts hold `end_id` alone; no documents, no shards.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(tokenizer_json)
+    shared = spark.sparkContext.broadcast(Encoder(tokenizer_json))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value
         end = np.array([end_id], encoder.dtype).tobytes()
         part, number, writer = TaskContext.get().partitionId(), 0, None
 

@@ -11,7 +11,7 @@ import regex
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Blanks and line ends with the word that follows them: no piece crosses these cuts.
 _WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_BLANK = re.compile(r"[^\S \n]")
+_OTHER_BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 _PART_CHARS = 1 << 20
 
@@ -40,7 +40,8 @@ class WordMemo(dict):
         self.value, self.limit = value, limit
 
     def __missing__(self, word: str):
-        found = self.value(PIECE.findall(word))
+        letters = word[0] == " " and word[1:].isalpha()  # most words: one piece, no need for the pattern
+        found = self.value([word] if letters else PIECE.findall(word))
         if len(self) >= self.limit:
             self.clear()
         self[word] = found
@@ -48,6 +49,6 @@ class WordMemo(dict):
 
     def values_of(self, text: str) -> Iterator:
         """The values of the text's words in order."""
-        if _OTHER_BLANK.search(text):  # rarer kinds of blanks: let the pattern see them in their context
+        if any(blank in text for blank in _OTHER_BLANKS):  # rarer kinds of blanks: let the pattern see them in their context
             return iter([self.value(PIECE.findall(text))])
         return map(self.__getitem__, _WORD.findall(text))
