@@ -96,7 +96,7 @@ def fit_toxicity(
     labels: DataFrame,
     train: Column | None = None,
     rows_per_class: int = 10_000,
-    max_features: int = 8192,
+    max_features: int = 2048,
     certainty: float = 2.5,
 ) -> ToxicityModel:
     """Trains on a bounded sample: `rows_per_class` labelled documents of either class at most.
