@@ -35,7 +35,7 @@ class WordMemo(dict):
     It forgets everything once it holds `limit` words, which bounds its memory.
     """
 
-    def __init__(self, value: Callable[[list[str]], object], limit: int = 1_000_000):
+    def __init__(self, value: Callable[[list[str]], object], limit: int = 500_000):
         super().__init__()
         self.value, self.limit = value, limit
 
