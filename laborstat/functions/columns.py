@@ -6,6 +6,7 @@ code generation.
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 from typing import Mapping, Sequence
 
@@ -24,7 +25,7 @@ def occupation_code(c: str | Column = "grupo_ocupacion") -> Column:
 
 def strip_blanks(c: str | Column) -> Column:
     """Removes leading and trailing white space."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
 
 
 def percent(num: str | Column, den: str | Column) -> Column:
@@ -33,7 +34,7 @@ def percent(num: str | Column, den: str | Column) -> Column:
 
 
 def percent_half_up(num: str | Column, den: str | Column, digits: int = 2) -> Column:
-    """num * 100 / den rounded half up to `digits` places, computed exactly.
+    """num * 100 / den rounded half up (halves away from 0) to `digits` places, computed exactly.
 
     Both arguments must be whole numbers (counts or integer sums). The
     quotient is formed in decimal arithmetic, so no binary rounding can move
@@ -42,12 +43,14 @@ def percent_half_up(num: str | Column, den: str | Column, digits: int = 2) -> Co
     scale = 10**digits
     n = col_of(num).cast("decimal(38,0)")
     d = col_of(den).cast("decimal(38,0)")
-    # Half up: floor((2 * n * 100 * scale + d) / (2 * d)). Subtracting the
-    # remainder first makes the decimal quotient an exact whole number.
+    # Half up, away from zero: floor((2 * |n| * 100 * scale + |d|) / (2 * |d|)) with the
+    # quotient's sign. Subtracting the remainder first makes the decimal quotient whole.
+    sign = F.signum(n) * F.signum(d)
+    n, d = F.abs(n), F.abs(d)
     top = n * F.lit(200 * scale) + d
     bottom = d * F.lit(2)
     k = (top - top % bottom) / bottom
-    return F.when(d != 0, k.cast("double") / F.lit(float(scale)))
+    return F.when(d != 0, sign * k.cast("double") / F.lit(float(scale)))
 
 
 def keyed_constant(
@@ -73,7 +76,10 @@ def keyed_constant(
 
 
 def pivot_label(prefix: str, value) -> str:
-    """Column name of a crosstab cell: `occ_01`, `y2015`, `canton_101`, `occ_null`."""
+    """Column name of a crosstab cell: `occ_01`, `y2015`, `canton_101`, `occ_null`.
+
+    Dots and backticks, which would need quoting, become underscores.
+    """
     if value is None:
         return f"{prefix}null" if prefix.endswith("_") else f"{prefix}_null"
-    return f"{prefix}{value}"
+    return re.sub(r"[.`]", "_", f"{prefix}{value}")

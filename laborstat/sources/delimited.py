@@ -10,28 +10,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from laborstat.schema import CANTON_LOOKUP_DDL, PROVINCE_LOOKUP_DDL, SURVEY_DDL, SURVEY_SCHEMA
+from laborstat.sources.extract import DOUBLE_PATTERN, ID_PATTERN
+
+STRICT = {"id": ID_PATTERN, "factor_expansion": DOUBLE_PATTERN}
+# What the CSV reader takes for an empty line: nothing above the blank.
+BLANK_LINE = r"^[\x00-\x20]+\z"
 
 
 def read_survey_tsv(spark: SparkSession, path: str, schema: StructType | str = SURVEY_SCHEMA) -> DataFrame:
     """Tab-delimited survey files (a file or a folder) with one header line each.
 
-    Files in subfolders are read too (folder names are not columns).
-    Quoting is off, so a double quote is an ordinary character. An empty
-    field is NULL; missing trailing fields are NULL and extra fields are
-    ignored; a field that does not parse as its type is NULL.
+    Every line that is not empty gives a row. Files in subfolders are read too
+    (folder names are not columns). Quoting is off, so a double quote is an
+    ordinary character. An empty field is NULL; missing trailing fields are NULL
+    and extra fields are ignored; a field that does not parse as its type is NULL.
+    The CSV reader rounds fractional ids and takes NaN or a padded number for a
+    weight, so these two are read as text and must match their patterns; and it
+    skips lines that hold only blanks or tabs, so those are read as text lines.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .option("recursiveFileLookup", True)
-        .csv(path)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = StructType([StructField(f.name, StringType() if f.name in STRICT else f.dataType) for f in declared])
+    options = {"sep": "\t", "quote": "", "mode": "PERMISSIVE"}
+    files = spark.read.option("recursiveFileLookup", True)
+    records = files.schema(as_text).options(header=True, encoding="UTF-8", **options).csv(path)
+    blank = files.schema("line STRING").text(path).where(F.col("line").rlike(BLANK_LINE))
+    blank = blank.select(F.from_csv("line", as_text.toDDL(), options).alias("record")).select("record.*")
+    return records.unionByName(blank).select(
+        *[
+            F.when(F.col(f.name).rlike(STRICT[f.name]), F.col(f.name).try_cast(f.dataType)).alias(f.name)
+            if f.name in STRICT
+            else F.col(f.name)
+            for f in declared
+        ]
     )
 
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from laborstat.schema import EXTRACT_HEADER, SURVEY_COLUMN_NAMES, SURVEY_COLUMNS, SURVEY_DDL, SURVEY_DDL_INT_ID
 
 # A whole number of at most 26 digits with an optional minus sign.
-ID_PATTERN = r"^-?[0-9]{1,26}$"
+ID_PATTERN = r"^-?[0-9]{1,26}\z"
 # A decimal number, optionally with an exponent (no NaN, infinity or blanks).
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 FIELD_COUNT = len(SURVEY_COLUMNS)
 _BAD = "__unparsed"
