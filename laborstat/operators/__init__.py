@@ -1,6 +1,6 @@
 """Reusable DataFrame operators: each takes and returns a DataFrame, any schema."""
 
-from laborstat.operators.lookups import CodeList, bounded_broadcast, decode_codes, unmatched_codes
+from laborstat.operators.lookups import CodeList, decode_codes, unmatched_codes
 from laborstat.operators.outliers import (
     bounds_columns,
     sigma_bounds,
@@ -32,7 +32,6 @@ from laborstat.operators.thresholds import threshold_rate, threshold_split
 __all__ = [
     "CodeList",
     "aggregate_by_scope",
-    "bounded_broadcast",
     "bounds_columns",
     "crosstab",
     "crosstab_cells",

@@ -18,21 +18,6 @@ from pyspark.sql import functions as F
 
 from laborstat.functions import strip_blanks
 
-# Most rows of a side marked for broadcast by an explicit check.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Marks `df` for broadcast only when it has at most `max_rows` rows.
-
-    For sides whose file-based size estimate says nothing about their real
-    size (such as a few keys aggregated from a large input). The check reads
-    at most `max_rows + 1` rows of `df`.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 @dataclass(frozen=True)
 class CodeList:
     """One decode step: `code_column` of the data is looked up in `table`.
@@ -41,8 +26,7 @@ class CodeList:
     decoded column is called `output` and takes the place of `code_column`.
     `name` says which list failed in reports of unmatched codes. A `small`
     list (a few thousand rows at most, like the province and canton lists)
-    is deduplicated in one task without a shuffle; set it to False for a
-    large list.
+    can be deduplicated in one task without a shuffle.
     """
 
     code_column: str
@@ -51,7 +35,7 @@ class CodeList:
     label: str
     output: str
     name: str
-    small: bool = True
+    small: bool = False
 
 
 def _one_task_if_small(df: DataFrame, small: bool) -> DataFrame:

@@ -9,10 +9,10 @@ quartiles use Spark's quantile sketch.
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+from functools import reduce
+from typing import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,7 +60,7 @@ STATISTICS = ("n", "mean", "stddev", "min", "q25", "q50", "q75", "max")
 def profile(
     df: DataFrame,
     cols: Sequence[str],
-    exact: bool = True,
+    exact: bool = False,
     value_type: str | None = None,
     name_column: str = "column_name",
     stats: Sequence[str] = STATISTICS,
@@ -213,28 +213,20 @@ def null_counts_by(df: DataFrame, group: str, cols: Sequence[str] | None = None)
     return df.groupBy(group).agg(*aggs).select(group, F.inline(F.array(*rows)))
 
 
-def row_count(count_col: str | None = None) -> Column:
-    """Rows of a group: counted, or summed from `count_col` when the input is
-    already a table of counts."""
-    return F.count(F.lit(1)) if count_col is None else F.sum(count_col)
-
-
 def value_counts(
     df: DataFrame,
     cols: Sequence[str | Column],
     by: str = "count",
     k: int | None = None,
     name: str = "n",
-    count_col: str | None = None,
 ) -> DataFrame:
     """Frequency table of the given columns (NULL a value).
 
     `by="count"` orders by count descending, ties by the values ascending
     with NULLs last; `by="value"` orders by the values ascending. `k` keeps
-    only the first k rows (a top-k report). With `count_col` each input row
-    stands for that many rows.
+    only the first k rows (a top-k report).
     """
-    counted = df.groupBy(*cols).agg(row_count(count_col).alias(name))
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
     keys = [c for c in counted.columns if c != name]
     if by == "count":
         order = [F.desc(name)] + [F.asc_nulls_last(c) for c in keys]
@@ -244,153 +236,63 @@ def value_counts(
     return out.limit(k) if k is not None else out
 
 
-def _extreme_counter(cols: Sequence[str], k: int, largest: bool):
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: dict[str, pd.Series] = {}
-        for pdf in batches:
-            for c in cols:
-                counts = pdf[c].dropna().value_counts()
-                if c in kept:
-                    counts = counts.add(kept[c], fill_value=0)
-                kept[c] = counts.sort_index(ascending=not largest).iloc[:k]
-        for c, counts in kept.items():
-            if len(counts):
-                yield pd.DataFrame(
-                    {"column_name": c, "value": counts.index, "n": counts.to_numpy().astype("int64")}
-                )
-
-    return per_partition
+def extreme_values(df: DataFrame, c: str, k: int, largest: bool = True) -> DataFrame:
+    """The k largest (or smallest) distinct non-null values of `c` as (value, n), in order."""
+    counted = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return counted.orderBy(F.desc("value") if largest else F.asc("value")).limit(k)
 
 
 def extreme_values_of(
     df: DataFrame, cols: Sequence[str], k: int, largest: bool = True, value_type: str | None = None
 ) -> DataFrame:
-    """The k largest (or smallest) distinct non-null values of each column, with counts.
-
-    Rows (column_name, value, n). Values are cast to `value_type` (default:
-    the first column's type), so columns of different types share a column.
-    All columns come from one scan. Each partition keeps only its own k most
-    extreme distinct values per column with their local counts. A value among
-    the global k most extreme is also among the k most extreme of every
-    partition that holds it, so summing the local counts is exact, and the
-    shuffle carries at most k rows per column and partition however many
-    distinct values there are.
-    """
-    cols = list(cols)
-    first = F.col(cols[0])
-    typ = df.select(first.cast(value_type) if value_type else first).schema[0].dataType
-    schema = T.StructType(
-        [
-            T.StructField("column_name", T.StringType()),
-            T.StructField("value", typ),
-            T.StructField("n", T.LongType()),
-        ]
-    )
-    local = df.select(*[F.col(c).cast(typ).alias(c) for c in cols]).mapInPandas(
-        _extreme_counter(cols, k, largest), schema
-    )
-    merged = local.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
-    order = F.desc("value") if largest else F.asc("value")
-    w = Window.partitionBy("column_name").orderBy(order)
-    return merged.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= k).drop("__rank")
-
+    """`extreme_values` of several columns as rows (column_name, value, n).
 
-def extreme_values(df: DataFrame, c: str, k: int, largest: bool = True) -> DataFrame:
-    """The k largest (or smallest) distinct non-null values of `c` as (value, n), in order."""
-    order = F.desc("value") if largest else F.asc("value")
-    return extreme_values_of(df, [c], k, largest).select("value", "n").orderBy(order)
+    Values are cast to `value_type` (default: the first column's type) once they
+    are found, so columns of different types share a column.
+    """
+    typ = value_type or df.schema[cols[0]].dataType
+    parts = [
+        extreme_values(df, c, k, largest).select(F.lit(c).alias("column_name"), F.col("value").cast(typ).alias("value"), "n")
+        for c in cols
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _edges(lo, hi, bins: int) -> list:
-    width = (hi - lo) / bins
-    edges = [lo + i * width for i in range(bins + 1)]
-    if all(float(e).is_integer() for e in edges) and isinstance(lo, int) and isinstance(hi, int):
-        return [int(e) for e in edges]
-    return edges
-
-
-def _bin_numbers(df: DataFrame, c: str, lo, hi, bins: int, closed: str) -> tuple[Column, Column]:
-    """The value's 1-based bin and, for an inner edge when closed="both", the
-    bin below it; NULL where there is none (out of range, NULL value)."""
-    if closed not in ("both", "left"):
-        raise ValueError("closed must be 'both' or 'left'")
-    v = F.col(c)
-    span = hi - lo
-    integral = isinstance(lo, int) and isinstance(hi, int) and isinstance(
-        df.schema[c].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
-    )
-    if integral:
-        scaled = (v.cast("long") - F.lit(lo)) * F.lit(bins)
-        index = F.floor(scaled / F.lit(span)).cast("int")
-        on_edge = (scaled % F.lit(span)) == 0
-    else:
-        scaled = (v.cast("double") - F.lit(float(lo))) * F.lit(float(bins))
-        index = F.floor(scaled / F.lit(float(span))).cast("int")
-        on_edge = index.cast("double") * F.lit(float(span)) == scaled
-    in_range = v.isNotNull() & (v >= F.lit(lo)) & (v <= F.lit(hi))
-    # 0-based bin of the value; the top edge belongs to the last bin.
-    first = F.when(in_range, F.least(index, F.lit(bins - 1)) + F.lit(1))
-    if closed == "both":
-        second = F.when(in_range & on_edge & (index > 0) & (index < bins), index)
-    else:
-        second = F.lit(None).cast("int")
-    return first, second
-
-
-def _all_bins(df: DataFrame, name: str, lo, hi, bins: int) -> DataFrame:
-    """(histogram, bin, lo, hi) for every bin of one histogram, built by Spark."""
-    integral_edges = all(isinstance(e, int) for e in _edges(lo, hi, bins))
-    b = F.col("bin")
-    if integral_edges:
-        step = (hi - lo) // bins
-        lo_b, hi_b = F.lit(lo) + (b - 1) * F.lit(step), F.lit(lo) + b * F.lit(step)
-        edge_type = "int"
-    else:
-        step = (hi - lo) / bins
-        lo_b = F.lit(float(lo)) + (b - 1).cast("double") * F.lit(step)
-        hi_b = F.when(b == bins, F.lit(float(hi))).otherwise(F.lit(float(lo)) + b.cast("double") * F.lit(step))
-        edge_type = "double"
-    return (
-        df.sparkSession.range(1, bins + 1, numPartitions=1)
-        .select(F.lit(name).alias("histogram"), F.col("id").cast("int").alias("bin"))
-        .select("histogram", "bin", lo_b.cast(edge_type).alias("lo"), hi_b.cast(edge_type).alias("hi"))
-    )
+    """The bins' edges: whole numbers if all of them are, else doubles."""
+    if isinstance(lo, int) and isinstance(hi, int) and (hi - lo) % bins == 0:
+        return list(range(lo, hi + 1, (hi - lo) // bins))
+    return [float(lo) + i * ((hi - lo) / bins) for i in range(bins)] + [float(hi)]
 
 
 def histograms(df: DataFrame, specs: Sequence[tuple]) -> DataFrame:
     """Several equal-width histograms from one scan.
 
     `specs` are (column, lo, hi, bins, closed) tuples; the histogram is named
-    after its column. Rows (histogram, bin, lo, hi, n), empty bins included.
+    after its column. Rows (histogram, bin, lo, hi, n) in order, empty bins included.
     closed="both": every bin is closed at both ends, so a value on an inner
     edge counts in two bins. closed="left": bins are [lo_b, hi_b) and the
     last one [lo_b, hi]; each value in range counts once. Values outside the
-    range and NULLs count nowhere. Every row gets its bin numbers from
-    arithmetic and one grouped count follows: the shuffle carries at most
-    one partial count per bin and partition. Bin edges must have one type
-    across the specs (all whole numbers or not).
+    range and NULLs count nowhere. One aggregate counts each bin by the very edges
+    that it is shown with. Bin edges must have one type across the specs (all
+    whole numbers or not).
     """
-    tagged = []
+    counts, rows = [], []
     for c, lo, hi, bins, closed in specs:
-        for b in _bin_numbers(df, c, lo, hi, bins, closed):
-            tagged.append(F.struct(F.lit(c).alias("histogram"), b.alias("bin")))
-    counted = (
-        df.select(F.explode(F.array(*tagged)).alias("__hb"))
-        .select("__hb.histogram", "__hb.bin")
-        .where(F.col("bin").isNotNull())
-        .groupBy("histogram", "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    frames = [_all_bins(df, c, lo, hi, bins) for c, lo, hi, bins, _ in specs]
-    all_bins = frames[0]
-    for f in frames[1:]:
-        all_bins = all_bins.unionByName(f)
-    # At most one row per bin of the specs: a bound fixed by the call.
-    return (
-        all_bins.join(F.broadcast(counted), ["histogram", "bin"], "left")
-        .select("histogram", "bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
-        .orderBy("histogram", "bin")
-    )
+        if closed not in ("both", "left"):
+            raise ValueError("closed must be 'both' or 'left'")
+        edges = _edges(lo, hi, bins)
+        for b, (low, high) in enumerate(zip(edges, edges[1:]), 1):
+            below = F.col(c) <= F.lit(high) if closed == "both" or b == bins else F.col(c) < F.lit(high)
+            name = f"{c}__{b}"
+            counts.append(F.count_if((F.col(c) >= F.lit(low)) & below).alias(name))
+            rows.append(
+                F.struct(
+                    F.lit(c).alias("histogram"), F.lit(b).alias("bin"), F.lit(low).alias("lo"), F.lit(high).alias("hi"),
+                    F.col(name).alias("n"),
+                )
+            )
+    return df.agg(*counts).select(F.inline(F.array(*rows)))
 
 
 def histogram(df: DataFrame, c: str, lo, hi, bins: int, closed: str = "both") -> DataFrame:

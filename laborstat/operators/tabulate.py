@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborstat.functions import col_of, percent, percent_half_up, pivot_label
-from laborstat.operators.profiling import row_count
+
+
+# Most columns that a crosstab makes of values it finds itself.
+MAX_CELLS = 10_000
 
 
 def _total(values: DataFrame, measure: str, within: Sequence[str], many_groups: bool) -> Column:
@@ -107,19 +110,17 @@ def crosstab(
     With `values` given, each cell is a conditional aggregate and the whole
     matrix is one grouped aggregate (one shuffle, no discovery job); a None
     in `values` makes a column for NULL. A cell with no rows (or, for sum and
-    mean, no non-null measure) is NULL. Without `values`, the distinct values
-    are discovered by `pivot`. Cell columns are named `prefix + value`, and
+    mean, no non-null measure) is NULL. Without `values`, a first job finds the
+    distinct values, in ascending order with NULL last; over MAX_CELLS are an error. Cell columns are named `prefix + value`, and
     `prefix + "null"` for NULL.
     """
     rows = list(row) if isinstance(row, (list, tuple)) else [row]
     key = col_of(col)
     if values is None:
-        if not isinstance(col, str):
-            raise ValueError("discovering pivot values needs a column name")
-        grouped = df.groupBy(*rows).pivot(col)
-        if agg == "count":
-            return grouped.count()
-        return grouped.agg({"sum": F.sum, "avg": F.avg}[agg](col_of(measure)))
+        found = df.select(key.alias("value")).distinct().limit(MAX_CELLS + 1).collect()
+        if len(found) > MAX_CELLS:
+            raise ValueError(f"more than {MAX_CELLS} values to make columns of")
+        values = sorted((r["value"] for r in found), key=lambda v: (v is None, v))
     return df.groupBy(*rows).agg(*crosstab_cells(key, agg, measure, values, prefix))
 
 
@@ -153,17 +154,15 @@ def top_k_per_group(
     item: str | Column,
     k: int,
     item_name: str | None = None,
-    count_col: str | None = None,
 ) -> DataFrame:
     """The k most frequent items in each group, with rank 1..k and count n.
 
     Ties are broken by the item ascending with NULLs last. Counting happens
     before the ranking window, which then sees one row per (group, item);
-    Spark limits each window partition to k rows (WindowGroupLimit). With
-    `count_col` each input row stands for that many rows.
+    Spark limits each window partition to k rows (WindowGroupLimit).
     """
     counted = df.groupBy(*group, item if item_name is None else col_of(item).alias(item_name)).agg(
-        row_count(count_col).alias("n")
+        F.count(F.lit(1)).alias("n")
     )
     item_col = counted.columns[len(group)]
     group_cols = counted.columns[: len(group)]

@@ -7,7 +7,6 @@ choices still reach the Parquet scan.
 
 from __future__ import annotations
 
-import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -30,10 +29,6 @@ def publish(df: DataFrame, view: str, order_by: str = "") -> DataFrame:
     return df.sparkSession.sql(f"SELECT * FROM `{view}`{order}")
 
 
-def _view_name(base: str) -> str:
-    return f"{base}_{uuid.uuid4().hex[:8]}"
-
-
 def occupation_by_city(raw: DataFrame, cantons: Sequence[int] = CITY_CANTONS, view: str | None = None) -> DataFrame:
     """Occupation by city canton count matrix, read back ordered by occupation descending."""
     m = crosstab(
@@ -44,7 +39,7 @@ def occupation_by_city(raw: DataFrame, cantons: Sequence[int] = CITY_CANTONS, vi
         values=sorted(cantons),
         prefix="canton_",
     )
-    return publish(m, view or _view_name("occupation_by_city"), f"{OCCUPATION} DESC")
+    return publish(m, view or "occupation_by_city", f"{OCCUPATION} DESC")
 
 
 OCCUPATION_BY_CITY_SQL = """
@@ -65,7 +60,7 @@ def occupation_by_key_age(raw: DataFrame, ages: Sequence[int] = KEY_AGES, view:
         values=list(ages),
         prefix="age_",
     )
-    return publish(m, view or _view_name("occupation_by_key_age"), OCCUPATION)
+    return publish(m, view or "occupation_by_key_age", OCCUPATION)
 
 
 OCCUPATION_BY_KEY_AGE_SQL = """
@@ -79,7 +74,7 @@ FROM survey_responses WHERE edad IN (25, 30, 35) GROUP BY 1 ORDER BY 1"""
 def income_by_province_year(raw: DataFrame, view: str | None = None) -> DataFrame:
     """Income sum by province code and year, outliers kept, read back by province."""
     m = crosstab(raw, "provincia", "anio", "sum", measure=INCOME, values=YEAR_VALUES, prefix="y")
-    return publish(m, view or _view_name("income_by_province_year"), "provincia")
+    return publish(m, view or "income_by_province_year", "provincia")
 
 
 INCOME_BY_PROVINCE_YEAR_SQL = """
@@ -96,7 +91,7 @@ FROM survey_responses GROUP BY provincia ORDER BY provincia"""
 def mean_income_by_province(raw: DataFrame, view: str | None = None) -> DataFrame:
     """Mean income per province code (NULL a value), read back by province."""
     m = raw.groupBy("provincia").agg(F.avg(INCOME).alias("mean_income"))
-    return publish(m, view or _view_name("mean_income_by_province"), "provincia")
+    return publish(m, view or "mean_income_by_province", "provincia")
 
 
 MEAN_INCOME_BY_PROVINCE_SQL = """
@@ -106,7 +101,7 @@ SELECT provincia, avg(ingreso_laboral) AS mean_income FROM survey_responses GROU
 def income_by_province_occupation(raw: DataFrame, view: str | None = None) -> DataFrame:
     """Income sum by province code and occupation, read back by province."""
     m = crosstab(raw, "provincia", occupation(), "sum", measure=INCOME, values=OCCUPATION_VALUES, prefix="occ_")
-    return publish(m, view or _view_name("income_by_province_occupation"), "provincia")
+    return publish(m, view or "income_by_province_occupation", "provincia")
 
 
 INCOME_BY_PROVINCE_OCCUPATION_SQL = (

@@ -3,11 +3,6 @@
 Rankings count first and rank afterwards, so every ranking window sees one
 row per (group, item) and never the responses themselves. Ties are broken by
 the item in ascending code-point order with NULL last.
-
-Every function also takes a table of counts instead of rows: with
-`count_col`, each input row stands for that many responses (see
-`response_counts`), so several tables can come from one pass over the
-responses.
 """
 
 from __future__ import annotations
@@ -20,7 +15,6 @@ from pyspark.sql import functions as F
 from laborstat.constants import CITY_CANTONS, KEY_AGES, OCCUPATION_CODES, SENIOR_AGE
 from laborstat.functions import percent
 from laborstat.operators import share_of_total, top_k_per_group, value_counts
-from laborstat.operators.profiling import row_count
 from laborstat.plans.inputs import OCCUPATION, occupation
 
 _OCCUPATION_EXPR = "substr(grupo_ocupacion, 1, 2)"
@@ -33,17 +27,9 @@ r AS (SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY n DESC, {item_a
 SELECT {group}, CAST(rank AS INT) AS rank, {item_alias}, n FROM r WHERE rank <= {k}"""
 
 
-def response_counts(raw: DataFrame, dims: Sequence[str], count_col: str = "responses") -> DataFrame:
-    """Responses counted by the given columns, with grupo_ocupacion reduced to
-    its two-character code: the input every function here accepts with
-    `count_col`. Partial aggregation makes it one pass with a small shuffle."""
-    keys = [occupation().alias("grupo_ocupacion") if d == "grupo_ocupacion" else F.col(d) for d in dims]
-    return raw.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-
-
-def occupation_counts(raw: DataFrame, count_col: str | None = None) -> DataFrame:
+def occupation_counts(raw: DataFrame) -> DataFrame:
     """Rows per occupation code, NULL included; largest first."""
-    return value_counts(raw, [occupation().alias(OCCUPATION)], count_col=count_col)
+    return value_counts(raw, [occupation().alias(OCCUPATION)])
 
 
 OCCUPATION_COUNTS_SQL = f"""
@@ -52,7 +38,7 @@ ORDER BY n DESC, ocupacion ASC NULLS LAST"""
 
 
 def selected_occupation_share(
-    raw: DataFrame, codes: Sequence[str] = ("09", "10"), count_col: str | None = None
+    raw: DataFrame, codes: Sequence[str] = ("09", "10")
 ) -> DataFrame:
     """Rows of each chosen code and their unrounded share of rows with an occupation.
 
@@ -60,7 +46,7 @@ def selected_occupation_share(
     """
     code = occupation()
     with_occ = raw.where(F.col("grupo_ocupacion").isNotNull())
-    ones = F.lit(1).cast("long") if count_col is None else F.col(count_col)
+    ones = F.lit(1).cast("long")
     aggs = [F.coalesce(F.sum(ones), F.lit(0).cast("long")).alias("__rows")] + [
         F.coalesce(F.sum(F.when(code == F.lit(c), ones)), F.lit(0).cast("long")).alias(f"__n{c}") for c in codes
     ]
@@ -83,13 +69,13 @@ SELECT c.ocupacion, count(o.ocupacion) AS n,
 FROM codes c LEFT JOIN o ON o.ocupacion = c.ocupacion GROUP BY c.ocupacion"""
 
 
-def most_common_ages(raw: DataFrame, k: int = 10, count_col: str | None = None) -> DataFrame:
+def most_common_ages(raw: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent ages among rows with an occupation, with rank 1..k.
 
     Ties by age ascending, NULL last. Spark keeps the k best rows per
     partition (top-k without a full sort); the rank window sees k rows.
     """
-    top = value_counts(raw.where(F.col("grupo_ocupacion").isNotNull()), ["edad"], k=k, count_col=count_col)
+    top = value_counts(raw.where(F.col("grupo_ocupacion").isNotNull()), ["edad"], k=k)
     w = Window.orderBy(F.desc("n"), F.asc_nulls_last("edad"))
     return top.withColumn("rank", F.row_number().over(w))
 
@@ -101,14 +87,14 @@ FROM c ORDER BY rank LIMIT 10"""
 
 
 def occupation_year_series(
-    raw: DataFrame, codes: Sequence[str] = OCCUPATION_CODES, count_col: str | None = None
+    raw: DataFrame, codes: Sequence[str] = OCCUPATION_CODES
 ) -> DataFrame:
     """Rows per (occupation, year) for the given codes, latest year first."""
     code = occupation()
     return (
         raw.where(code.isin(*codes))
         .groupBy(code.alias(OCCUPATION), "anio")
-        .agg(row_count(count_col).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(OCCUPATION, F.desc("anio"))
     )
 
@@ -120,7 +106,7 @@ GROUP BY 1, 2 ORDER BY 1, 2 DESC"""
 
 
 def top_industries_by_occupation(
-    raw: DataFrame, codes: Sequence[str] = ("09", "05", "07"), k: int = 3, count_col: str | None = None
+    raw: DataFrame, codes: Sequence[str] = ("09", "05", "07"), k: int = 3
 ) -> DataFrame:
     """The k most frequent industries (NULL one item) within each chosen occupation."""
     code = occupation()
@@ -129,7 +115,6 @@ def top_industries_by_occupation(
         [OCCUPATION],
         "rama_actividad",
         k,
-        count_col=count_col,
     )
 
 
@@ -144,13 +129,13 @@ TOP_INDUSTRIES_BY_OCCUPATION_SQL = _top_k_sql(
 
 
 def occupation_ranking_at_key_ages(
-    raw: DataFrame, ages: Sequence[int] = KEY_AGES, count_col: str | None = None
+    raw: DataFrame, ages: Sequence[int] = KEY_AGES
 ) -> DataFrame:
     """Rows per (age, occupation) at the key ages, largest first within each age."""
     return (
         raw.where(F.col("edad").isin(*ages))
         .groupBy("edad", occupation().alias(OCCUPATION))
-        .agg(row_count(count_col).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
         .orderBy("edad", F.desc("n"), F.asc_nulls_last(OCCUPATION))
     )
 
@@ -160,9 +145,9 @@ SELECT edad, {_OCCUPATION_EXPR} AS ocupacion, count(*) AS n FROM survey_response
 WHERE edad IN (25, 30, 35) GROUP BY 1, 2 ORDER BY edad, n DESC"""
 
 
-def senior_industries(raw: DataFrame, age: int = SENIOR_AGE, count_col: str | None = None) -> DataFrame:
+def senior_industries(raw: DataFrame, age: int = SENIOR_AGE) -> DataFrame:
     """Industry frequency table among rows aged `age` or over, largest first."""
-    return value_counts(raw.where(F.col("edad") >= age), ["rama_actividad"], count_col=count_col)
+    return value_counts(raw.where(F.col("edad") >= age), ["rama_actividad"])
 
 
 SENIOR_INDUSTRIES_SQL = """
@@ -185,11 +170,11 @@ GROUP BY 1, 2 ORDER BY provincia, n DESC"""
 
 
 def top_occupations_by_province(
-    raw: DataFrame, first: int = 1, last: int = 24, k: int = 3, count_col: str | None = None
+    raw: DataFrame, first: int = 1, last: int = 24, k: int = 3
 ) -> DataFrame:
     """The k most frequent occupations (NULL an item) in each province code first..last."""
     return top_k_per_group(
-        raw.where(F.col("provincia").between(first, last)), ["provincia"], occupation(), k, OCCUPATION, count_col
+        raw.where(F.col("provincia").between(first, last)), ["provincia"], occupation(), k, OCCUPATION
     )
 
 
@@ -199,11 +184,11 @@ TOP_OCCUPATIONS_BY_PROVINCE_SQL = _top_k_sql(
 
 
 def top_occupations_by_city(
-    raw: DataFrame, cantons: Sequence[int] = CITY_CANTONS, k: int = 3, count_col: str | None = None
+    raw: DataFrame, cantons: Sequence[int] = CITY_CANTONS, k: int = 3
 ) -> DataFrame:
     """The k most frequent occupations (NULL an item) in each city canton."""
     return top_k_per_group(
-        raw.where(F.col("canton").isin(*cantons)), ["canton"], occupation(), k, OCCUPATION, count_col
+        raw.where(F.col("canton").isin(*cantons)), ["canton"], occupation(), k, OCCUPATION
     )
 
 

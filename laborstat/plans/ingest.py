@@ -8,10 +8,9 @@ and rewrites only the rounds its records touch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborstat.operators import bounded_broadcast
 from laborstat.schema import SURVEY_COLUMN_NAMES, SURVEY_COLUMNS, SURVEY_DDL_INT_ID, SURVEY_SCHEMA
 from laborstat.sources.delimited import read_survey_tsv, read_survey_tsv_ddl
 from laborstat.sources.extract import parse_extract_lines
@@ -156,6 +155,20 @@ def read_response_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SURVEY_SCHEMA).parquet(path).select(*SURVEY_COLUMN_NAMES)
 
 
+def in_rounds(records: DataFrame) -> Column:
+    """A filter for the rounds (anio, mes) that occur in `records`, as plain values.
+
+    The rounds are the partitions of the response table, so there are few.
+    """
+    months: dict[int, list[int]] = {}
+    for year, month in records.select(*PARTITION).distinct().collect():
+        months.setdefault(year, []).append(month)
+    found = F.lit(False)
+    for year in sorted(months):
+        found = found | ((F.col("anio") == year) & F.col("mes").isin(sorted(months[year])))
+    return found
+
+
 def merge_extract_into_responses(spark: SparkSession, table_path: str, lines: DataFrame) -> DataFrame:
     """Merges the latest clean extract record of each key into the stored responses.
 
@@ -164,9 +177,9 @@ def merge_extract_into_responses(spark: SparkSession, table_path: str, lines: Da
     Running it again with the same lines changes nothing.
 
     The winners are written once to a run folder below the shared folder,
-    so the lines are parsed once. Only the rounds they touch are read (the
-    few rounds are broadcast, which prunes the table's partitions) and
-    rewritten (dynamic partition overwrite). The merged rounds are written
+    so the lines are parsed once. Only the rounds they touch are read (a filter
+    on the rounds' values prunes the table's partitions) and rewritten (dynamic
+    partition overwrite). The merged rounds are written
     to the run folder before the overwrite, so the overwrite never reads what
     it is replacing and a lost executor never recomputes from a half-written
     table.
@@ -175,12 +188,8 @@ def merge_extract_into_responses(spark: SparkSession, table_path: str, lines: Da
     latest_records(mergeable_records(lines)).write.parquet(f"{run}/winners")
     winners = spark.read.parquet(f"{run}/winners")
     current = read_response_table(spark, table_path)
-    rounds = bounded_broadcast(winners.select(*PARTITION).distinct())
-    touched = current.join(rounds, list(PARTITION), "left_semi")
-    keyed = touched.where(F.col("id").isNotNull())
-    unkeyed = touched.where(F.col("id").isNull())
-    kept = keyed.join(winners.select(*KEY), list(KEY), "left_anti")
-    kept.unionByName(unkeyed).unionByName(winners.select(*SURVEY_COLUMN_NAMES)).write.parquet(f"{run}/merged")
+    kept = current.where(in_rounds(winners)).join(winners.select(*KEY), list(KEY), "left_anti")
+    kept.unionByName(winners.select(*SURVEY_COLUMN_NAMES)).write.parquet(f"{run}/merged")
     (
         spark.read.schema(SURVEY_SCHEMA)
         .parquet(f"{run}/merged")

@@ -13,8 +13,8 @@ OCCUPATION = "ocupacion"
 def geo_code_lists(provinces: DataFrame, cantons: DataFrame) -> list[CodeList]:
     """Province and canton code lists, matched case-insensitively by column name."""
     return [
-        CodeList("provincia", provinces, provinces.columns[0], provinces.columns[1], "provincias", "province"),
-        CodeList("canton", cantons, cantons.columns[0], cantons.columns[1], "cantones", "canton"),
+        CodeList("provincia", provinces, provinces.columns[0], provinces.columns[1], "provincias", "province", small=True),
+        CodeList("canton", cantons, cantons.columns[0], cantons.columns[1], "cantones", "canton", small=True),
     ]
 
 

@@ -130,14 +130,16 @@ FROM survey_responses JOIN w USING (anio) WHERE ingreso_laboral IS NOT NULL GROU
 
 
 INFORMAL_SECTOR_CODE = "2"
+UNCLASSIFIED_SECTOR_CODE = "4"
 
 
 def informality_rate_by_province_year(decoded: DataFrame, informal: str = INFORMAL_SECTOR_CODE) -> DataFrame:
-    """Per province name and year: employed rows with a known sector, those in
-    the informal sector (sector code 2), and the share rounded half up."""
+    """Per province name and year: employed rows with a known sector (neither
+    NULL nor code 4, unclassified), those in the informal sector (code 2), and
+    the share rounded half up."""
     sector = F.substring_index(F.col("sectorizacion"), " - ", 1)
     return (
-        decoded.where(F.col("sectorizacion").isNotNull())
+        decoded.where(sector != UNCLASSIFIED_SECTOR_CODE)
         .groupBy("provincias", "anio")
         .agg(F.count(F.lit(1)).alias("n_employed"), F.count_if(sector == F.lit(informal)).alias("n_informal"))
         .withColumn("rate", percent_half_up(F.col("n_informal"), F.col("n_employed")))
@@ -150,7 +152,7 @@ cant AS (SELECT DISTINCT idcanton, cantones FROM canton_codes),
 d AS (
   SELECT trim(p.provincias) AS provincias, r.anio, split_part(r.sectorizacion, ' - ', 1) = '2' AS informal
   FROM survey_responses r JOIN prov p ON r.provincia = p.idprov JOIN cant c ON r.canton = c.idcanton
-  WHERE r.sectorizacion IS NOT NULL
+  WHERE split_part(r.sectorizacion, ' - ', 1) <> '4'
 )
 SELECT provincias, anio, count(*) AS n_employed, count(*) FILTER (WHERE informal) AS n_informal,
        ((count(*) FILTER (WHERE informal) * 20000 + count(*)) // (2 * count(*))) / 100.0 AS rate

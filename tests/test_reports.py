@@ -45,28 +45,23 @@ def test_reports_publish_views(spark, sf001):
         assert a == b, view
 
 
-def test_frequency_tables_from_counts_equal_those_from_rows(spark, sf001):
-    from laborstat.plans import frequencies
-    from laborstat.sources import tables
-    from oracle import rows_of
-
-    raw = tables.survey_responses(spark, sf001)
-    counts = frequencies.response_counts(raw, ["grupo_ocupacion", "anio", "edad", "provincia", "canton", "rama_actividad"])
-    for name in (
-        "occupation_counts",
-        "selected_occupation_share",
-        "most_common_ages",
-        "occupation_year_series",
-        "top_industries_by_occupation",
-        "occupation_ranking_at_key_ages",
-        "senior_industries",
-        "top_occupations_by_province",
-        "top_occupations_by_city",
-    ):
-        fn = getattr(frequencies, name)
-        a = sorted(map(repr, rows_of(fn(raw).toPandas())))
-        b = sorted(map(repr, rows_of(fn(counts, count_col="responses").toPandas())))
-        assert a == b, name
+def test_frequency_report_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from laborstat.schema import SURVEY_SCHEMA
+
+    # made-up responses: two of occupation 01 aged 30, one of 09 aged 70, one without an occupation
+    rows = spark.createDataFrame(
+        [("01 - a", 30, 1), ("01 - a", 30, 1), ("09 - b", 70, 2), (None, 30, 1)],
+        "grupo_ocupacion string, edad int, provincia int",
+    )
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in SURVEY_SCHEMA if f.name not in rows.columns]
+    found = reports.frequencies_report(rows.select("*", *others).select(SURVEY_SCHEMA.names)).collect()
+    numbers = {(r["result"], r["grp"], r["item"]): r["value"] for r in found}
+    assert numbers["occupation_counts", None, "01"] == 2 and numbers["occupation_counts", None, None] == 1
+    assert round(numbers["selected_occupation_share", None, "09"], 2) == 33.33
+    assert numbers["most_common_ages", "1", "30"] == 2
+    assert numbers["top_occupations_by_province", "2", "09"] == 1
 
 
 def test_crosstab_report_views_equal_single_pivots(spark, sf001):
