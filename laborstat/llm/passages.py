@@ -111,6 +111,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         .where("first_key <> last_key")
         .select("digest", "first_doc_id")
     )
+    # From a table of its own, Spark can split the join where one passage is very frequent.
+    repeated = staged(repeated, "repeated-chunks")
     held = every.join(repeated, "digest").groupBy("doc_key", "start", "end").agg(
         F.first("doc_id").alias("doc_id"), F.first("words").alias("words"), F.min("first_doc_id").alias("first_doc_id")
     )
