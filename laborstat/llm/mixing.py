@@ -138,9 +138,9 @@ def mix_sources(
 def in_training_order(mixed: DataFrame, name: str = "mix") -> DataFrame:
     """The documents that the mix reads, sorted across all tasks by the moment of their first reading.
 
-    Documents that it leaves out come last.
+    Documents that it leaves out come last, by doc_id, so that many of them still spread over the tasks.
     """
-    return mixed.orderBy(F.get(F.col(name)["positions"], F.lit(0)).asc_nulls_last())
+    return mixed.orderBy(F.get(F.col(name)["positions"], F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
