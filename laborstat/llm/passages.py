@@ -1,110 +1,150 @@
-"""Passages that repeat across documents, by content-defined chunking.
+"""Passages that repeat across documents, found whole and to the word.
 
-A rolling hash of the last 32 bytes decides where a chunk ends, so equal passages
-are cut alike wherever they stand and whatever was inserted before them. Chunks
-are compared by digest; neighbouring chunks that other documents hold as well
-form a passage.
+A passage of `least_words` words or more is shared exactly where every stretch of
+`least_words` words in it is, so documents are compared by their stretches. Most
+stretches stand in one document only: a first pass hashes just the smallest short
+run of words (the seed) of neighbouring stretches, and only stretches whose seed
+repeats are compared in a second pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborstat.llm.staging import staged
 
-LEAST_BYTES = 24
-_CUT_BITS = 5
 LEAST_WORDS = 25
-_PART_BYTES = 1 << 22
-_GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
-CHUNKS = "doc_id long, doc_key long, digest long, start int, end int, words int"
+_PART_WORDS = 1 << 18
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Repeated seeds are marked in a bitmap of fixed size. Seeds that share a bit cost time, never a passage.
+_SLOT_BITS = 27
+_BUCKET_BYTES = 4096  # of Spark's bitmap functions
+SEEDS = "doc_key long, seed long, block long"
+STRETCHES = "doc_id long, doc_key long, text_key long, digest long, number int, next int, start int, end int"
+
+
+def word_places(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words (runs other than ASCII blanks) of a UTF-8 text start and end."""
+    data = np.frombuffer(raw, np.uint8)
+    blank = np.concatenate([[True], (data == 32) | ((data >= 9) & (data <= 13)), [True]])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    return edges[::2], edges[1::2]
+
+
+def stretch_hashes(raw: bytes, starts: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every `width` words in a row, and its seed: the least hash of a third as many words within it."""
+    n = len(starts)
+    if n < width:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    parts = (raw[starts[i] : ends[min(i + _PART_WORDS, n) - 1]].split() for i in range(0, n, _PART_WORDS))
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(parts)), np.uint64, n)
+    hashes, short = words, (width + 2) // 3
+    for i in range(1, width + 1):
+        if i == short:
+            mixed = (hashes ^ (hashes >> np.uint64(32))) * _MULTIPLIER
+            seeds = np.lib.stride_tricks.sliding_window_view(mixed, width - short + 1).min(axis=1)
+        if i < width:
+            hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * _MULTIPLIER + words[i:]
+    return (hashes ^ (hashes >> np.uint64(32))) * _MULTIPLIER, seeds
+
+
+def _blocks(hashes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbouring stretches with one seed form a block: the first stretch of each, and the sum of its hashes."""
+    first = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
+    return first, np.add.reduceat(hashes, first)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    doc_id, text_key = F.col("doc_id").cast("long"), F.xxhash64(text)
+    return docs.select(
+        doc_id.alias("doc_id"), F.coalesce(doc_id, text_key).alias("doc_key"), text_key.alias("text_key"), text.alias("text")
+    )
+
+
+def _repeated_seeds(rows: DataFrame, width: int) -> np.ndarray:
+    """Two bitmaps of the seeds that several documents hold: always in equal blocks, and in unlike ones."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                raw = text.as_py().encode()
+                hashes, seeds = stretch_hashes(raw, *word_places(raw), width)
+                if len(hashes):
+                    first, sums = _blocks(hashes, seeds)
+                    columns = [np.full(len(first), key, np.int64), seeds[first].view(np.int64), sums.view(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_key", "seed", "block"])
+
+    slot = F.pmod("seed", F.lit(1 << _SLOT_BITS)) + 1  # Spark's buckets count from 1
+    marked = (
+        rows.select("doc_key", "text")
+        .mapInArrow(run, SEEDS)
+        .groupBy("seed")
+        .agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high"), (F.min("block") != F.max("block")).alias("unlike"))
+        .where("low <> high")
+        .groupBy(F.col("unlike").cast("int").alias("unlike"), F.bitmap_bucket_number(slot).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    )
+    maps = np.zeros((2, (1 << _SLOT_BITS) // 8), np.uint8)
+    for unlike, bucket, bits in marked.toLocalIterator():
+        maps[unlike, (bucket - 1) * _BUCKET_BYTES : bucket * _BUCKET_BYTES] = np.frombuffer(bits, np.uint8)
+    return maps
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The gear hash at each byte: every step doubles the hash and adds the byte's random number.
 
-    After 32 steps a byte has left the 32 bits, so the sum over the last 32 bytes is
-    built by doubling the window five times.
+def _stretches(rows: DataFrame, width: int) -> DataFrame:
+    """The stretches that may repeat (see STRETCHES), those of a block in one row if they repeat only together.
+
+    number is that of the first stretch and next the one after the last; start and end count bytes.
     """
-    rolled = _GEAR[data]
-    for shift in (1, 2, 4, 8, 16):
-        wider = rolled.copy()
-        wider[shift:] += rolled[:-shift] << np.uint32(shift)
-        rolled = wider
-    return rolled
-
-
-def chunk_ends(data: np.ndarray) -> list[int]:
-    """Where the chunks of a text (UTF-8 bytes) end, never within a character."""
-    candidates = []
-    for start in range(0, len(data), _PART_BYTES):
-        warm = max(0, start - 31)
-        rolled = gear_hashes(data[warm : start + _PART_BYTES])[start - warm :]
-        candidates.append(np.flatnonzero(rolled >> np.uint32(32 - _CUT_BITS) == 0) + start + 1)
-    cuts = np.concatenate(candidates) if candidates else np.empty(0, np.int64)
-    padded = np.append(data, np.zeros(4, np.uint8))
-    for _ in range(3):
-        cuts = cuts + ((padded[cuts] & 0xC0) == 0x80)
-    ends, last = [], 0
-    for cut in cuts.tolist():
-        if cut - last >= LEAST_BYTES:
-            ends.append(cut)
-            last = cut
-    if last < len(data):
-        ends.append(len(data))
-    return ends
-
-
-def chunks(docs: DataFrame) -> DataFrame:
-    """Every chunk of every text (see CHUNKS); start and end count UTF-8 bytes, words the blanks' ends."""
+    shared = rows.sparkSession.sparkContext.broadcast(_repeated_seeds(rows, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maps = shared.value
         for batch in batches:
-            for i, text in enumerate(batch.column(2)):
-                raw = (text.as_py() or "").encode()
-                data = np.frombuffer(raw, np.uint8)
-                ends = chunk_ends(data)
-                if not ends:
+            for i, text in enumerate(batch.column(3)):
+                raw = text.as_py().encode()
+                starts, ends = word_places(raw)
+                hashes, seeds = stretch_hashes(raw, starts, ends, width)
+                if not len(hashes):
+                    continue
+                slots = seeds & np.uint64((1 << _SLOT_BITS) - 1)
+                together, alone = (m[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 for m in maps)
+                first, sums = _blocks(hashes, seeds)
+                after = np.append(first[1:], len(hashes))
+                whole, single = (together[first] > alone[first]), np.flatnonzero(alone)
+                number, next_one = np.append(first[whole], single), np.append(after[whole], single + 1)
+                if not len(number):
                     continue
-                starts = [0, *ends[:-1]]
-                digests = np.array([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts, ends)], np.uint64)
-                blank = (data == 32) | (data == 10)
-                begun = np.concatenate([[0], np.cumsum(~blank & np.append(True, blank[:-1]))])
-                n = len(ends)
                 columns = [
-                    pa.array([batch.column(0)[i].as_py()] * n, pa.int64()),
-                    pa.array([batch.column(1)[i].as_py()] * n, pa.int64()),
-                    pa.array(digests.view(np.int64)),
-                    pa.array(starts, pa.int32()),
-                    pa.array(ends, pa.int32()),
-                    pa.array(begun[ends] - begun[starts], pa.int32()),
+                    *(pa.array([batch.column(c)[i].as_py()] * len(number), pa.int64()) for c in range(3)),
+                    pa.array(np.append(sums[whole], hashes[single]).view(np.int64)),
+                    *(pa.array(c, pa.int32()) for c in (number, next_one, starts[number], ends[next_one + width - 2])),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = [f.split()[0] for f in CHUNKS.split(", ")]
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    doc_id = F.col("doc_id").cast("long")
-    rows = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.xxhash64(text)).alias("doc_key"), text.alias("text"))
-    return rows.mapInArrow(run, CHUNKS)
+    names = [f.split()[0] for f in STRETCHES.split(", ")]
+    return rows.mapInArrow(run, STRETCHES)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """One row for each passage of a document that other documents hold as well.
 
     Columns: doc_id, start_byte and end_byte (in the UTF-8 text), n_words, first_doc_id
-    (the smallest doc_id that holds the passage's chunks) and first (this document is
-    that one). A passage is a run of repeated chunks of at least `least_words` words;
-    up to a chunk at either edge may be left out, so `least_words` is about half the
-    length from which every passage is found. Repeats within one document don't count,
-    and rows with equal doc_id are one document. Null and empty texts hold nothing.
+    (the smallest doc_id that holds the passage) and first (this document is that one).
+    Every passage of at least `least_words` words is found, from its first whole word
+    to its last, whatever blanks stand between the words. Where a neighbouring part has
+    another first document, it is a passage of its own, and the two may overlap.
+    Repeats within one document don't count, and rows with equal doc_id are one
+    document. Null and empty texts hold nothing.
     """
-    every = staged(chunks(docs), "chunks")
+    every = staged(_stretches(_keyed(docs), least_words), "stretches")
     repeated = (
         every.groupBy("digest")
         .agg(F.min("doc_key").alias("first_key"), F.max("doc_key").alias("last_key"), F.min("doc_id").alias("first_doc_id"))
@@ -112,20 +152,22 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         .select("digest", "first_doc_id")
     )
     # From a table of its own, Spark can split the join where one passage is very frequent.
-    repeated = staged(repeated, "repeated-chunks")
-    held = every.join(repeated, "digest").groupBy("doc_key", "start", "end").agg(
-        F.first("doc_id").alias("doc_id"), F.first("words").alias("words"), F.min("first_doc_id").alias("first_doc_id")
-    )
-    ordered = Window.partitionBy("doc_key").orderBy("start")
-    runs = held.withColumn("opens", (F.lag("end", 1, -1).over(ordered) < F.col("start")).cast("int"))
+    repeated = staged(repeated, "repeated-stretches")
+    ordered = Window.partitionBy("doc_key", "text_key").orderBy("number")
+
+    def before(column: str) -> Column:
+        return F.lag(column).over(ordered)
+
+    goes_on = (before("next") >= F.col("number")) & before("first_doc_id").eqNullSafe(F.col("first_doc_id"))
+    runs = every.join(repeated, "digest").withColumn("opens", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
     runs = runs.withColumn("run", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     return (
-        runs.groupBy("doc_key", "run")
+        runs.groupBy("doc_key", "text_key", "run")
         .agg(
             F.first("doc_id").alias("doc_id"), F.min("start").alias("start_byte"), F.max("end").alias("end_byte"),
-            F.sum("words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"),
+            (F.max("next") - F.min("number") + least_words - 1).cast("long").alias("n_words"),
+            F.first("first_doc_id").alias("first_doc_id"),
         )
-        .where(F.col("n_words") >= least_words)
         .withColumn("first", F.coalesce(F.col("doc_id") == F.col("first_doc_id"), F.lit(False)))
         .select("doc_id", "start_byte", "end_byte", "n_words", "first_doc_id", "first")
     )
@@ -136,8 +178,11 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     Rows without a doc_id keep their text.
     """
+    earlier = Window.partitionBy("doc_id").orderBy("start_byte", "end_byte").rowsBetween(Window.unboundedPreceding, -1)
+    done = F.coalesce(F.max("end_byte").over(earlier), F.lit(0))  # passages may overlap
     spans = (
         passages.where("not first and doc_id is not null")
+        .select("doc_id", F.greatest("start_byte", done).alias("start_byte"), F.greatest("end_byte", done).alias("end_byte"))
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.sort_array(F.collect_list(F.struct("start_byte", "end_byte"))).alias("_spans"))
     )

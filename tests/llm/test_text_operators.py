@@ -129,6 +129,47 @@ def test_passages_survive_insertions_and_clean_texts_stay(spark):
     assert rows[1][1].split()[-20:] == texts[2].split()[-20:]
 
 
+def unlike_words(rnd, n):
+    return " ".join(f"{w}{rnd.randint(0, 99999)}" for w in prose(rnd, n).split())
+
+
+def test_each_repeated_passage_stays_in_its_own_first_document(spark):
+    rnd = random.Random(9)
+    a, b = unlike_words(rnd, 60), unlike_words(rnd, 60)
+    docs = docs_of(spark, [(2, b), (5, f"{a} {b}"), (7, a)])
+    found = passages.repeated_passages(docs)
+    got = sorted((r.doc_id, r.n_words, r.first_doc_id, r.first) for r in found.collect())
+    assert got == [(2, 60, 2, True), (5, 60, 2, False), (5, 60, 5, True), (7, 60, 5, False)]
+    assert {r.doc_id: r.text.strip() for r in passages.without_repeats(docs, found).collect()} == {2: b, 5: a, 7: ""}
+
+
+def test_passages_equal_brute_force_where_they_overlap(spark):
+    rnd, width = random.Random(11), 6
+    stock = [unlike_words(rnd, 9).split() for _ in range(12)]
+    rows = []
+    for i in range(60):
+        words = [w for part in rnd.choices(stock, k=rnd.randint(0, 5)) for w in part[rnd.randint(0, 3) :]]
+        rows.append((i, " ".join(words + ["la"] * rnd.choice([0, 0, 20]))))
+    holders = {}
+    for i, text in rows:
+        words = text.split()
+        for at in range(len(words) - width + 1):
+            holders.setdefault(tuple(words[at : at + width]), set()).add(i)
+    want = []
+    for i, text in rows:
+        words, last = text.split(), None
+        for at in range(len(words) - width + 1):
+            docs = holders[tuple(words[at : at + width])]
+            first = min(docs) if len(docs) > 1 else None
+            if first is not None and first == last:
+                want[-1][1] += 1
+            elif first is not None:
+                want.append([i, width, first])
+            last = first
+    found = passages.repeated_passages(docs_of(spark, rows), least_words=width)
+    assert sorted([r.doc_id, r.n_words, r.first_doc_id] for r in found.collect()) == sorted(want)
+
+
 def test_edit_distance_equals_the_plain_table():
     rnd = random.Random(6)
     for _ in range(300):
