@@ -143,6 +143,20 @@ def test_each_repeated_passage_stays_in_its_own_first_document(spark):
     assert {r.doc_id: r.text.strip() for r in passages.without_repeats(docs, found).collect()} == {2: b, 5: a, 7: ""}
 
 
+def test_every_shared_passage_is_found_to_the_word(spark):
+    rnd, rows, want = random.Random(10), [], []
+    for i in range(0, 400, 2):
+        n = rnd.choice([24, 25, 26, 40, 51])
+        shared = unlike_words(rnd, n)
+        for doc_id in (i, i + 1):
+            before = unlike_words(rnd, rnd.randint(0, 40)) + f" é{doc_id}\n"
+            rows.append((doc_id, f"{before}{shared} {unlike_words(rnd, 30)}"))
+            start = len(before.encode())
+            want += [(doc_id, start, start + len(shared), n, i)] if n >= 25 else []
+    found = passages.repeated_passages(docs_of(spark, rows)).drop("first")
+    assert sorted(tuple(r) for r in found.collect()) == want
+
+
 def test_passages_equal_brute_force_where_they_overlap(spark):
     rnd, width = random.Random(11), 6
     stock = [unlike_words(rnd, 9).split() for _ in range(12)]
