@@ -61,14 +61,18 @@ def present(text: str, slot: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.int32)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, train: Column, rows_per_class: int) -> DataFrame:
-    """Labelled texts for training: at most `rows_per_class` of either class, picked by the hash of doc_id.
+def training_labels(labels: DataFrame, train: Column) -> DataFrame:
+    """doc_id and toxic (0 or 1) of each document to learn from; `train` says which ids may be.
 
-    `train` says which ids may be learnt from. A document with several labels
-    counts as toxic if one of them says so; null labels and ids are left out.
+    A document with several labels counts as toxic if one of them says so; null
+    labels and ids are left out.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & train)
-    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    return known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+
+
+def training_sample(docs: DataFrame, known: DataFrame, rows_per_class: int) -> DataFrame:
+    """Labelled texts for training: at most `rows_per_class` of either class, picked by the hash of doc_id."""
     picked = [
         known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for c in (0, 1)
     ]
@@ -102,15 +106,17 @@ def fit_toxicity(
     """Trains on a bounded sample: `rows_per_class` labelled documents of either class at most.
 
     N-grams are features if their log ratio is over `certainty` standard errors from 0,
-    the surest `max_features` at most. Without texts of both classes the model has
+    the surest `max_features` at most. Where the sample thins one class more than the
+    other, the bias makes up for it: scores follow the classes' real shares. Without texts of both classes the model has
     no features and scores every text by the share of toxic ones (one half if none).
     """
-    sample = staged(
-        training_sample(docs, labels, F.lit(True) if train is None else train, rows_per_class).repartition(8), "toxicity"
-    )
+    known = training_labels(labels, F.lit(True) if train is None else train)
+    sample = staged(training_sample(docs, known, rows_per_class).repartition(8), "toxicity")
+    thinned = {r["toxic"]: max(1.0, r["count"] / rows_per_class) for r in known.groupBy("toxic").count().collect()}
+    correction = float(np.log(thinned.get(1, 1.0) / thinned.get(0, 1.0)))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    prior = float(np.log((toxic + 0.5) / (clean + 0.5)))
+    prior = float(np.log((toxic + 0.5) / (clean + 0.5))) + correction
     if not toxic or not clean:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), prior)
     counts = (
@@ -145,7 +151,7 @@ def fit_toxicity(
     columns = has.flatten().to_numpy()
     rows = np.repeat(np.arange(len(is_toxic)), has.value_lengths().to_numpy())
     weights, bias = _logistic(rows, columns, ratios, is_toxic)
-    return ToxicityModel(model.buckets, weights * ratios, bias)
+    return ToxicityModel(model.buckets, weights * ratios, bias + correction)
 
 
 def _logistic(

@@ -232,3 +232,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.drop_toxic(docs, model).count() == sum(scores[i] < 0.5 for i, _ in labels)
     untrained = toxicity.fit_toxicity(docs, known.limit(0))
     assert {r.toxicity for r in toxicity.score_toxicity(docs.limit(3), untrained).collect()} == {0.5}
+
+
+def test_toxicity_keeps_the_real_odds_when_one_class_is_thinned(spark):
+    # Made up: "grobian" stands in all 100 toxic texts and in 200 of 800 clean ones, so it means toxic one time in three.
+    rows = [(i, "ba ko ti grobian" if i < 300 else "ba ko ti") for i in range(900)]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(900)], "doc_id long, toxic int")
+    docs = docs_of(spark, rows)
+    for rows_per_class in (1000, 100):
+        model = toxicity.fit_toxicity(docs, labels, rows_per_class=rows_per_class)
+        score = toxicity.score_toxicity(docs.where("doc_id = 0"), model).first().toxicity
+        assert abs(score - 1 / 3) < 0.1
