@@ -76,3 +76,6 @@ OUTLIER_K = 3
 AGE_CUTOFFS: tuple[int, ...] = (84, 87)
 WEIGHT_EQUAL_CHECK = 4401.96321641217
 WEIGHT_OVER_CHECK = 969.870099662421
+
+# Income code for "not reported".
+INCOME_NOT_REPORTED = 999999

@@ -1,7 +1,9 @@
 """Column-level helpers: occupation codes, exact percentages, keyed constants."""
 
 from laborstat.functions.columns import (
+    ascii_label,
     col_of,
+    distinct_labels,
     keyed_constant,
     occupation_code,
     percent,
@@ -11,7 +13,9 @@ from laborstat.functions.columns import (
 )
 
 __all__ = [
+    "ascii_label",
     "col_of",
+    "distinct_labels",
     "keyed_constant",
     "occupation_code",
     "percent",

@@ -7,6 +7,7 @@ code generation.
 from __future__ import annotations
 
 import re
+import unicodedata
 from decimal import Decimal
 from typing import Mapping, Sequence
 
@@ -83,3 +84,23 @@ def pivot_label(prefix: str, value) -> str:
     if value is None:
         return f"{prefix}null" if prefix.endswith("_") else f"{prefix}_null"
     return re.sub(r"[.`]", "_", f"{prefix}{value}")
+
+
+def distinct_labels(labels: Sequence[str]) -> list[str]:
+    """The labels with a number added to each that repeats an earlier one, upper and lower case being equal."""
+    taken: set[str] = set()
+    out = []
+    for label in labels:
+        name, k = label, 1
+        while name.lower() in taken:
+            k += 1
+            name = f"{label}_{k}"
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
+def ascii_label(prefix: str, value) -> str:
+    """`prefix` and the value in ASCII letters, digits and underscores: `rama_c_manufactura`."""
+    plain = unicodedata.normalize("NFKD", "null" if value is None else str(value)).encode("ascii", "ignore").decode()
+    return prefix + (re.sub(r"[^a-z0-9]+", "_", plain.lower()).strip("_") or "blank")

@@ -11,7 +11,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborstat.functions import col_of, percent, percent_half_up, pivot_label
+from laborstat.functions import col_of, distinct_labels, percent, percent_half_up, pivot_label
 
 
 # Most columns that a crosstab makes of values it finds itself.
@@ -125,16 +125,23 @@ def crosstab(
 
 
 def crosstab_cells(
-    col: str | Column, agg: str, measure: str | Column | None, values: Sequence, prefix: str = ""
+    col: str | Column,
+    agg: str,
+    measure: str | Column | None,
+    values: Sequence,
+    prefix: str = "",
+    names: Sequence[str] | None = None,
 ) -> list[Column]:
     """The conditional aggregates of one crosstab, one per value of `col`.
 
     Cells of several crosstabs over the same rows can share one grouped
-    aggregate, so they come from one scan.
+    aggregate, so they come from one scan. Values whose names would be equal get
+    numbered names; `names` gives other names, one per value.
     """
     key = col_of(col)
     cells = []
-    for v in values:
+    names = names or distinct_labels([pivot_label(prefix, v) for v in values])
+    for v, name in zip(values, names, strict=True):
         hit = key.isNull() if v is None else key == F.lit(v)
         if agg == "count":
             cell = F.sum(F.when(hit, F.lit(1).cast("long")))
@@ -144,7 +151,7 @@ def crosstab_cells(
             cell = F.avg(F.when(hit, col_of(measure)))
         else:
             raise ValueError(f"unknown aggregate {agg!r}")
-        cells.append(cell.alias(pivot_label(prefix, v)))
+        cells.append(cell.alias(name))
     return cells
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborstat.constants import CITY_CANTONS, KEY_AGES, OCCUPATION_CODES, OUTLIER_K, YEARS
+from laborstat.functions import ascii_label, distinct_labels
 from laborstat.operators import crosstab, share_of_population, sigma_trim
 from laborstat.operators.tabulate import crosstab_cells
 from laborstat.plans.inputs import OCCUPATION, occupation
+from laborstat.sources.tables import written_table
 
 INCOME = "ingreso_laboral"
 OCCUPATION_VALUES: list = [*OCCUPATION_CODES, None]
@@ -143,3 +145,33 @@ def province_income_summary(raw: DataFrame) -> DataFrame:
         *crosstab_cells(occupation(), "sum", INCOME, OCCUPATION_VALUES, "occ_"),
         F.avg(INCOME).alias("mean_income"),
     )
+
+
+def occupation_industry_matrix(raw: DataFrame) -> DataFrame:
+    """Writes the count matrix of occupation by industry and reads it back, one row per filled cell.
+
+    The industries are those found in the data. Column names are in plain ASCII
+    and differ even when case is ignored; column_name tells which column holds an
+    industry. The responses are counted once; the driver reads the industries from
+    the counts, since a table's columns must be known when it is planned.
+    """
+    industry = "rama_actividad"
+    counts = written_table(
+        raw.groupBy(occupation().alias(OCCUPATION), industry).agg(F.count(F.lit(1)).alias("n")), "industry-counts"
+    )
+    found = sorted((r[0] for r in counts.select(industry).distinct().collect()), key=lambda v: (v is None, v))
+    names = distinct_labels([ascii_label("rama_", v) for v in found])
+    cells = crosstab_cells(industry, "sum", "n", found, names=names)
+    matrix = written_table(counts.groupBy(OCCUPATION).agg(*cells or [F.lit(None).alias("rama_null")]), "industry-matrix")
+    columns = [
+        F.struct(F.lit(value).cast("string").alias(industry), F.lit(name).alias("column_name"), F.col(name).alias("n"))
+        for value, name in zip(found, names)
+    ]
+    if not columns:
+        return counts.select(OCCUPATION, industry, F.lit("").alias("column_name"), "n")
+    return matrix.select(OCCUPATION, F.inline(F.array(*columns))).where("n > 0")
+
+
+# The filled cells of the matrix without the names of their columns.
+OCCUPATION_INDUSTRY_CELLS_SQL = """
+SELECT left(grupo_ocupacion, 2) AS ocupacion, rama_actividad, count(*) AS n FROM survey_responses GROUP BY ALL"""

@@ -12,6 +12,7 @@ from laborstat.constants import (
     BASKET_BY_YEAR,
     EARTHQUAKE_PROVINCES,
     GEO_SCOPES,
+    INCOME_NOT_REPORTED,
     MINIMUM_WAGE_BY_YEAR,
     WAGE_THRESHOLD_2019,
 )
@@ -178,3 +179,55 @@ def threshold_rates_2019(raw: DataFrame, thresholds: Mapping[str, object] | None
         for i, name in enumerate(names)
     ]
     return counted.select(F.inline(F.array(*rows)))
+
+
+def income_inequality_by_province_year(raw: DataFrame, not_reported: int = INCOME_NOT_REPORTED) -> DataFrame:
+    """Gini coefficient of labour income per province and year, NULL where there is no income.
+
+    NULL, negative and not reported incomes are left out; zeros count.
+
+    Equal incomes are counted first, so the running totals see one row per
+    distinct whole amount, however many persons earn it. An income x held c
+    times, above m lower incomes that sum to s, adds c * (x * m - s) to the sum
+    of all differences, which is kept exact in decimals.
+    """
+    income = F.when((F.col(INCOME) >= 0) & (F.col(INCOME) != not_reported), F.col(INCOME))
+    amounts = raw.groupBy("provincia", "anio", income.alias("x")).agg(F.count(F.lit(1)).alias("rows"))
+    amounts = amounts.withColumn("c", F.when(F.col("x").isNull(), 0).otherwise(F.col("rows")))
+    lower = Window.partitionBy("provincia", "anio").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    wide = "decimal(19,0)"
+    more = F.col("x") * F.coalesce(F.sum("c").over(lower), F.lit(0)) - F.coalesce(
+        F.sum(F.col("c") * F.col("x")).over(lower), F.lit(0)
+    )
+    return (
+        amounts.withColumn("more", more)
+        .groupBy("provincia", "anio")
+        .agg(
+            F.sum("c").alias("n"),
+            F.sum(F.col("c") * F.col("x")).alias("total"),
+            F.sum(F.col("c").cast(wide) * F.col("more").cast(wide)).alias("differences"),
+        )
+        .select(
+            "provincia",
+            "anio",
+            "n",
+            F.try_divide(
+                F.col("differences").cast("double"), F.col("n").cast("double") * F.col("total").cast("double")
+            ).alias("gini"),
+        )
+    )
+
+
+INCOME_INEQUALITY_BY_PROVINCE_YEAR_SQL = """
+WITH x AS (
+  SELECT provincia, anio, CASE WHEN ingreso_laboral >= 0 AND ingreso_laboral <> 999999 THEN ingreso_laboral END AS x
+  FROM survey_responses
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY provincia, anio ORDER BY x NULLS LAST) AS i,
+         count(x) OVER (PARTITION BY provincia, anio) AS n
+  FROM x
+)
+SELECT provincia, anio, count(x) AS n,
+       sum((2 * i - n - 1) * x)::DOUBLE / nullif(count(x)::DOUBLE * sum(x)::DOUBLE, 0) AS gini
+FROM ranked GROUP BY provincia, anio"""

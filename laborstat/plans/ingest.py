@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from laborstat.schema import SURVEY_COLUMN_NAMES, SURVEY_COLUMNS, SURVEY_DDL_INT_ID, SURVEY_SCHEMA
 from laborstat.sources.delimited import read_survey_tsv, read_survey_tsv_ddl
 from laborstat.sources.extract import parse_extract_lines
-from laborstat.sources.tables import new_run_folder
+from laborstat.sources.tables import new_run_folder, written_table
 
 KEY = ("id", "anio", "mes")
 PARTITION = ("anio", "mes")
@@ -94,17 +94,23 @@ SELECT anio, mes, count(DISTINCT id) AS n FROM parsed
 WHERE id IS NOT NULL AND anio IS NOT NULL AND mes IS NOT NULL GROUP BY anio, mes"""
 )
 
-# Responses after merging the latest clean record of each key.
-MERGED_RESPONSES_SQL = (
+# The latest clean record of each key, as a CTE named `win`.
+LATEST_RECORDS_CTE = (
     _parsed_lines_sql()
-    + f""",
+    + """,
 win AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id, anio, mes
                                  ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rn
     FROM parsed WHERE quality = 'good' AND id IS NOT NULL AND anio IS NOT NULL AND mes IS NOT NULL
   ) WHERE rn = 1
+)"""
 )
+
+# Responses after merging the latest clean record of each key.
+MERGED_RESPONSES_SQL = (
+    LATEST_RECORDS_CTE
+    + f"""
 SELECT {_SURVEY_LIST} FROM survey_responses r
 WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.id = r.id AND w.anio = r.anio AND w.mes = r.mes)
 UNION ALL
@@ -186,7 +192,13 @@ def merge_extract_into_responses(spark: SparkSession, table_path: str, lines: Da
     """
     run = new_run_folder(spark, "merge")
     latest_records(mergeable_records(lines)).write.parquet(f"{run}/winners")
-    winners = spark.read.parquet(f"{run}/winners")
+    replace_responses(spark, table_path, spark.read.parquet(f"{run}/winners"))
+    return read_response_table(spark, table_path)
+
+
+def replace_responses(spark: SparkSession, table_path: str, winners: DataFrame) -> None:
+    """Puts one stored record per key in the place of all stored responses with that key (see the merge above)."""
+    run = new_run_folder(spark, "replace")
     current = read_response_table(spark, table_path)
     kept = current.where(in_rounds(winners)).join(winners.select(*KEY), list(KEY), "left_anti")
     kept.unionByName(winners.select(*SURVEY_COLUMN_NAMES)).write.parquet(f"{run}/merged")
@@ -199,7 +211,83 @@ def merge_extract_into_responses(spark: SparkSession, table_path: str, lines: Da
         .partitionBy(*PARTITION)
         .parquet(table_path)
     )
-    return read_response_table(spark, table_path)
+
+
+def response_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """What replacing responses by `winners` changes: the 17 columns of each record and `change`, how many
+    more (or, below 0, fewer) rows hold it afterwards.
+
+    A key whose only stored response equals its winner does not occur. Only the
+    stored rounds that the winners touch are read.
+    """
+    replaced = stored.where(in_rounds(winners)).join(winners.select(*KEY), list(KEY), "left_semi")
+    both = replaced.select(*SURVEY_COLUMN_NAMES, F.lit(-1).alias("change")).unionByName(
+        winners.select(*SURVEY_COLUMN_NAMES, F.lit(1).alias("change"))
+    )
+    return both.groupBy(*SURVEY_COLUMN_NAMES).agg(F.sum("change").alias("change")).where("change <> 0")
+
+
+def revise_responses(spark: SparkSession, table_path: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Takes delivered lines into the stored responses; returns the report and the quarantined lines.
+
+    The report has, per province and year, the number of responses and their
+    labour income before and after. The stored table is counted once, before the
+    update; what comes after follows from the changed records alone. Running
+    again with the same lines finds no changed record and writes no response.
+    """
+    parsed = written_table(
+        parse_extract_lines(lines.withColumn("__line", F.col("line")), keep=(*ARRIVAL, "__line")), "parsed-lines"
+    )
+    quarantined = written_table(
+        parsed.where("quality <> 'good'").select(*ARRIVAL, F.col("__line").alias("line"), F.col("quality").alias("reason")),
+        "quarantine",
+    )
+    has_key = "id is not null and anio is not null and mes is not null"
+    winners = written_table(latest_records(parsed.where("quality = 'good'").where(has_key)), "winners")
+    stored = read_response_table(spark, table_path)
+
+    def totals(rows: DataFrame, weight: str) -> DataFrame:
+        income = F.col("ingreso_laboral").cast("long")
+        return rows.groupBy("provincia", "anio").agg(
+            F.sum(F.expr(weight)).alias("n"),
+            F.sum(income * F.expr(weight)).alias("income"),
+            F.sum(F.when(income.isNotNull(), F.expr(weight)).otherwise(0)).alias("earners"),
+        )
+
+    before = written_table(totals(stored, "1L"), "totals-before")
+    changes = written_table(response_changes(stored, winners), "changes")
+    if not changes.isEmpty():
+        replace_responses(spark, table_path, winners.join(changes.select(*KEY).distinct(), list(KEY), "left_semi"))
+    moved = totals(changes, "change")
+    none = F.lit(0).cast("long")
+    either = before.select("*", F.lit("before").alias("part")).unionByName(moved.select("*", F.lit("moved").alias("part")))
+    of_before = F.col("part") == "before"
+    report = (
+        either.groupBy("provincia", "anio")
+        .agg(
+            F.sum(F.when(of_before, F.col("n")).otherwise(none)).alias("n_before"),
+            F.sum("n").alias("n_after"),
+            F.sum(F.when(of_before, F.col("income"))).alias("income_before"),
+            F.sum("income").alias("income_after"),
+            F.sum("earners").alias("earners"),
+        )
+        .withColumn("income_after", F.when(F.col("earners") > 0, F.col("income_after")))
+        .drop("earners")
+    )
+    return report, quarantined
+
+
+# Responses and labour income per province and year before and after the merge.
+DELIVERY_REVISION_REPORT_SQL = f"""
+WITH before AS (
+  SELECT provincia, anio, count(*) AS n, sum(ingreso_laboral) AS income FROM survey_responses GROUP BY ALL
+),
+after AS (
+  SELECT provincia, anio, count(*) AS n, sum(ingreso_laboral) AS income FROM ({MERGED_RESPONSES_SQL}) GROUP BY ALL
+)
+SELECT coalesce(b.provincia, a.provincia) AS provincia, coalesce(b.anio, a.anio) AS anio, coalesce(b.n, 0) AS n_before,
+       coalesce(a.n, 0) AS n_after, b.income AS income_before, a.income AS income_after
+FROM before b FULL JOIN after a ON a.provincia IS NOT DISTINCT FROM b.provincia AND a.anio IS NOT DISTINCT FROM b.anio"""
 
 
 def ingest_survey_files(spark: SparkSession, tsv_path: str, table_path: str, id_type: str = "decimal") -> DataFrame:

@@ -1,5 +1,5 @@
 """Labour-market indicators: unemployment and informality rates, income by
-gender and by education.
+gender and by education, moves between employment statuses.
 
 Activity codes are the number before " - " in condicion_actividad; codes 7
 (open) and 8 (hidden) are unemployment. Sector code 2 is the informal sector. Each indicator is one grouped
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborstat.constants import MINIMUM_WAGE_BY_YEAR
@@ -157,3 +157,71 @@ d AS (
 SELECT provincias, anio, count(*) AS n_employed, count(*) FILTER (WHERE informal) AS n_informal,
        ((count(*) FILTER (WHERE informal) * 20000 + count(*)) // (2 * count(*))) / 100.0 AS rate
 FROM d GROUP BY provincias, anio"""
+
+
+def labour_status_transitions(responses: DataFrame) -> DataFrame:
+    """How many persons move from one employment status to another between consecutive quarters.
+
+    A person has a status in a quarter when any of their rows says so. n counts
+    the distinct persons with from_status in the quarter and to_status in the
+    next; pct is their share of the persons with from_status that answered in
+    both quarters. Rows without id, year, status or a month from 1 to 12 are
+    left out.
+
+    The responses are reduced to a set of statuses per person and quarter; the
+    next quarter is then looked up among a person's few quarters.
+    """
+    quarters = (
+        responses.where("id is not null and anio is not null and condicion_actividad is not null and mes between 1 and 12")
+        .select(
+            "id",
+            (F.col("anio").cast("long") * 4 + F.floor((F.col("mes") - 1) / 3)).alias("at"),
+            F.substring("condicion_actividad", 1, 1).alias("status"),
+        )
+        .groupBy("id", "at")
+        .agg(F.collect_set("status").alias("statuses"))
+    )
+    person = Window.partitionBy("id").orderBy("at")
+    followed = (
+        quarters.withColumn("next_at", F.lead("at").over(person))
+        .withColumn("next", F.lead("statuses").over(person))
+        .where(F.col("next_at") == F.col("at") + 1)
+    )
+    # The extra NULL counts each person once, whatever their number of later statuses.
+    moves = (
+        followed.select("at", "next", F.explode("statuses").alias("from_status"))
+        .select("at", "from_status", F.explode(F.array_append("next", F.lit(None).cast("string"))).alias("to_status"))
+        .groupBy("at", "from_status", "to_status")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    everyone = F.max(F.when(F.col("to_status").isNull(), F.col("n"))).over(Window.partitionBy("at", "from_status"))
+    return (
+        moves.withColumn("pct", percent(F.col("n"), everyone))
+        .where("to_status is not null")
+        .select(
+            F.floor(F.col("at") / 4).cast("int").alias("anio"),
+            (F.pmod("at", F.lit(4)) + 1).cast("int").alias("quarter"),
+            "from_status",
+            "to_status",
+            "n",
+            "pct",
+        )
+    )
+
+
+LABOUR_STATUS_TRANSITIONS_SQL = """
+WITH s AS (
+  SELECT DISTINCT id, anio * 4 + (mes - 1) // 3 AS q, left(condicion_actividad, 1) AS status FROM survey_responses
+  WHERE id IS NOT NULL AND anio IS NOT NULL AND condicion_actividad IS NOT NULL AND mes BETWEEN 1 AND 12
+),
+moved AS (
+  SELECT a.q, a.status AS from_status, b.status AS to_status, count(DISTINCT a.id) AS n
+  FROM s a JOIN s b ON a.id = b.id AND b.q = a.q + 1 GROUP BY ALL
+),
+followed AS (
+  SELECT a.q, a.status AS from_status, count(DISTINCT a.id) AS persons
+  FROM s a JOIN s b ON a.id = b.id AND b.q = a.q + 1 GROUP BY ALL
+)
+SELECT CAST(m.q // 4 AS INTEGER) AS anio, CAST(m.q % 4 + 1 AS INTEGER) AS quarter, from_status, to_status, n,
+       n * 100 / persons AS pct
+FROM moved m JOIN followed f USING (q, from_status)"""

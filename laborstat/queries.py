@@ -10,8 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborstat.plans import crosstabs, distributions, final_report, frequencies, income, ingest, labour, quality, reports
-from laborstat.plans import inputs
+from laborstat.plans import (
+    crosstabs,
+    cube,
+    distributions,
+    earnings,
+    final_report,
+    frequencies,
+    income,
+    ingest,
+    inputs,
+    labour,
+    quality,
+    release,
+    reports,
+)
 from laborstat.sources import tables
 from laborstat.sources.catalog import load_province_catalog
 
@@ -343,3 +356,30 @@ def informality_rate_by_province_year(spark: SparkSession, data_dir: str) -> Dat
 
 def income_outlier_rows_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_report.income_outlier_rows_decoded(decoded_responses(spark, data_dir))
+
+
+def survey_statistics_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.survey_statistics_cube(raw_responses(spark, data_dir))
+
+
+def labour_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.labour_status_transitions(raw_responses(spark, data_dir))
+
+
+def income_inequality_by_province_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return income.income_inequality_by_province_year(raw_responses(spark, data_dir))
+
+
+def earnings_equation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return earnings.earnings_equation(raw_responses(spark, data_dir))
+
+
+def occupation_industry_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosstabs.occupation_industry_matrix(raw_responses(spark, data_dir))
+
+
+# Releases
+
+
+def clean_survey_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    return release.clean_survey_release(raw_responses(spark, data_dir))

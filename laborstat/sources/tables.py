@@ -66,3 +66,11 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     return f"{shared_folder(spark)}/laborstat/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written as a Parquet table to a fresh run folder and read back."""
+    spark = df.sparkSession
+    folder = new_run_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
