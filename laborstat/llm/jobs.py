@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborstat.llm import (
+    alignment,
     decontamination,
     embeddings,
+    metric_tree,
     mixing,
     near_documents,
     passages,
@@ -22,9 +24,11 @@ from laborstat.llm import (
     token_files,
     toxicity,
     warc,
+    whitening,
 )
 from laborstat.llm.running import running_total
 from laborstat.llm.staging import staged
+from laborstat.llm.whole_numbers import whole_numbers
 from laborstat.sources.tables import new_run_folder, read_table
 
 SHARDS = 16
@@ -127,3 +131,25 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         score.alias("score"),
         (score >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two public tokenizers cut each document, group by group, and how usual that is in the corpus."""
+    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    with open(_tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        aligner = alignment.Aligner(tokenizer, file.read())
+    found = alignment.align_documents(read_table(spark, data_dir, "documents"), aligner, digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def highest_vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product with each hundredth one."""
+    vectors = metric_tree.one_vector_each(whole_numbers(read_table(spark, data_dir, "embeddings"), 1024))
+    return metric_tree.highest_products(vectors, F.col("id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in whole 64ths, along the 32 uncorrelated directions in which they vary most."""
+    vectors = whole_numbers(read_table(spark, data_dir, "embeddings"), 64, 1_000_000)
+    return whitening.whiten(vectors).withColumnRenamed("id", "vec_id")
