@@ -31,8 +31,9 @@ from laborstat.llm.staging import staged
 from laborstat.llm.token_files import _byte_chars
 from laborstat.llm.words import PIECE, WordMemo, parts
 
-_BLOCK_CHARS = 1 << 24
-_WORDS = 400_000
+_BLOCK_CHARS = 1 << 22
+_WORDS = 150_000
+_WORDS_AT_ONCE = 10_000
 
 
 class Aligned(NamedTuple):
@@ -109,7 +110,10 @@ class Aligner:
     def align_waiting(self) -> tuple[np.ndarray, Aligned]:
         """Tells which of the words new since the last call are spelled exactly, and aligns those."""
         words, self.waiting = self.waiting, []
-        a = [found.ids for found in self.first.encode_batch_fast(words, add_special_tokens=False)]
+        a = []
+        for i in range(0, len(words), _WORDS_AT_ONCE):  # what the tokenizer returns takes far more memory than the ids
+            part = words[i : i + _WORDS_AT_ONCE]
+            a += [found.ids for found in self.first.encode_batch_fast(part, add_special_tokens=False)]
         # A word starts with a blank or a line end, so it is encoded alike after any other.
         b = [ids[1:] for ids in self.second.encode([f"a{word}" for word in words], num_threads=1)]
         exact = np.ones(len(words), bool)
@@ -239,7 +243,7 @@ def align_documents(
     Null and empty texts, and those that a tokenizer can't spell, have zeros and an
     empty string. Every row is returned, repeated and null keys included.
 
-    Documents are worked on in blocks of some 16 million characters. A block sends
+    Documents are worked on in blocks of some four million characters. A block sends
     each pair of ids once, however often it occurs, and gets its count back.
     """
     spark = docs.sparkSession
