@@ -1,10 +1,11 @@
 """Passages that repeat across documents, found whole and to the word.
 
-A passage of `least_words` words or more is shared exactly where every stretch of
-`least_words` words in it is, so documents are compared by their stretches. Most
-stretches stand in one document only: a first pass hashes just the smallest short
-run of words (the seed) of neighbouring stretches, and only stretches whose seed
-repeats are compared in a second pass.
+Texts are cut into chunks of a few words where a gear rolling hash of the last words
+is small, so equal passages are cut alike wherever they stand and whatever was
+inserted before them. Chunks are compared by digest. Where one stands in several
+documents, the match is extended to its exact edges: a passage of `least_words`
+words or more is shared where every stretch of `least_words` words in it is, and
+only stretches around a repeated chunk have to be compared.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborstat.llm.sparse import ranges
 from laborstat.llm.staging import staged
 
 LEAST_WORDS = 25
 _PART_WORDS = 1 << 18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Repeated seeds are marked in a bitmap of fixed size. Seeds that share a bit cost time, never a passage.
-_SLOT_BITS = 27
-_BUCKET_BYTES = 4096  # of Spark's bitmap functions
-SEEDS = "doc_key long, seed long, block long"
+# Chunks have this many words on average. The rolling hash sees the last four.
+_CHUNK_WORDS = 4
+_CONTEXT = 4
+BLOCKS = "doc_key long, text_key long, number int, chunk long, block long"
 STRETCHES = "doc_id long, doc_key long, text_key long, digest long, number int, next int, start int, end int"
 
 
@@ -38,26 +40,64 @@ def word_places(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def stretch_hashes(raw: bytes, starts: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every `width` words in a row, and its seed: the least hash of a third as many words within it."""
+def word_hashes(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     n = len(starts)
-    if n < width:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
     parts = (raw[starts[i] : ends[min(i + _PART_WORDS, n) - 1]].split() for i in range(0, n, _PART_WORDS))
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(parts)), np.uint64, n)
-    hashes, short = words, (width + 2) // 3
-    for i in range(1, width + 1):
-        if i == short:
-            mixed = (hashes ^ (hashes >> np.uint64(32))) * _MULTIPLIER
-            seeds = np.lib.stride_tricks.sliding_window_view(mixed, width - short + 1).min(axis=1)
-        if i < width:
-            hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * _MULTIPLIER + words[i:]
-    return (hashes ^ (hashes >> np.uint64(32))) * _MULTIPLIER, seeds
-
-
-def _blocks(hashes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbouring stretches with one seed form a block: the first stretch of each, and the sum of its hashes."""
-    first = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(parts)), np.uint64, n)
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(32))) * _MULTIPLIER
+
+
+def chunks(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, last word and digest of each chunk that lies between two cuts.
+
+    The rolling hash shifts by 16 bits and adds the word's hash, so a word has left
+    it after four steps. A cut is where it falls into the lowest part of its range.
+    """
+    rolled = words.copy()
+    for i in range(1, _CONTEXT):
+        rolled[i:] += words[:-i] << np.uint64(16 * i)
+    rolled[: _CONTEXT - 1] = ~np.uint64(0)  # no cut before the hash is full
+    cuts = np.flatnonzero(rolled < np.uint64((1 << 64) // _CHUNK_WORDS))
+    if len(cuts) < 2:
+        return cuts[:0], cuts[:0], words[:0]
+    first, last = cuts[:-1] + 1, cuts[1:]
+    inside = words[first[0] : last[-1] + 1]
+    place = np.arange(len(inside)) - np.repeat(first - first[0], last - first + 1)
+    digests = np.add.reduceat(_mixed(inside + place.astype(np.uint64) * _MULTIPLIER), first - first[0])
+    return first, last, _mixed(digests)
+
+
+def stretch_hashes(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every `width` words in a row, and the least digest of the chunks within them.
+
+    A chunk counts only if the words that decided its cuts are within the stretch as
+    well, so that equal stretches name the same chunk. The few that hold none name
+    themselves.
+    """
+    n = len(words) - width + 1
+    if n < 1:
+        return words[:0], words[:0]
+    hashes = words
+    for i in range(1, width):
+        hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * _MULTIPLIER + words[i:]
+    hashes = _mixed(hashes)
+    first, last, digests = chunks(words)
+    low = np.searchsorted(first - _CONTEXT, np.arange(n))
+    count = np.searchsorted(last, np.arange(n) + width - 1, side="right") - low
+    named, least, size = hashes.copy(), digests, 1
+    while size <= count.max():  # least digests of 1, 2, 4, ... chunks in a row
+        here = np.flatnonzero((count >= size) & (count < 2 * size))
+        named[here] = np.minimum(least[low[here]], least[low[here] + count[here] - size])
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    return hashes, named
+
+
+def _blocks(hashes: np.ndarray, named: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbouring stretches that name one chunk form a block: the first stretch of each, and the sum of its hashes."""
+    first = np.flatnonzero(np.append(True, named[1:] != named[:-1]))
     return first, np.add.reduceat(hashes, first)
 
 
@@ -69,33 +109,33 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_seeds(rows: DataFrame, width: int) -> np.ndarray:
-    """Two bitmaps of the seeds that several documents hold: always in equal blocks, and in unlike ones."""
+def _repeated_chunks(rows: DataFrame, width: int) -> DataFrame:
+    """For each text the blocks whose chunk other documents hold too, as an array of twice the number of the
+    block's first stretch, plus 1 where the documents continue in unlike ways around the chunk.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for key, text_key, text in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
                 raw = text.as_py().encode()
-                hashes, seeds = stretch_hashes(raw, *word_places(raw), width)
+                hashes, named = stretch_hashes(word_hashes(raw, *word_places(raw)), width)
                 if len(hashes):
-                    first, sums = _blocks(hashes, seeds)
-                    columns = [np.full(len(first), key, np.int64), seeds[first].view(np.int64), sums.view(np.int64)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_key", "seed", "block"])
-
-    slot = F.pmod("seed", F.lit(1 << _SLOT_BITS)) + 1  # Spark's buckets count from 1
-    marked = (
-        rows.select("doc_key", "text")
-        .mapInArrow(run, SEEDS)
-        .groupBy("seed")
+                    first, sums = _blocks(hashes, named)
+                    keys = [np.full(len(first), k, np.int64) for k in (key, text_key)]
+                    columns = [*keys, first.astype(np.int32), named[first].view(np.int64), sums.view(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    names = [f.split()[0] for f in BLOCKS.split(", ")]
+    blocks = staged(rows.select("doc_key", "text_key", "text").mapInArrow(run, BLOCKS), "chunks")
+    repeated = (
+        blocks.groupBy("chunk")
         .agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high"), (F.min("block") != F.max("block")).alias("unlike"))
         .where("low <> high")
-        .groupBy(F.col("unlike").cast("int").alias("unlike"), F.bitmap_bucket_number(slot).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        .select("chunk", F.col("unlike").cast("int").alias("unlike"))
     )
-    maps = np.zeros((2, (1 << _SLOT_BITS) // 8), np.uint8)
-    for unlike, bucket, bits in marked.toLocalIterator():
-        maps[unlike, (bucket - 1) * _BUCKET_BYTES : bucket * _BUCKET_BYTES] = np.frombuffer(bits, np.uint8)
-    return maps
+    # From a table of its own, Spark can split the join where one chunk is very frequent.
+    found = blocks.select("doc_key", "text_key", "number", "chunk").join(staged(repeated, "repeated-chunks"), "chunk")
+    return found.groupBy("doc_key", "text_key").agg(F.collect_set(F.col("number") * 2 + F.col("unlike")).alias("blocks"))
 
 
 def _stretches(rows: DataFrame, width: int) -> DataFrame:
@@ -103,25 +143,20 @@ def _stretches(rows: DataFrame, width: int) -> DataFrame:
 
     number is that of the first stretch and next the one after the last; start and end count bytes.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_repeated_seeds(rows, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maps = shared.value
         for batch in batches:
             for i, text in enumerate(batch.column(3)):
                 raw = text.as_py().encode()
                 starts, ends = word_places(raw)
-                hashes, seeds = stretch_hashes(raw, starts, ends, width)
-                if not len(hashes):
-                    continue
-                slots = seeds & np.uint64((1 << _SLOT_BITS) - 1)
-                together, alone = (m[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 for m in maps)
-                first, sums = _blocks(hashes, seeds)
+                hashes, named = stretch_hashes(word_hashes(raw, starts, ends), width)
+                first, sums = _blocks(hashes, named)
                 after = np.append(first[1:], len(hashes))
-                whole, single = (together[first] > alone[first]), np.flatnonzero(alone)
+                marks = np.sort(batch.column(4)[i].values.to_numpy())
+                block, unlike = np.searchsorted(first, marks >> 1), (marks & 1).astype(bool)
+                whole, parted = block[~unlike], block[unlike]
+                single = ranges(first[parted], after[parted] - first[parted])
                 number, next_one = np.append(first[whole], single), np.append(after[whole], single + 1)
-                if not len(number):
-                    continue
                 columns = [
                     *(pa.array([batch.column(c)[i].as_py()] * len(number), pa.int64()) for c in range(3)),
                     pa.array(np.append(sums[whole], hashes[single]).view(np.int64)),
@@ -130,7 +165,8 @@ def _stretches(rows: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     names = [f.split()[0] for f in STRETCHES.split(", ")]
-    return rows.mapInArrow(run, STRETCHES)
+    marked = rows.join(_repeated_chunks(rows, width), ["doc_key", "text_key"])
+    return marked.select("doc_id", "doc_key", "text_key", "text", "blocks").mapInArrow(run, STRETCHES)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -183,16 +219,18 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     spans = (
         passages.where("not first and doc_id is not null")
         .select("doc_id", F.greatest("start_byte", done).alias("start_byte"), F.greatest("end_byte", done).alias("end_byte"))
-        .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.sort_array(F.collect_list(F.struct("start_byte", "end_byte"))).alias("_spans"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("start_byte", "end_byte"))).alias("spans"))
     )
-    raw = F.col("text").cast("binary")
-    ends = F.concat(F.transform("_spans", lambda s: s["start_byte"]), F.array(F.octet_length("text")))
-    starts = F.concat(F.array(F.lit(0)), F.transform("_spans", lambda s: s["end_byte"]))
+    # The documents travel in one column, so that none of theirs can clash with `spans`.
+    joined = docs.select(F.struct("*").alias("doc")).join(spans, F.col("doc.doc_id") == spans["doc_id"], "left")
+    text = F.col("doc.text")
+    raw = text.cast("binary")
+    ends = F.concat(F.transform("spans", lambda s: s["start_byte"]), F.array(F.octet_length(text)))
+    starts = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: s["end_byte"]))
     pieces = F.transform(
         F.arrays_zip(starts.alias("a"), ends.alias("b")),
         lambda p: F.substring(raw, p["a"] + 1, p["b"] - p["a"]).cast("string"),
     )
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat_ws("", pieces))
-    joined = docs.join(spans, docs["doc_id"] == F.col("_doc"), "left")
-    return joined.withColumn("text", text).select(*docs.columns)
+    text = F.when(F.col("spans").isNull(), text).otherwise(F.concat_ws("", pieces))
+    return joined.select(*[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])

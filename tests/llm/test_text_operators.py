@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
@@ -243,3 +244,18 @@ def test_toxicity_keeps_the_real_odds_when_one_class_is_thinned(spark):
         model = toxicity.fit_toxicity(docs, labels, rows_per_class=rows_per_class)
         score = toxicity.score_toxicity(docs.where("doc_id = 0"), model).first().toxicity
         assert abs(score - 1 / 3) < 0.1
+
+
+def test_chunks_resist_insertions():
+    rng = np.random.default_rng(6)
+    words = rng.integers(0, 1 << 63, 4000).astype(np.uint64)
+    moved = np.concatenate([words[:100], rng.integers(0, 1 << 63, 7).astype(np.uint64), words[100:]])
+    one, other = (set(passages.chunks(w)[2].tolist()) for w in (words, moved))
+    assert 800 < len(one) < 1200 and len(one - other) <= 4
+
+
+def test_columns_named_like_helpers_stay(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, 7), (2, text, 8)], "doc_id long, text string, spans int").withColumn("_spans", F.lit(1))
+    out = passages.without_repeats(docs, passages.repeated_passages(docs)).collect()
+    assert sorted((r.doc_id, r.text, r.spans, r._spans) for r in out) == [(1, text, 7, 1), (2, "", 8, 1)]
