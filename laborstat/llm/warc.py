@@ -131,9 +131,11 @@ def coalesced(places: Iterator[tuple[str, int, int]]) -> Iterator[tuple[str, int
         yield path, start, end, inside
 
 
-def read_records(index: DataFrame) -> DataFrame:
+def read_records(index: DataFrame, bytes_per_task: int = 8 << 20) -> DataFrame:
     """The records that rows of the index name (see RECORDS), read from the archives.
 
+    The index is small however large the archives are, so the number of tasks follows
+    the bytes to read: about `bytes_per_task` each.
     Size and digest of a revisit are those of the payload that it refers to. A
     payload that does not match its digest raises an error.
     """
@@ -155,7 +157,8 @@ def read_records(index: DataFrame) -> DataFrame:
     names = [f.split()[0] for f in RECORDS.split(", ")]
     kinds = [pa.int64() if f.endswith("long") else pa.string() for f in RECORDS.split(", ")]
     order = ["path", "offset"]
-    ranged = index.select(*order, "length").repartitionByRange(*order).sortWithinPartitions(*order)
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // bytes_per_task + 1
+    ranged = index.select(*order, "length").repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return ranged.mapInArrow(run, RECORDS)
 
 
