@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.05
-# Shorter items are no evidence inside a longer text: only a text that equals them counts.
+# Shorter items must occur unchanged, between the ends of words.
 LEAST_CHARS = 40
+# Items of fewer words are no evidence inside a longer text: only a text that equals them counts.
+LEAST_WORDS = 3
 MATCHES = "doc_id long, item_id long, start_char long, end_char long, edits long"
 
 
@@ -60,21 +62,22 @@ class ItemFinder:
         self.items = [(item, plain(text)) for item, text in items]
         self.whole: dict[str, list[int]] = {}
         self.masks: list[dict[str, int]] = []
+        self.budgets: list[int] = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text) in enumerate(self.items):
             masks: dict[str, int] = {}
             self.masks.append(masks)
-            if len(text) < LEAST_CHARS:
+            budget = int(len(text) * error_rate) if len(text) >= LEAST_CHARS else 0
+            self.budgets.append(budget)
+            if len(text) < LEAST_CHARS and len(text.split()) < LEAST_WORDS:
                 if text:
                     self.whole.setdefault(text, []).append(number)
                 continue
             for i, char in enumerate(text):
                 masks[char] = masks.get(char, 0) | 1 << i
-            budget = int(len(text) * error_rate)
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for start, end in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[start:end], []).append((number, start))
-        self.error_rate = error_rate
         self.automaton = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.automaton.add_word(piece, (len(piece), places))
@@ -97,8 +100,9 @@ class ItemFinder:
                 if (number, start) in seen or best.get(number, (1, 0))[0] == 0:
                     continue
                 seen.add((number, start))
-                item = self.items[number][1]
-                budget = int(len(item) * self.error_rate)
+                item, budget = self.items[number][1], self.budgets[number]
+                if len(item) < LEAST_CHARS and text[max(0, start - 1) : start].isalnum() | text[last + 1 : last + 2].isalnum():
+                    continue
                 low = max(0, start - budget)
                 window = text[low : start + len(item) + budget]
                 edits, end = closest_end(item, self.masks[number], window, budget)
@@ -130,7 +134,8 @@ def find_items(
 
     An item is found where the text comes within `error_rate` of its length in edits,
     letter case and the width of blanks aside; start_char and end_char count
-    characters of that plain form. Items shorter than LEAST_CHARS must be the whole text.
+    characters of that plain form. Items shorter than LEAST_CHARS must occur unchanged and not
+    within longer words; those of fewer than LEAST_WORDS words must be the whole text.
     Null and empty texts hold nothing; repeated rows give repeated results. A large
     benchmark is searched for in several passes of bounded size.
     """
