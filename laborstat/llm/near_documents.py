@@ -140,7 +140,8 @@ def _candidates(nodes: DataFrame, threshold: float, target_recall: float) -> Dat
         )
         links = staged(links, "lookalikes")
         found, expected = links.agg(F.sum("linked") / 2, F.sum("expected")).first()
-        if not found or found >= target_recall * expected:
+        # Where nothing is found, the search ends once it would have found links at the threshold itself.
+        if found >= target_recall * expected if found else _chance(threshold, depth) >= target_recall:
             return links
     return links
 
@@ -230,7 +231,8 @@ def one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD, target_reca
     # Copies first, then classes: a class of many copies is small by the time its rows meet.
     firsts = rows.groupBy("node").agg(first).join(classes, "node")
     keep = firsts.groupBy(F.col("class_id").isNull(), class_key).agg(F.min("first").alias("first"))
-    keep = staged(keep.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")), "kept")
-    keyed = docs.withColumn("_text", _text_key())
-    kept = keyed.join(keep, (F.col("_text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    return kept.dropDuplicates(["_key", "_id"]).select(*docs.columns)
+    keep = staged(keep.select("first.doc_id", "first.text_key"), "kept")
+    # The documents travel in one column, so that none of theirs can clash with helpers.
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), _text_key().alias("text"))
+    kept = keyed.join(keep, (F.col("text") == F.col("text_key")) & F.col("id").eqNullSafe(keep["doc_id"]))
+    return kept.dropDuplicates(["text", "id"]).select("doc.*")
