@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +99,27 @@ def write_tokens(docs: DataFrame) -> DataFrame:
     return token_files.read_token_files(token_files.write_token_files(docs, tokenizer, folder))
 
 
+def write_tokens_as_stored(docs: DataFrame) -> DataFrame:
+    """Token files of `docs` in the order in which its rows lie in the Parquet files that it was read from.
+
+    The files are keyed by each row's place in that order, so a document that is read
+    several times lies where each reading is due. Returns what `write_tokens` does.
+    Documents that were not read from files are written in the order of doc_id.
+    """
+    file = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long")
+    more = F.coalesce(F.regexp_extract(F.col("_metadata.file_name"), r"\.c(\d+)\.", 1).try_cast("long"), F.lit(0))
+    place = (F.shiftleft(file, 40) + F.shiftleft(more, 32) + F.col("_metadata.row_index")).alias("place")
+    try:
+        placed = docs.select(place, F.col("doc_id").alias("id"), "text")
+    except AnalysisException:  # no `_metadata`: these rows come from elsewhere
+        return write_tokens(docs)
+    found = write_tokens(placed.select(F.col("place").alias("doc_id"), "text"))
+    ids = placed.select("place", F.col("id").cast("long").alias("id"))
+    return found.join(ids, found["doc_id"] == ids["place"]).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32"
+    )
+
+
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, number and checksum of each document's token ids, as read back from the token files."""
     return write_tokens(read_table(spark, data_dir, "documents"))

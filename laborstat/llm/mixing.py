@@ -33,7 +33,8 @@ def source_targets(
     The targets sum to `volume` times all sizes in proportion to the schedules'
     means, but none exceeds `max_repeats` times its source's size: what lies
     above goes to the others by weight. Sources are filled in the order in which
-    they would reach that cap, so one pass over them finds the level.
+    they would reach that cap, so one pass over them finds the level. All sources meet
+    in one task, which suits thousands of them, not one for each web host.
     """
     schedules = F.array(*[F.array(*[F.lit(float(w)) for w in s]) for s in curriculum])
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
@@ -144,10 +145,14 @@ def in_training_order(mixed: DataFrame, name: str = "mix") -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` as often as the mix reads them, unchanged (options: see `mix_sources`).
+    """The rows of `docs`, unchanged, once for each time the mix reads them (options: see `mix_sources`).
 
-    A reading of less than half a document is left out.
+    They are sorted across all tasks by the moment of the training at which they are
+    read. A reading of less than half a document is left out.
     """
-    row_hash = F.xxhash64("doc_id", "text")
-    mixed = mix_sources(docs, word_count("text"), row_hash, **options, name="_mix").where("_mix.copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_mix.copies"))).select(*docs.columns)
+    # The documents travel in one column, so that none of theirs can clash with helpers.
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), "source")
+    row_hash = F.xxhash64("doc.doc_id", "doc.text")
+    mixed = mix_sources(packed, word_count("doc.text"), row_hash, **options).where("mix.copies > 0")
+    readings = mixed.select("doc", F.explode(F.slice("mix.positions", 1, F.col("mix.copies"))).alias("moment"))
+    return readings.orderBy("moment", F.xxhash64("doc.doc_id")).select("doc.*")

@@ -133,6 +133,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_records(warc.write_archives(pages.limit(0), str(tmp_path))).count() == 0
 
 
+def test_archives_are_read_in_as_many_tasks_as_their_bytes_need(spark, tmp_path):
+    pages = spark.range(40).selectExpr("id as page_id", "'u' as url", "repeat(uuid(), 40) as html")
+    index = warc.write_archives(pages, str(tmp_path))
+    total = sum(r["length"] for r in index.collect())
+    assert warc.read_records(index, total // 5).rdd.getNumPartitions() == 6
+    assert warc.read_records(index, total // 5).count() == 40
+
+
 def test_byte_ranges_are_joined():
     places = [("a", 0, 10), ("a", 12, 5), ("a", 10**7, 5), ("b", 0, 5)]
     assert [(p, s, e, len(i)) for p, s, e, i in warc.coalesced(iter(places))] == [("a", 0, 17, 2), ("a", 10**7, 10**7 + 5, 1), ("b", 0, 5, 1)]
@@ -147,3 +155,26 @@ def test_pipeline_stages_on_a_small_corpus(spark, sf0001):
         before = after
     result = corpus_pipeline.run(spark, sf0001)
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() > 0
+
+
+def test_stages_keep_the_training_order_and_columns_named_like_helpers(spark, tmp_path):
+    rows = [(i, f"w{i} " * (5 + i % 7) + "a b c d", "xyz"[i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    extra = ["_size", "_range", "_key", "_text", "_id", "mix", "doc", "moment", "text_key", "id"]
+    docs = docs.selectExpr("*", *(f"{n} as {name}" for n, name in enumerate(extra)))
+    for _, stage in corpus_pipeline.STAGES[1:4:2]:
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "source", *extra]
+        assert docs.select(*extra).distinct().collect() == [tuple(range(len(extra)))]
+        docs.write.parquet(f"{tmp_path}/{stage.__name__}")
+        docs = spark.read.parquet(f"{tmp_path}/{stage.__name__}")
+    moments = {r.doc_id: r.mix.positions for r in mixing.mix_sources(
+        spark.read.parquet(f"{tmp_path}/without_near_duplicates").select("doc_id", "text", "source"),
+        mixing.word_count("text"), F.xxhash64("doc_id", "text")).collect()}
+    places = sorted(corpus_pipeline.STAGES[4][1](spark, docs, "").collect(), key=lambda r: r.start)
+    assert len(places) == docs.count() > 300 and [r.doc_id for r in places] != sorted(r.doc_id for r in places)
+    seen, read = {}, []
+    for r in places:
+        read.append(moments[r.doc_id][seen.setdefault(r.doc_id, 0)])
+        seen[r.doc_id] += 1
+    assert read == sorted(read)

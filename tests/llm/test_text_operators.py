@@ -259,3 +259,18 @@ def test_columns_named_like_helpers_stay(spark):
     docs = spark.createDataFrame([(1, text, 7), (2, text, 8)], "doc_id long, text string, spans int").withColumn("_spans", F.lit(1))
     out = passages.without_repeats(docs, passages.repeated_passages(docs)).collect()
     assert sorted((r.doc_id, r.text, r.spans, r._spans) for r in out) == [(1, text, 7, 1), (2, "", 8, 1)]
+
+
+def test_short_question_is_found_inside_a_longer_text(spark):
+    items = spark.createDataFrame([(1, "Which river runs through Vienna?"), (2, "Vienna"), (3, "the old mill")], "item_id long, text string")
+    rows = [(1, "He asked: which river  runs through VIENNA? Nobody knew."), (2, "vienna"), (3, "the old mills, bathe old mill"), (4, "By the old mill.")]
+    found = decontamination.find_items(docs_of(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 1, 0), (2, 2, 0), (4, 3, 0)]
+
+
+def test_a_single_pair_is_found_at_a_low_threshold(spark):
+    rnd = random.Random(3)
+    shared, own = unlike_words(rnd, 300), [unlike_words(rnd, 130) for _ in range(2)]
+    rows = [(i, f"{shared} {text}") for i, text in enumerate(own)] + [(i, unlike_words(rnd, 200)) for i in range(2, 60)]
+    found = near_documents.near_documents(docs_of(spark, rows), threshold=0.5)
+    assert sorted(r.doc_id for r in found.where("n_links > 0").collect()) == [0, 1]
