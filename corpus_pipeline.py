@@ -30,13 +30,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that the sources reach their target weights."""
+    """Repeats or leaves out documents so that the sources reach their target weights, in the order of the training."""
     return mixing.mixed_documents(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the token files and returns each document's place in them."""
-    return jobs.write_tokens(docs)
+    """Writes the token files in the order of `docs` and returns each document's place in them."""
+    return jobs.write_tokens_as_stored(docs)
 
 
 STAGES = [
