@@ -53,6 +53,7 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 def chunks(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, last word and digest of each chunk that lies between two cuts.
 
+    The digest covers the words that decided the first cut, too.
     The rolling hash shifts by 16 bits and adds the word's hash, so a word has left
     it after four steps. A cut is where it falls into the lowest part of its range.
     """
@@ -67,11 +68,14 @@ def chunks(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = words[first[0] : last[-1] + 1]
     place = np.arange(len(inside)) - np.repeat(first - first[0], last - first + 1)
     digests = np.add.reduceat(_mixed(inside + place.astype(np.uint64) * _MULTIPLIER), first - first[0])
-    return first, last, _mixed(digests)
+    digests = _mixed(_mixed(digests) ^ rolled[cuts[:-1]])
+    # In the top bits the length, the longest being least: a long chunk seldom repeats by chance.
+    short = (63 - np.minimum(last - first, 63)).astype(np.uint64)
+    return first, last, short << np.uint64(58) | digests >> np.uint64(6)
 
 
 def stretch_hashes(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every `width` words in a row, and the least digest of the chunks within them.
+    """The hash of every `width` words in a row, and the digest of the longest chunk within them.
 
     A chunk counts only if the words that decided its cuts are within the stretch as
     well, so that equal stretches name the same chunk. The few that hold none name
