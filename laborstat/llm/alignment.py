@@ -31,8 +31,6 @@ from laborstat.llm.staging import staged
 from laborstat.llm.token_files import _byte_chars
 from laborstat.llm.words import PIECE, WordMemo, parts
 
-_BLOCK_CHARS = 1 << 22
-_WORDS = 150_000
 _WORDS_AT_ONCE = 10_000
 
 
@@ -64,6 +62,27 @@ def _overlaps(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[Rows, np.ndarra
     return links, np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)
 
 
+class _Numbers(WordMemo):
+    """Numbers words in the order in which they are first seen. Their tokens are found later, many words at once."""
+
+    def __init__(self) -> None:
+        super().__init__(self.number, limit=1 << 60)
+        self.waiting: list[str] = []
+        self.known = 0
+
+    def number(self, pieces: list[str]) -> int:
+        return self.new("".join(pieces))
+
+    def new(self, word: str) -> int:
+        self.waiting.append(word)
+        self.known += 1
+        return self.known - 1
+
+    def __missing__(self, word: str) -> int:
+        self[word] = found = self.new(word)
+        return found
+
+
 class Aligner:
     """Aligns a byte-level BPE tokenizer (a) with a SentencePiece model (b).
 
@@ -94,22 +113,21 @@ class Aligner:
         return Aligner, self.sources
 
     def forget(self) -> None:
-        self.waiting: list[str] = []
-        self.known = 0
-        self.memo = WordMemo(self.number, limit=1 << 60)
+        self.numbers = _Numbers()
 
-    def number(self, pieces: list[str]) -> int:
-        """A number for a new word. Its tokens are found later, many words at once."""
-        self.waiting.append("".join(pieces))
-        self.known += 1
-        return self.known - 1
+    def keep(self, words: np.ndarray) -> None:
+        """Forgets all words but those of the given numbers, which are numbered anew in their order."""
+        old, self.numbers = self.numbers, _Numbers()
+        place = dict(zip(words.tolist(), range(len(words))))
+        self.numbers.update((word, place[n]) for word, n in old.items() if n in place)
+        self.numbers.known = len(words)
 
     def word_numbers(self, text: str) -> np.ndarray:
-        return np.array([n for part in parts(f" {text}") for n in self.memo.values_of(part)], np.int64)
+        return np.array([n for part in parts(f" {text}") for n in self.numbers.values_of(part)], np.int64)
 
     def align_waiting(self) -> tuple[np.ndarray, Aligned]:
         """Tells which of the words new since the last call are spelled exactly, and aligns those."""
-        words, self.waiting = self.waiting, []
+        words, self.numbers.waiting = self.numbers.waiting, []
         a = []
         for i in range(0, len(words), _WORDS_AT_ONCE):  # what the tokenizer returns takes far more memory than the ids
             part = words[i : i + _WORDS_AT_ONCE]
@@ -141,6 +159,16 @@ class _Words:
         self.numbers = np.empty((5, 0), np.int64)  # exact, a tokens, b tokens, groups, group links
         self.groups: list[str] = []
         self.links = Rows.ones(np.empty(0, np.int64), np.empty(0, np.int64), 0)
+        self.uses = np.empty(0, np.int64)
+
+    def keep_frequent(self) -> np.ndarray:
+        """Forgets the words used fewer than three times; returns the old numbers of the others."""
+        kept = np.flatnonzero(self.uses > 2)
+        links, sizes = self.links, self.links.sizes[kept]
+        self.links = Rows.ones(sizes, links.columns[ranges(links.starts[kept], sizes)], 0)
+        self.numbers, self.groups = self.numbers[:, kept], [self.groups[i] for i in kept.tolist()]
+        self.uses = np.zeros(len(kept), np.int64)
+        return kept
 
     def add(self, exact: np.ndarray, found: Aligned) -> None:
         a_word, b_word = (np.repeat(np.arange(len(exact)), n) for n in (found.a_of, found.b_of))
@@ -190,6 +218,7 @@ def _align_block(aligner: Aligner, words: _Words, keys: list, texts: list[np.nda
     texts = [t if len(t) and words.numbers[0][t].all() else t[:0] for t in texts]
     every = np.concatenate([np.empty(0, np.int64), *texts])
     sizes = words.links.sizes[every]
+    words.uses = np.bincount(every, minlength=len(words.groups)) + np.pad(words.uses, (0, len(words.groups) - len(words.uses)))
     pairs, slots = np.unique(words.links.columns[ranges(words.links.starts[every], sizes)], return_inverse=True)
     yield _rows(
         {"block": np.full(len(pairs), block), "slot": np.arange(len(pairs)), "pair": pairs, "n": np.bincount(slots, minlength=len(pairs))}
@@ -228,7 +257,13 @@ def _add_strengths(table: pa.Table) -> pa.Table:
 
 
 def align_documents(
-    docs: DataFrame, aligner: Aligner, key: str = "doc_id", text: str = "text", digest: bool = False
+    docs: DataFrame,
+    aligner: Aligner,
+    key: str = "doc_id",
+    text: str = "text",
+    digest: bool = False,
+    block_chars: int = 1 << 22,
+    most_words: int = 150_000,
 ) -> DataFrame:
     """One row per document: how its tokens by two tokenizers cover each other.
 
@@ -243,8 +278,9 @@ def align_documents(
     Null and empty texts, and those that a tokenizer can't spell, have zeros and an
     empty string. Every row is returned, repeated and null keys included.
 
-    Documents are worked on in blocks of some four million characters. A block sends
-    each pair of ids once, however often it occurs, and gets its count back.
+    Documents are worked on in blocks of `block_chars` characters. A block sends each
+    pair of ids once, however often it occurs, and gets its count back. Tasks remember
+    words; above `most_words` they forget the rare ones.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(aligner)
@@ -267,12 +303,11 @@ def align_documents(
                 keys.append(k)
                 texts.append(tool.word_numbers(value) if value else np.empty(0, np.int64))
                 chars += len(value) + 100
-                if chars >= _BLOCK_CHARS:
+                if chars >= block_chars:
                     yield from _align_block(tool, words, keys, texts, block, digest)
                     block, keys, texts, chars = block + 1, [], [], 0
-                    if tool.known > _WORDS:
-                        tool.forget()
-                        words = _Words()
+                    if tool.numbers.known > most_words:
+                        tool.keep(words.keep_frequent())
         if keys:
             yield from _align_block(tool, words, keys, texts, block, digest)
         tool.forget()
@@ -302,7 +337,7 @@ def token_links(docs: DataFrame, aligner: Aligner, key: str = "doc_id", text: st
                 if not value:
                     continue
                 tool.forget()
-                tool.number(PIECE.findall(f" {value}"))
+                tool.numbers.number(PIECE.findall(f" {value}"))
                 found = tool.align_waiting()[1]
                 pairs = found.group_links()
                 a, b = pairs.entry_rows(), pairs.columns

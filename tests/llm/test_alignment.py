@@ -91,10 +91,11 @@ def plain_alignment(files, texts):
     ]
 
 
-def test_alignment_agrees_with_byte_ranges(spark, files):
+@pytest.mark.parametrize("block_chars,words", [(1 << 22, 150_000), (150, 5)])
+def test_alignment_agrees_with_byte_ranges(spark, files, block_chars, words):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] + [(None, TEXTS[0], None), (1, TEXTS[1], None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, block string").repartition(3)
-    out = align_documents(docs, Aligner(*files)).collect()
+    out = align_documents(docs, Aligner(*files), block_chars=block_chars, most_words=words).collect()
     expected = plain_alignment(files, [r[1] for r in rows])
     assert len(out) == len(rows)
     got = sorted((repr(r.doc_id), r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum) for r in out)
