@@ -14,6 +14,7 @@ from __future__ import annotations
 import gc
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -66,11 +67,10 @@ class _Numbers(WordMemo):
     """Numbers words in the order in which they are first seen. Their tokens are found later, many words at once."""
 
     def __init__(self) -> None:
-        super().__init__(self.number, limit=1 << 60)
         self.waiting: list[str] = []
         self.known = 0
 
-    def number(self, pieces: list[str]) -> int:
+    def value(self, pieces: list[str]) -> int:
         return self.new("".join(pieces))
 
     def new(self, word: str) -> int:
@@ -145,11 +145,10 @@ class Aligner:
         return exact, Aligned(a, b, a_of, b_of, *_overlaps(self.a_sizes[a], self.b_sizes[b]))
 
 
-def _marked(ids: np.ndarray, last: np.ndarray, mark: str) -> np.ndarray:
-    """The ids as text, each followed by `mark` if it is the last of its group, else by a comma."""
-    n = int(ids.max()) + 1 if len(ids) else 0
-    texts = np.array([f"{i}{end}" for end in (",", mark) for i in range(n)], object)
-    return texts[ids + n * last]
+@lru_cache
+def _texts(n: int, mark: str) -> np.ndarray:
+    """The ids below n as text followed by a comma, then all of them followed by `mark`."""
+    return np.array([f"{i}{end}" for end in (",", mark) for i in range(n)], object)
 
 
 class _Words:
@@ -170,7 +169,8 @@ class _Words:
         self.uses = np.zeros(len(kept), np.int64)
         return kept
 
-    def add(self, exact: np.ndarray, found: Aligned) -> None:
+    def add(self, exact: np.ndarray, found: Aligned, sizes: tuple[int, int]) -> None:
+        """Adds aligned words; `sizes` are those of the two vocabularies."""
         a_word, b_word = (np.repeat(np.arange(len(exact)), n) for n in (found.a_of, found.b_of))
         n_groups = int(found.a_group[-1]) + 1 if len(found.a_group) else 0
         group_word = np.zeros(n_groups, np.int64)
@@ -183,7 +183,7 @@ class _Words:
         # The ids of a group's tokens side by side: a1,a2|b1;a3|b2,b3
         last_a, last_b = (np.diff(g, append=n_groups) > 0 for g in (found.a_group, found.b_group))
         tokens = np.concatenate(
-            [_marked(found.a, last_a, "|"), _marked(found.b, last_b, ";")]
+            [_texts(n, mark)[ids + n * last] for n, mark, ids, last in zip(sizes, "|;", (found.a, found.b), (last_a, last_b))]
         )
         order = np.argsort(np.concatenate([found.a_group * 2, found.b_group * 2 + 1]), kind="stable")
         tokens = tokens[order].tolist()
@@ -214,7 +214,7 @@ def _rows(columns: dict) -> pa.RecordBatch:
 
 def _align_block(aligner: Aligner, words: _Words, keys: list, texts: list[np.ndarray], block: int, digest: bool):
     """Rows of a block's documents, and rows of the pairs of ids that its links hold."""
-    words.add(*aligner.align_waiting())
+    words.add(*aligner.align_waiting(), (len(aligner.a_bytes), len(aligner.b_bytes)))
     texts = [t if len(t) and words.numbers[0][t].all() else t[:0] for t in texts]
     every = np.concatenate([np.empty(0, np.int64), *texts])
     sizes = words.links.sizes[every]
@@ -262,8 +262,8 @@ def align_documents(
     key: str = "doc_id",
     text: str = "text",
     digest: bool = False,
-    block_chars: int = 1 << 22,
-    most_words: int = 150_000,
+    block_chars: int = 1 << 21,
+    most_words: int = 100_000,
 ) -> DataFrame:
     """One row per document: how its tokens by two tokenizers cover each other.
 
@@ -337,7 +337,7 @@ def token_links(docs: DataFrame, aligner: Aligner, key: str = "doc_id", text: st
                 if not value:
                     continue
                 tool.forget()
-                tool.numbers.number(PIECE.findall(f" {value}"))
+                tool.numbers.value(PIECE.findall(f" {value}"))
                 found = tool.align_waiting()[1]
                 pairs = found.group_links()
                 a, b = pairs.entry_rows(), pairs.columns
