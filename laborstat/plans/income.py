@@ -20,6 +20,7 @@ from laborstat.functions import percent, percent_half_up
 from laborstat.operators import aggregate_by_scope, share_of_total, threshold_rate
 from laborstat.operators.tabulate import scope_tags
 from laborstat.plans.inputs import OCCUPATION, occupation
+from laborstat.sources.tables import written_table
 
 INCOME = "ingreso_laboral"
 
@@ -231,3 +232,76 @@ ranked AS (
 SELECT provincia, anio, count(x) AS n,
        sum((2 * i - n - 1) * x)::DOUBLE / nullif(count(x)::DOUBLE * sum(x)::DOUBLE, 0) AS gini
 FROM ranked GROUP BY provincia, anio"""
+
+
+def income_change_significance(responses: DataFrame, z: float = 1.96) -> DataFrame:
+    """Whether a province's weighted mean income changed from one year to the next by more than sampling error.
+
+    The standard error comes from each person's influence on the difference of the
+    two means, so that persons who answered in both years are not taken for two.
+    A row without id is a person of its own. `significant` tells whether the change
+    exceeds `z` standard errors. A pair of years needs two persons in either.
+
+    Rows are reduced to one per province, person and year. The means of provinces and
+    years, a small table, are joined to these; a window sees one person's years only.
+    """
+    weight, income = F.col("factor_expansion"), F.col("ingreso_laboral")
+    place = ["provincia", "anio"]
+    persons = (
+        responses.where((weight > 0) & income.isNotNull() & (income != INCOME_NOT_REPORTED) & F.col("anio").isNotNull())
+        .withColumn("row", F.when(F.col("id").isNull(), F.monotonically_increasing_id()))
+        .groupBy(*place, "id", "row")
+        .agg(F.sum(weight).alias("w"), F.sum(weight * income).alias("wy"))
+    )
+    persons = written_table(persons, "earners-by-year")
+    means = persons.groupBy(*place).agg(
+        F.count(F.lit(1)).alias("persons"), F.sum("w").alias("total"), (F.sum("wy") / F.sum("w")).alias("mean")
+    )
+    own = means.select(F.col("provincia").alias("p"), F.col("anio").alias("a"), "total", "mean")
+    person = Window.partitionBy("provincia", "id", "row").orderBy("anio")
+    before, after = F.lag("anio").over(person), F.lead("anio").over(person)
+    influence = (
+        persons.join(own, F.col("provincia").eqNullSafe(F.col("p")) & (F.col("anio") == F.col("a")))
+        .withColumn("e", (F.col("wy") - F.col("mean") * F.col("w")) / F.col("total"))
+        .withColumn("earlier", F.when(before == F.col("anio") - 1, F.lag("e").over(person)).otherwise(0.0))
+        .withColumn("stays", F.coalesce(after == F.col("anio") + 1, F.lit(False)))
+        .groupBy(*place)
+        .agg(
+            F.count(F.lit(1)).alias("persons"),
+            F.first("mean").alias("mean_after"),
+            F.sum(F.pow(F.col("e") - F.col("earlier"), 2)).alias("here"),
+            F.sum(F.when(F.col("stays"), 0.0).otherwise(F.col("e") * F.col("e"))).alias("gone"),
+        )
+    )
+    years = Window.partitionBy("provincia").orderBy("anio")
+    return (
+        influence.withColumn("last", F.lag(F.struct("anio", "persons", "mean_after", "gone")).over(years))
+        .where("last.anio = anio - 1 and persons >= 2 and last.persons >= 2")
+        .withColumn("mean_before", F.col("last.mean_after"))
+        .withColumn("change", F.col("mean_after") - F.col("mean_before"))
+        .withColumn("std_error", F.sqrt(F.col("here") + F.col("last.gone")))
+        .select(*place, "mean_before", "mean_after", "change", "std_error",
+                (F.abs("change") > z * F.col("std_error")).alias("significant"))
+    )
+
+
+INCOME_CHANGE_SIGNIFICANCE_SQL = """
+WITH r AS (
+  SELECT coalesce(provincia, -1) AS p, anio, coalesce(CAST(id AS VARCHAR), 'row ' || row_number() OVER ()) AS person,
+         factor_expansion AS w, ingreso_laboral AS y
+  FROM survey_responses WHERE anio IS NOT NULL AND factor_expansion > 0 AND ingreso_laboral <> 999999
+),
+m AS (SELECT p, anio, count(DISTINCT person) AS persons, sum(w) AS total, sum(w * y) / sum(w) AS mean FROM r GROUP BY ALL),
+pairs AS (
+  SELECT a.p, a.anio, b.mean AS mean_before, a.mean AS mean_after, a.total AS total_after, b.total AS total_before
+  FROM m a JOIN m b ON a.p = b.p AND b.anio = a.anio - 1 WHERE a.persons >= 2 AND b.persons >= 2
+),
+e AS (
+  SELECT q.p, q.anio, person, sum(CASE WHEN r.anio = q.anio THEN w * (y - mean_after) / total_after
+                                       ELSE -w * (y - mean_before) / total_before END) AS e
+  FROM pairs q JOIN r ON r.p = q.p AND r.anio IN (q.anio, q.anio - 1) GROUP BY ALL
+),
+s AS (SELECT p, anio, sqrt(sum(e * e)) AS std_error FROM e GROUP BY ALL)
+SELECT nullif(p, -1) AS provincia, anio, mean_before, mean_after, mean_after - mean_before AS change, std_error,
+       abs(mean_after - mean_before) > 1.96 * std_error AS significant
+FROM pairs JOIN s USING (p, anio)"""

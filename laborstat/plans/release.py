@@ -72,3 +72,52 @@ CLEAN_SURVEY_RELEASE_SQL = (
     )
     + " FROM survey_responses"
 )
+
+
+# What may tell who a person is, from the detail removed last to the one removed first.
+IDENTIFYING = ["anio", "genero", "provincia", "edad_desde", "nivel_de_instruccion", "etnia", "canton"]
+_ANSWERS = ["ingreso_laboral", "condicion_actividad", "sectorizacion", "grupo_ocupacion", "rama_actividad", "factor_expansion"]
+
+
+def public_use_microdata(responses: DataFrame, persons: int = 5) -> tuple[DataFrame, int]:
+    """The person-level file for the public, written as a table, and the number of rows withheld from it.
+
+    Ids are left out and ages given in tens. A row keeps as many identifying details
+    as at least `persons` persons share: those who share all seven are released
+    first, the rest lose one more detail each round, down to two. Whoever is left then
+    is withheld. NULL counts as a value; rows without id count for no person.
+
+    All rows with the same seven details share their fate, so the rounds work on
+    distinct persons per combination, fewer each time, and the rows are read once more
+    at the end.
+    """
+    rows = responses.withColumn("edad_desde", (F.floor(F.col("edad") / 10) * 10).cast("int"))
+    rest = written_table(rows.select(F.struct(*IDENTIFYING).alias("details"), "id").distinct(), "persons-by-details")
+    levels = None
+    for kept in range(len(IDENTIFYING), 1, -1):
+        shared = F.struct(*[F.col(f"details.{c}") for c in IDENTIFYING[:kept]])
+        enough = rest.groupBy(shared.alias("shared")).agg(F.count_distinct("id").alias("n")).where(F.col("n") >= persons)
+        marked = written_table(rest.join(enough, shared == F.col("shared"), "left").select("details", "id", "n"), "round")
+        level = marked.where("n is not null").select("details", F.lit(kept).alias("kept")).distinct()
+        levels = level if levels is None else levels.unionByName(level)
+        rest = marked.where("n is null").select("details", "id")
+    found = rows.withColumn("own", F.struct(*IDENTIFYING)).join(levels, F.col("own") == F.col("details"))
+    details = [F.when(F.col("kept") > i, F.col(f"own.{c}")).alias(c) for i, c in enumerate(IDENTIFYING)]
+    released = written_table(found.select(*details, *_ANSWERS), "public-release")
+    return released, responses.count() - released.count()
+
+
+def _public_use_sql() -> str:
+    parts = ["WITH r7 AS (SELECT *, edad // 10 * 10 AS edad_desde FROM survey_responses)"]
+    released = []
+    for kept in range(7, 1, -1):
+        names = IDENTIFYING[:kept]
+        same = " AND ".join(f"g.{c} IS NOT DISTINCT FROM r.{c}" for c in names)
+        parts.append(f"g{kept} AS (SELECT {', '.join(names)} FROM r{kept} GROUP BY ALL HAVING count(DISTINCT id) >= 5)")
+        parts.append(f"r{kept - 1} AS (SELECT * FROM r{kept} r WHERE NOT EXISTS (SELECT 1 FROM g{kept} g WHERE {same}))")
+        shown = [f"r.{c}" if c in names else f"NULL AS {c}" for c in IDENTIFYING]
+        released.append(f"SELECT {', '.join(shown + _ANSWERS)} FROM r{kept} r JOIN g{kept} g ON {same}")
+    return ",\n".join(parts) + "\n" + "\nUNION ALL ".join(released)
+
+
+PUBLIC_USE_MICRODATA_SQL = _public_use_sql()

@@ -8,6 +8,8 @@ Every job takes `(spark, data_dir)`, where `data_dir` holds the Parquet tables
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from laborstat.plans import (
@@ -24,6 +26,7 @@ from laborstat.plans import (
     quality,
     release,
     reports,
+    validation,
 )
 from laborstat.sources import tables
 from laborstat.sources.catalog import load_province_catalog
@@ -378,8 +381,23 @@ def occupation_industry_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosstabs.occupation_industry_matrix(raw_responses(spark, data_dir))
 
 
+def income_change_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return income.income_change_significance(raw_responses(spark, data_dir))
+
+
+def survey_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.survey_validation_report(raw_responses(spark, data_dir))
+
+
 # Releases
 
 
 def clean_survey_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.clean_survey_release(raw_responses(spark, data_dir))
+
+
+def public_use_microdata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The released rows; how many were withheld goes to the log."""
+    released, withheld = release.public_use_microdata(raw_responses(spark, data_dir))
+    logging.getLogger(__name__).info("public file: %d rows withheld", withheld)
+    return released

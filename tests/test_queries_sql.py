@@ -5,11 +5,11 @@ import os
 import pytest
 
 from laborstat import queries
-from laborstat.plans import crosstabs, distributions, final_report, frequencies, income, ingest, inputs, labour, quality
+from laborstat.plans import crosstabs, distributions, final_report, frequencies, income, ingest, inputs, labour, quality, release, validation
 from laborstat.sources import catalog
 from oracle import assert_same_rows
 
-MODULES = (crosstabs, distributions, final_report, frequencies, income, ingest, labour, quality)
+MODULES = (crosstabs, distributions, final_report, frequencies, income, ingest, labour, quality, release, validation)
 HELPERS = {"DECODED_SQL", "TRIMMED_SQL"}
 
 
