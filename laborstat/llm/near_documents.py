@@ -4,7 +4,8 @@ Each tree of the forest sorts the documents by a sequence of min-hashes, so that
 documents with a common prefix lie together. The join starts with long prefixes,
 which few unlike documents share, and shortens them until the links found so far
 say that hardly any is missing. Texts that the forest brings together are then
-compared by their exact sets of n-grams.
+compared by their exact sets of n-grams: all of a connected group at once where most
+of them look alike, and pair by pair in a large group whose members rarely do.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ TREES, DEPTH = 20, 6
 TARGET_RECALL = 0.999
 # Estimates from 120 min-hashes stay within this of the true similarity, but for one pair in tens of thousands.
 _SLACK = 0.15
+_BLOCK = 512  # sets of n-grams that a task compares with as many others
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,57 +95,93 @@ def _chance(similarity: np.ndarray, depth: int) -> np.ndarray:
     return 1 - (1 - similarity**depth) ** TREES
 
 
+def _lookalikes(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows a[i] and b[i] of a tile whose signatures look alike, and how much; each pair once."""
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), "<u2").reshape(len(table), -1)
+    one, two = sides(table["side"].to_numpy())
+    a, b, alike = [one[:0]], [one[:0]], [np.empty(0)]
+    for i in one:
+        others = two[two > i] if one is two else two
+        same = (signatures[others] == signatures[i]).mean(axis=1)
+        near = same >= threshold - _SLACK
+        a.append(np.full(near.sum(), i))
+        b.append(others[near])
+        alike.append(same[near])
+    return np.concatenate(a), np.concatenate(b), np.concatenate(alike)
+
+
 def _alike(threshold: float, depth: int):
     def work(table: pa.Table) -> pa.Table | None:
         ids = table["node"].to_numpy()
-        raw = b"".join(table["signature"].to_pylist())
-        signatures = np.frombuffer(raw, "<u2").reshape(len(ids), -1)
-        one, two = sides(table["side"].to_numpy())
-        found_a, found_b, expected = [], [], np.zeros(len(ids))
-        for i in one:
-            others = two[two > i] if one is two else two
-            same = (signatures[others] == signatures[i]).mean(axis=1)
-            near = same >= threshold - _SLACK
-            found_a.append(np.full(near.sum(), i))
-            found_b.append(others[near])
-            expected[i] = (1 / _chance(np.maximum(same[near], threshold), depth)).sum()
-        a, b = np.concatenate(found_a or [one]).astype(int), np.concatenate(found_b or [two]).astype(int)
+        a, b, alike = _lookalikes(table, threshold)
         links = link_summary(ids, np.ones(len(ids)), a, b)
-        linked = np.isin(ids, links["a"].to_numpy())
-        return links.append_column("expected", pa.array(expected[linked]))
+        expected = np.bincount(a, 1 / _chance(np.maximum(alike, threshold), depth), len(ids))
+        return links.append_column("expected", pa.array(expected[np.isin(ids, links["a"].to_numpy())]))
 
     return work
 
 
-def _candidates(nodes: DataFrame, threshold: float, target_recall: float) -> DataFrame:
-    """Links between nodes whose signatures look alike, from prefixes as short as the target needs."""
+def _branches(nodes: DataFrame, depth: int) -> DataFrame:
+    """The nodes below each branch of the forest at this depth, in tiles."""
+    prefix = F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * depth})")
+    leaves = (
+        nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+        .select("node", F.xxhash64("tree", prefix).alias("branch"))
+    )
+    # Trees often bring the same documents together: such a set is compared once.
+    branches = (
+        leaves.groupBy("branch")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
+             F.bit_xor(F.xxhash64("node")).alias("all"))
+        .where("n > 1")
+        .groupBy("n", "low", "high", "all")
+        .agg(F.min("branch").alias("branch"))
+        .select("branch")
+    )
+    members = leaves.join(branches, "branch").join(nodes.select("node", "signature"), "node")
+    return tiles(members, "branch", "node", 1024).drop("branch")
+
+
+def _candidates(nodes: DataFrame, threshold: float, target_recall: float) -> tuple[DataFrame, int]:
+    """Links between nodes whose signatures look alike, from prefixes as short as the target needs, and their depth."""
     for depth in range(DEPTH, 0, -1):
-        prefix = F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * depth})")
-        leaves = (
-            nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-            .select("node", F.xxhash64("tree", prefix).alias("branch"))
-        )
-        # Trees often bring the same documents together: such a set is compared once.
-        branches = (
-            leaves.groupBy("branch")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
-                 F.bit_xor(F.xxhash64("node")).alias("all"))
-            .where("n > 1")
-            .groupBy("n", "low", "high", "all")
-            .agg(F.min("branch").alias("branch"))
-            .select("branch")
-        )
-        members = leaves.join(branches, "branch").join(nodes.select("node", "signature"), "node")
         links = map_groups(
-            tiles(members, "branch", "node", 1024).drop("branch"), ["tile"], _alike(threshold, depth),
-            "a long, b long, linked long, expected double",
+            _branches(nodes, depth), ["tile"], _alike(threshold, depth), "a long, b long, linked long, expected double"
         )
         links = staged(links, "lookalikes")
         found, expected = links.agg(F.sum("linked") / 2, F.sum("expected")).first()
         # Where nothing is found, the search ends once it would have found links at the threshold itself.
         if found >= target_recall * expected if found else _chance(threshold, depth) >= target_recall:
-            return links
-    return links
+            break
+    return links, depth
+
+
+def candidate_pairs(nodes: DataFrame, threshold: float, depth: int) -> DataFrame:
+    """The pairs a < b of `nodes` (node, signature) with a common prefix whose signatures look alike."""
+
+    def work(table: pa.Table) -> pa.Table | None:
+        a, b, _ = _lookalikes(table, threshold)
+        pairs = np.sort(table["node"].to_numpy()[np.stack([a, b])], axis=0)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return map_groups(_branches(nodes, depth), ["tile"], work, "a long, b long").distinct()
+
+
+def _loose_groups(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """Roots of the groups whose candidate pairs hold fewer sets than the tiles of all their members would."""
+    linked = candidates.groupBy(F.col("a").alias("node")).agg(F.sum("linked").alias("linked"))
+    sizes = groups.join(linked, "node").groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum("linked").alias("sets"))
+    return sizes.where((F.col("n") > _BLOCK) & (F.col("sets") < F.col("n") * F.col("n") / _BLOCK)).select("root")
+
+
+def _pair_links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links among `pairs` by the exact similarity of their `sets` (node, copies, grams as an array)."""
+    one, two = (sets.select(*[F.col(c).alias(f"{c}_{s}") for c in ("node", "copies", "grams")]) for s in "ab")
+    both = pairs.join(one, F.col("a") == F.col("node_a")).join(two, F.col("b") == F.col("node_b"))
+    common = F.size(F.array_intersect("grams_a", "grams_b"))
+    union = F.size("grams_a") + F.size("grams_b") - common
+    ways = [F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(f"copies_{b}").alias("linked")) for a, b in ("ab", "ba")]
+    return both.where(common >= (threshold - 1e-6) * union).select(F.inline(F.array(*ways)))
 
 
 def _overlap(threshold: float):
@@ -175,17 +213,21 @@ def _overlap(threshold: float):
     return work
 
 
-def _with_ngrams(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`wanted` (text_key, node, copies, root) with the exact n-grams of each node's text."""
+def _with_ngrams(docs: DataFrame, wanted: DataFrame, kind: str = "binary") -> DataFrame:
+    """`wanted` (text_key, node, copies, root) with the exact n-grams of each node's text, as binary or array<long>."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = pa.array([ngrams(t.as_py()).tobytes() for t in batch.column(3)], pa.binary())
+            sets = (ngrams(t.as_py()).view(np.int64) for t in batch.column(3))
+            if kind == "binary":
+                grams = pa.array([s.tobytes() for s in sets], pa.binary())
+            else:
+                grams = pa.array(list(sets), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], grams], ["node", "copies", "root", "grams"])
 
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), _text_key())
     found = texts.join(wanted, "text_key").select("node", "copies", "root", "text")
-    return found.mapInArrow(run, "node long, copies long, root long, grams binary").dropDuplicates(["node"])
+    return found.mapInArrow(run, f"node long, copies long, root long, grams {kind}").dropDuplicates(["node"])
 
 
 def document_classes(
@@ -202,11 +244,20 @@ def document_classes(
         ),
         "texts",
     )
-    groups = components(_candidates(nodes, threshold, target_recall))
+    candidates, depth = _candidates(nodes, threshold, target_recall)
+    groups = components(candidates)
     wanted = groups.join(nodes.select("node", "copies", "text_key"), "node")
-    dealt = tiles(_with_ngrams(docs, wanted), "root", "node", 512).drop("root")
-    links = staged(map_groups(dealt, ["tile"], _overlap(threshold), "a long, b long, linked long"), "document-links")
-    return rows, link_classes(nodes, links)
+    loose = staged(_loose_groups(candidates, groups), "loose-groups")
+    some_loose = not loose.isEmpty()
+    dense = wanted.join(loose, "root", "left_anti") if some_loose else wanted
+    dealt = tiles(_with_ngrams(docs, dense), "root", "node", _BLOCK).drop("root")
+    links = map_groups(dealt, ["tile"], _overlap(threshold), "a long, b long, linked long")
+    if some_loose:
+        apart = wanted.join(loose, "root", "left_semi")
+        pairs = candidate_pairs(nodes.join(apart, "node", "left_semi"), threshold, depth)
+        sets = staged(_with_ngrams(docs, apart, "array<long>"), "ngram-sets")
+        links = links.unionByName(_pair_links(pairs, sets, threshold))
+    return rows, link_classes(nodes, staged(links, "document-links"))
 
 
 def near_documents(docs: DataFrame, threshold: float = THRESHOLD, target_recall: float = TARGET_RECALL) -> DataFrame:

@@ -274,3 +274,15 @@ def test_a_single_pair_is_found_at_a_low_threshold(spark):
     rows = [(i, f"{shared} {text}") for i, text in enumerate(own)] + [(i, unlike_words(rnd, 200)) for i in range(2, 60)]
     found = near_documents.near_documents(docs_of(spark, rows), threshold=0.5)
     assert sorted(r.doc_id for r in found.where("n_links > 0").collect()) == [0, 1]
+
+
+@pytest.mark.parametrize("block", [2, 512])
+def test_a_chain_of_neighbours_is_compared_link_by_link(spark, monkeypatch, block):
+    monkeypatch.setattr(near_documents, "_BLOCK", block)
+    words = unlike_words(random.Random(8), 800).split()
+    rows = [(i, " ".join(words[10 * i : 10 * i + 100])) for i in range(70)] + [(100, " ".join(words[:100])), (101, None)]
+    docs = docs_of(spark, rows)
+    got = near_documents.near_documents(docs)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == jaccard_classes(rows)
+    nodes = near_documents._sketches(docs).dropDuplicates(["node"])
+    assert 69 <= near_documents.candidate_pairs(nodes, 0.8, near_documents.DEPTH).count() < 4 * 70
