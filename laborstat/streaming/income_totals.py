@@ -1,61 +1,50 @@
 """Labour income per province and year, kept current while corrections arrive.
 
-The stream's state holds the current version of every response: when it
-arrived, its province and its income. A later version takes the earlier one back
-(minus one response, minus its income) and adds itself, so a correction that
+The stream's state is a table of response versions inside its checkpoint folder: when
+a version arrived, its province and its income. A later version takes the earlier
+one back (minus one response, minus its income) and adds itself, so a correction that
 moves a person to another province leaves nothing behind. Each micro-batch
 appends its changes per province and year to a table, tagged with the batch id;
 `read_income_totals` sums them. That table grows with the number of batches, not
 with the responses.
 
-No record is dropped for arriving late, so the state has one entry per
-response. On a large cluster let the RocksDB state store provider keep it on disk.
+No record is dropped for arriving late, so the state has an entry for each response
+and batch that delivered it. It lies on disk and is joined, never held in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from laborstat.plans.ingest import KEY, LATEST_RECORDS_CTE, mergeable_records
+from laborstat.plans.ingest import ARRIVAL, KEY, LATEST_RECORDS_CTE, mergeable_records
 from laborstat.streaming.extract_stream import landed_lines
 
-_VERSION = "arrived long, file_name string, line_no long, provincia int, income int"
-_CHANGES = "provincia int, anio int, n int, income long, earners int"
-
-
-def _replace(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes that the new versions of one response make: the old version with minus signs, then the new one."""
-    old = state.get if state.exists else None
-    new = old
-    for batch in versions:
-        for row in zip(*(batch[c] for c in ("arrived", "file_name", "line_no", "provincia", "income"))):
-            if new is None or row[:3] > new[:3]:
-                new = tuple(None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in row)
-    if new != old:
-        state.update(new)
-        changes = [(new, 1)] if old is None else [(old, -1), (new, 1)]
-        rows = [(v[3], key[1], sign, None if v[4] is None else sign * v[4], sign * (v[4] is not None)) for v, sign in changes]
-        yield pd.DataFrame(rows, columns=["provincia", "anio", "n", "income", "earners"], dtype=object)
-
-
-def income_changes(lines: DataFrame) -> DataFrame:
-    """A stream of changes to the totals from a stream of extract lines."""
-    records = mergeable_records(lines).select(
-        *KEY,
-        F.unix_micros("received_at").alias("arrived"),
-        "file_name",
-        "line_no",
-        "provincia",
-        F.col("ingreso_laboral").alias("income"),
+
+def latest_versions(lines: DataFrame) -> DataFrame:
+    """The latest version of every response in `lines`: its key and when it arrived, its province and its income."""
+    version = F.struct(*ARRIVAL, "provincia", F.col("ingreso_laboral").alias("income"))
+    return mergeable_records(lines).groupBy(*KEY).agg(F.max(version).alias("version"))
+
+
+def income_changes(versions: DataFrame, batch_id: int) -> DataFrame:
+    """Changes to the totals that one batch of `versions` makes to those before it, per province and year."""
+    arrived = versions.where(F.col("batch_id") == batch_id)
+    known = versions.where(F.col("batch_id") < batch_id).join(arrived.select(*KEY), list(KEY), "left_semi")
+    is_known = F.col("batch_id") < batch_id
+    replaced = (
+        known.unionByName(arrived)
+        .groupBy(*KEY)
+        .agg(F.max(F.when(is_known, F.col("version"))).alias("old"), F.max("version").alias("new"))
+        .where("not old <=> new")
     )
-    return records.groupBy(*KEY).applyInPandasWithState(
-        _replace, _CHANGES, _VERSION, "append", GroupStateTimeout.NoTimeout
+    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("v")))
+    changes = replaced.select("anio", F.inline(signed)).where("v is not null")
+    return changes.groupBy("v.provincia", "anio").agg(
+        F.sum("sign").alias("n"),
+        F.sum(F.col("sign") * F.col("v.income").cast("long")).alias("income"),
+        F.sum(F.when(F.col("v.income").isNotNull(), F.col("sign")).otherwise(0)).alias("earners"),
     )
 
 
@@ -71,14 +60,19 @@ def income_total_stream(
 
     Restart with the same `checkpoint_dir`. Read the totals with `read_income_totals`.
     """
+    state_dir = f"{checkpoint_dir}/versions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sums = [F.sum(c).alias(c) for c in ("n", "income", "earners")]
-        changes = batch.groupBy("provincia", "anio").agg(*sums)
-        changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table_dir)
-
-    changes = income_changes(landed_lines(spark, landing_dir, max_files_per_trigger))
-    writer = changes.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+        # A batch that a restart runs again appends the same versions once more,
+        # which changes no maximum.
+        batch_number = F.lit(batch_id).cast("long").alias("batch_id")
+        latest = latest_versions(batch).select("*", batch_number)
+        latest.write.mode("append").parquet(state_dir)
+        versions = batch.sparkSession.read.schema(latest.schema).parquet(state_dir)
+        income_changes(versions, batch_id).select("*", batch_number).write.mode("append").parquet(table_dir)
+
+    lines = landed_lines(spark, landing_dir, max_files_per_trigger)
+    writer = lines.writeStream.option("checkpointLocation", f"{checkpoint_dir}/progress").foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -6,7 +6,7 @@ import os
 from laborstat.plans import ingest
 from laborstat.schema import EXTRACT_HEADER, EXTRACT_LINES_SCHEMA, SURVEY_COLUMN_NAMES
 from laborstat.sources import tables
-from laborstat.streaming import income_total_stream, read_income_totals
+from laborstat.streaming import income_changes, income_total_stream, latest_versions, read_income_totals
 
 
 def line(id, provincia="1", income="", anio="2019", mes="3"):
@@ -86,3 +86,13 @@ def test_revised_table_equals_merged_table(spark, sf0001, tmp_path):
     merged = ingest.merge_extract_into_responses(spark, str(tmp_path / "merged"), lines)
     revised = ingest.read_response_table(spark, str(tmp_path / "revised"))
     assert revised.exceptAll(merged).isEmpty() and merged.exceptAll(revised).isEmpty()
+
+
+def test_a_batch_of_versions_is_compared_with_the_stored_ones_without_python(spark, capsys):
+    first = latest_versions(delivered(spark, [line("7", "1", "100"), line("8", "1", "5")], 5)).selectExpr("*", "0L batch_id")
+    second = latest_versions(delivered(spark, [line("7", "2", "30"), line("9", "1", "")], 6)).selectExpr("*", "1L batch_id")
+    changes = income_changes(first.unionByName(second), 1)
+    assert {tuple(r) for r in changes.collect()} == {(1, 2019, 0, -100, -1), (2, 2019, 1, 30, 1)}
+    changes.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
