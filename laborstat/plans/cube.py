@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborstat.functions import occupation_code
@@ -19,52 +19,66 @@ def groupings(dimensions: tuple[str, ...] = DIMENSIONS) -> list[tuple[str, ...]]
     return [s for s in subsets if "canton" not in s or "provincia" in s]
 
 
-def survey_statistics_cube(responses: DataFrame) -> DataFrame:
-    """Responses, distinct persons and labour income of every grouping, as a written table.
+def statistics_by_grouping(responses: DataFrame) -> DataFrame:
+    """Responses, distinct persons and labour income of every grouping.
 
     grouped_by names the columns of a row's grouping, so that a subtotal (column
     not named) differs from a group of missing values (column named, value NULL).
 
-    The responses are first reduced to one row per person and finest group, which
-    map-side combining does before any shuffle. These rows are dealt by person;
-    every grouping then finds its distinct persons inside the tasks, and only
-    counts per group travel further.
+    Responses and income are summed per finest group before these few sums go into
+    every grouping. Persons are dealt by id once; the finest groups of one person are
+    collected and reduced to the distinct groups of each grouping, one person at a
+    time, and only counts per group travel further.
     """
-    finest = (
-        responses.select("id", "anio", "provincia", "canton", occupation_code().alias("ocupacion"), "ingreso_laboral")
-        .groupBy("id", *DIMENSIONS)
+    rows = responses.select(
+        "id", "anio", "provincia", "canton", occupation_code().alias("ocupacion"), "ingreso_laboral"
+    )
+    types = dict(rows.dtypes)
+
+    def level(kept: tuple[str, ...], finest: Column) -> Column:
+        values = [(finest[d] if d in kept else F.lit(None).cast(types[d])).alias(d) for d in DIMENSIONS]
+        return F.struct(F.lit(",".join(kept)).alias("grouped_by"), *values)
+
+    def person_levels(kept: tuple[str, ...]) -> Column:
+        return F.array_distinct(F.transform("finest", lambda group: level(kept, group)))
+
+    finest = F.struct(*DIMENSIONS)
+    none = F.lit(0).cast("long")
+    sums = (
+        rows.groupBy(*DIMENSIONS)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("ingreso_laboral").alias("income"),
             F.count("ingreso_laboral").alias("earners"),
         )
+        .select(F.explode(F.array(*[level(kept, finest) for kept in groupings()])).alias("level"), none.alias("persons"), "n", "income", "earners")
     )
-    types = dict(finest.dtypes)
-    levels = F.array(
-        *[
-            F.struct(
-                F.lit(",".join(kept)).alias("grouped_by"),
-                *[(F.col(d) if d in kept else F.lit(None).cast(types[d])).alias(d) for d in DIMENSIONS],
-            )
-            for kept in groupings()
-        ]
-    )
-    sums = ("n", "income", "earners")
     persons = (
-        finest.repartition("id")
-        .select("id", *sums, F.explode(levels).alias("level"))
-        .select("id", *sums, "level.*")
-        .groupBy("id", "grouped_by", *DIMENSIONS)
-        .agg(*[F.sum(c).alias(c) for c in sums])
+        rows.where("id is not null")
+        .select("id", *DIMENSIONS)
+        .distinct()
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.collect_list(finest).alias("finest"))
+        .select(F.explode(F.flatten(F.array(*map(person_levels, groupings())))).alias("level"))
+        .groupBy("level")
+        .agg(F.count(F.lit(1)).alias("persons"))
+        .select("level", "persons", none.alias("n"), F.lit(None).cast("long").alias("income"), none.alias("earners"))
     )
-    cube = (
-        persons.groupBy("grouped_by", *DIMENSIONS)
-        .agg(F.count("id").alias("persons"), *[F.sum(c).alias(c) for c in sums])
+    return (
+        sums.unionByName(persons)
+        .select("level.*", "persons", "n", "income", "earners")
+        .groupBy("grouped_by", *DIMENSIONS)
+        .agg(*[F.sum(c).alias(c) for c in ("n", "persons", "income", "earners")])
         .select(
             "grouped_by", *DIMENSIONS, "n", "persons", "income", F.try_divide("income", "earners").alias("mean_income")
         )
     )
-    return written_table(cube, "statistics-cube")
+
+
+def survey_statistics_cube(responses: DataFrame) -> DataFrame:
+    """The statistics of every grouping as a written table."""
+    return written_table(statistics_by_grouping(responses), "statistics-cube")
 
 
 SURVEY_STATISTICS_CUBE_SQL = """

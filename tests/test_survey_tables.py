@@ -9,7 +9,7 @@ import pytest
 from laborstat.functions import ascii_label, distinct_labels
 from laborstat.operators import crosstab
 from laborstat.plans.crosstabs import OCCUPATION_INDUSTRY_CELLS_SQL, occupation_industry_matrix
-from laborstat.plans.cube import groupings, survey_statistics_cube
+from laborstat.plans.cube import groupings, statistics_by_grouping, survey_statistics_cube
 from laborstat.plans.earnings import earnings_equation
 from laborstat.plans.income import income_inequality_by_province_year
 from laborstat.plans.labour import labour_status_transitions
@@ -49,6 +49,12 @@ def test_cube_counts_persons_once_and_tells_missing_from_subtotal(responses):
     assert out["anio,provincia,canton,ocupacion", 2019, None, 101, None] == (1, 1, None, None)
 
 
+def test_cube_multiplies_no_rows_before_persons_are_gathered(responses, capsys):
+    statistics_by_grouping(responses([])).explain()
+    persons = capsys.readouterr().out.split("Union")[-1].split("collect_list")
+    assert len(persons) > 1 and "explode" in persons[0] and not any("explode" in part for part in persons[1:])
+
+
 def test_cube_groupings_add_up_to_the_total(spark, sf0001):
     out = survey_statistics_cube(raw_responses(spark, sf0001)).groupBy("grouped_by").sum("n", "income").collect()
     assert len({r[1:] for r in out}) == 1
