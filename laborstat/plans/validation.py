@@ -19,7 +19,7 @@ OWN_RULES: dict[str, str] = {
 SHARED_RULES: dict[str, str] = {
     "repeated": "copies > 1",
     "conflicting": "versions > 1",
-    "gender_changed": "genders is not null and genero is not null",
+    "gender_changed": "genders and genero is not null",
     "age_fell": "edad < age_before",
 }
 RULES = OWN_RULES | SHARED_RULES
@@ -32,32 +32,46 @@ def rule_breaches(responses: DataFrame) -> DataFrame:
     A comparison with NULL breaks no rule, except that NULL equals NULL where
     whole records are compared.
 
-    Equal rows are reduced to one record first. What a rule needs of other
-    records is an aggregate per person or round, filtered to the few suspects
-    before it is joined back, so neither a frequent id nor the rows without one
-    meet in a single task.
+    What a rule needs of other records is first gathered per person and round from
+    the few columns concerned. Only the rounds under suspicion are joined to the whole
+    records, and only records that may break a rule are compared in full. Rows without
+    an id stay out of that join, so they never meet in a single task.
     """
-    records = written_table(
-        responses.groupBy(*SURVEY_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies")), "survey-records"
+    known = responses.where("id is not null")
+    rounds = known.groupBy(*_ROUND).agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.min("edad").alias("youngest"),
+        F.max("edad").alias("oldest"),
+        F.min("genero").alias("one"),
+        F.max("genero").alias("other"),
     )
-    known = records.where("id is not null")
-    versions = known.where("anio is not null and mes is not null").groupBy(*_ROUND).agg(
-        F.count(F.lit(1)).alias("versions"), F.min("edad").alias("youngest"), F.max("edad").alias("oldest")
+    person = Window.partitionBy("id")
+    earlier = person.orderBy("anio", "mes").rowsBetween(Window.unboundedPreceding, -1)
+    dated = F.col("anio").isNotNull() & F.col("mes").isNotNull()
+    suspects = rounds.select(
+        *[F.col(c).alias(f"of_{c}") for c in _ROUND],
+        "answers",
+        "youngest",
+        F.when(dated, F.max(F.when(dated, F.col("oldest"))).over(earlier)).alias("age_before"),
+        (F.min("one").over(person) != F.max("other").over(person)).alias("genders"),
+    ).where("answers > 1 or youngest < age_before or genders")
+    same_round = F.expr(" and ".join(f"{c} <=> of_{c}" for c in _ROUND))
+    found = ["answers", "age_before", "genders"]
+    without_id = responses.where("id is null").select(*SURVEY_COLUMN_NAMES, F.lit(2).alias("answers"))
+    compared = (
+        known.join(suspects, same_round, "left")
+        .select(*SURVEY_COLUMN_NAMES, *found)
+        .unionByName(without_id, allowMissingColumns=True)
+        .where(" or ".join(f"({rule})" for rule in (*OWN_RULES.values(), "answers > 1", "edad < age_before", "genders")))
     )
-    earlier = Window.partitionBy("id").orderBy("anio", "mes").rowsBetween(Window.unboundedPreceding, -1)
-    suspects = (
-        versions.withColumn("age_before", F.max("oldest").over(earlier))
-        .where("versions > 1 or youngest < age_before")
-        .select(*_ROUND, "versions", "age_before")
+    records = written_table(
+        compared.groupBy(*SURVEY_COLUMN_NAMES, "age_before", "genders").agg(F.count(F.lit(1)).alias("copies")),
+        "survey-records",
     )
-    genders = (
-        known.groupBy("id").agg(F.min("genero").alias("one"), F.max("genero").alias("other")).where("one <> other")
-    ).select("id", F.lit(2).alias("genders"))
+    versions = records.groupBy(*_ROUND).agg(F.count(F.lit(1)).alias("versions")).where("versions > 1")
     broken = [F.when(F.expr(condition), F.lit(rule)) for rule, condition in RULES.items()]
-    return (
-        records.join(suspects, _ROUND, "left")
-        .join(genders, "id", "left")
-        .select(F.explode(F.array_compact(F.array(*broken))).alias("rule"), *SURVEY_COLUMN_NAMES, "copies")
+    return records.join(versions, _ROUND, "left").select(
+        F.explode(F.array_compact(F.array(*broken))).alias("rule"), *SURVEY_COLUMN_NAMES, "copies"
     )
 
 

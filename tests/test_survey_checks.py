@@ -7,7 +7,8 @@ import pytest
 from laborstat import queries
 from laborstat.plans.income import INCOME_CHANGE_SIGNIFICANCE_SQL, income_change_significance
 from laborstat.plans.release import IDENTIFYING, PUBLIC_USE_MICRODATA_SQL, public_use_microdata
-from laborstat.plans.validation import RULES, SURVEY_VALIDATION_REPORT_SQL, survey_validation_report
+from laborstat.plans import validation
+from laborstat.plans.validation import RULES, SURVEY_VALIDATION_REPORT_SQL, rule_breaches, survey_validation_report
 from laborstat.schema import SURVEY_COLUMN_NAMES, SURVEY_SCHEMA
 from oracle import assert_same_rows
 
@@ -57,6 +58,19 @@ def test_each_rule_counts_its_rows(responses):
     }
 
 
+def test_records_that_break_no_rule_are_not_stored_for_comparison(responses, monkeypatch):
+    stored = {}
+
+    def keep(df, purpose):
+        stored[purpose] = df
+        return df
+
+    monkeypatch.setattr(validation, "written_table", keep)
+    rows = [person(i, edad=30 + i) for i in range(20)] + [person(1, 2018, edad=90)]
+    assert [(r.rule, r.id) for r in rule_breaches(responses(rows)).collect()] == [("age_fell", 1)]
+    assert stored["survey-records"].count() == 1
+
+
 def test_no_responses(responses):
     none = responses([])
     assert dict(map(tuple, survey_validation_report(none).collect())) == dict.fromkeys(RULES, 0)
