@@ -8,13 +8,13 @@ and rewrites only the rounds its records touch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborstat.schema import SURVEY_COLUMN_NAMES, SURVEY_COLUMNS, SURVEY_DDL_INT_ID, SURVEY_SCHEMA
 from laborstat.sources.delimited import read_survey_tsv, read_survey_tsv_ddl
 from laborstat.sources.extract import parse_extract_lines
-from laborstat.sources.tables import new_run_folder, written_table
+from laborstat.sources.tables import unsorted_writes, written_table
 
 KEY = ("id", "anio", "mes")
 PARTITION = ("anio", "mes")
@@ -144,16 +144,10 @@ def mergeable_records(lines: DataFrame) -> DataFrame:
 def write_response_table(df: DataFrame, path: str) -> None:
     """Stores responses as Parquet partitioned by round (anio, mes).
 
-    The rebalance hint lets adaptive execution size the output files:
-    small rounds are written by one task, a hot round is split over several.
+    Each task writes its own rows, one file per round, so no response is moved.
     """
-    (
-        df.select(*SURVEY_COLUMN_NAMES)
-        .hint("rebalance", *PARTITION)
-        .write.mode("error")
-        .partitionBy(*PARTITION)
-        .parquet(path)
-    )
+    with unsorted_writes(df.sparkSession):
+        df.select(*SURVEY_COLUMN_NAMES).write.mode("error").partitionBy(*PARTITION).parquet(path)
 
 
 def read_response_table(spark: SparkSession, path: str) -> DataFrame:
@@ -180,51 +174,87 @@ def merge_extract_into_responses(spark: SparkSession, table_path: str, lines: Da
 
     Rows of a key with a winning record are replaced by that one record; new
     keys are added; every other row stays, repeats and NULL keys included.
-    Running it again with the same lines changes nothing.
-
-    The winners are written once to a run folder below the shared folder,
-    so the lines are parsed once. Only the rounds they touch are read (a filter
-    on the rounds' values prunes the table's partitions) and rewritten (dynamic
-    partition overwrite). The merged rounds are written
-    to the run folder before the overwrite, so the overwrite never reads what
-    it is replacing and a lost executor never recomputes from a half-written
-    table.
+    Running it again with the same lines finds nothing to change and writes no response.
     """
-    run = new_run_folder(spark, "merge")
-    latest_records(mergeable_records(lines)).write.parquet(f"{run}/winners")
-    replace_responses(spark, table_path, spark.read.parquet(f"{run}/winners"))
+    winners = written_table(latest_records(mergeable_records(lines)), "winners")
+    replace_responses(spark, table_path, winners)
     return read_response_table(spark, table_path)
 
 
-def replace_responses(spark: SparkSession, table_path: str, winners: DataFrame) -> None:
-    """Puts one stored record per key in the place of all stored responses with that key (see the merge above)."""
-    run = new_run_folder(spark, "replace")
-    current = read_response_table(spark, table_path)
-    kept = current.where(in_rounds(winners)).join(winners.select(*KEY), list(KEY), "left_anti")
-    kept.unionByName(winners.select(*SURVEY_COLUMN_NAMES)).write.parquet(f"{run}/merged")
-    (
-        spark.read.schema(SURVEY_SCHEMA)
-        .parquet(f"{run}/merged")
-        .hint("rebalance", *PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION)
-        .parquet(table_path)
+def replace_responses(spark: SparkSession, table_path: str, winners: DataFrame) -> DataFrame:
+    """Puts one stored record per key in the place of all stored responses with that key; returns what changed.
+
+    The result has the 17 columns of each record removed (`change` -1) or added (1).
+    Only the rounds with a change are rewritten (dynamic partition overwrite). Spark
+    puts the new files in place after the last task, so the overwrite can read the
+    rounds that it replaces. Responses without a new record go from file to file;
+    only those that may have one are shuffled, once, and kept in the shared folder.
+    """
+    stored = read_response_table(spark, table_path)
+    split = split_by_key(stored.where(in_rounds(winners)), winners)
+    compared = written_table(compared_responses(split.where("listed").drop("listed"), winners), "compared")
+    changes = compared.where("change <> 0")
+    if not changes.isEmpty():
+        rounds = in_rounds(changes)
+        settled = compared.where("change >= 0").drop("change")
+        with unsorted_writes(spark):
+            (
+                split.where("not listed")
+                .drop("listed")
+                .unionByName(settled)
+                .where(rounds)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*PARTITION)
+                .parquet(table_path)
+            )
+    return changes
+
+
+def split_by_key(responses: DataFrame, winners: DataFrame) -> DataFrame:
+    """The responses with `listed`: false only if no winner has their key.
+
+    Each winner's key sets one bit of a table of at most 32 MB, at least 16 bits per
+    key up to 16 million keys. The table is broadcast, so no response is moved. Some
+    keys share a bit with a winner's: `listed` responses still have to be compared.
+    """
+    words = 2 ** min(22, max(6, (winners.count() // 4).bit_length()))
+    bit = f"pmod(xxhash64({', '.join(KEY)}), {words * 64}L)"
+    pages = (
+        winners.sparkSession.range(words)
+        .selectExpr("id AS word", "0L AS bits")
+        .unionByName(winners.selectExpr(f"{bit} div 64 AS word", f"shiftleft(1L, int({bit} % 64)) AS bits"))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(F.expr("word div 64").alias("page"))
+        .agg(F.expr("sort_array(collect_list(struct(word, bits))).bits").alias("words"))
+    )
+    full_key = " AND ".join(f"{k} IS NOT NULL" for k in KEY)
+    is_set = f"getbit(words[int({bit} div 64 % 64)], int({bit} % 64)) = 1"
+    return responses.join(F.broadcast(pages), F.expr(f"page = {bit} div 4096"), "left").select(
+        *SURVEY_COLUMN_NAMES, F.expr(f"{full_key} AND {is_set}").alias("listed")
     )
 
 
-def response_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """What replacing responses by `winners` changes: the 17 columns of each record and `change`, how many
-    more (or, below 0, fewer) rows hold it afterwards.
+def compared_responses(responses: DataFrame, winners: DataFrame) -> DataFrame:
+    """The responses and the winners with `change`: -1 replaced by a winner, 0 stays, 1 added.
 
-    A key whose only stored response equals its winner does not occur. Only the
-    stored rounds that the winners touch are read.
+    A key whose only response equals its winner stays. The rows are grouped by key
+    first, so that the compared records are built after the shuffle and not moved twice.
     """
-    replaced = stored.where(in_rounds(winners)).join(winners.select(*KEY), list(KEY), "left_semi")
-    both = replaced.select(*SURVEY_COLUMN_NAMES, F.lit(-1).alias("change")).unionByName(
-        winners.select(*SURVEY_COLUMN_NAMES, F.lit(1).alias("change"))
+    both = responses.select(*SURVEY_COLUMN_NAMES, F.lit(False).alias("new")).unionByName(
+        winners.select(*SURVEY_COLUMN_NAMES, F.lit(True).alias("new"))
+    )
+    both = both.repartition(*KEY)
+    of_key = Window.partitionBy(*KEY)
+    record = F.struct(*[c for c in SURVEY_COLUMN_NAMES if c not in KEY])
+    replaced = F.max("new").over(of_key)
+    equal = (F.count(F.lit(1)).over(of_key) == 2) & (F.min(record).over(of_key) == F.max(record).over(of_key))
+    return (
+        both.select("*", replaced.alias("replaced"), (replaced & equal).alias("same"))
+        .where("NOT (new AND same)")
+        .select(*SURVEY_COLUMN_NAMES, F.expr("CASE WHEN new THEN 1 WHEN replaced AND NOT same THEN -1 ELSE 0 END AS change"))
     )
-    return both.groupBy(*SURVEY_COLUMN_NAMES).agg(F.sum("change").alias("change")).where("change <> 0")
 
 
 def revise_responses(spark: SparkSession, table_path: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -255,10 +285,7 @@ def revise_responses(spark: SparkSession, table_path: str, lines: DataFrame) ->
         )
 
     before = written_table(totals(stored, "1L"), "totals-before")
-    changes = written_table(response_changes(stored, winners), "changes")
-    if not changes.isEmpty():
-        replace_responses(spark, table_path, winners.join(changes.select(*KEY).distinct(), list(KEY), "left_semi"))
-    moved = totals(changes, "change")
+    moved = totals(replace_responses(spark, table_path, winners), "change")
     none = F.lit(0).cast("long")
     either = before.select("*", F.lit("before").alias("part")).unionByName(moved.select("*", F.lit("moved").alias("part")))
     of_before = F.col("part") == "before"

@@ -54,7 +54,8 @@ def clean_survey_release(responses: DataFrame) -> DataFrame:
     income = F.nullif(F.col("ingreso_laboral"), F.lit(INCOME_NOT_REPORTED))
     clean = clean_labels(responses.select(*SURVEY_COLUMN_NAMES), STRING_COLUMNS).withColumn("ingreso_laboral", income)
     folder = new_run_folder(responses.sparkSession, "release")
-    write_response_table(clean.select(*SURVEY_COLUMN_NAMES).distinct(), folder)
+    # Moved once more, so that a round's records end up in few files.
+    write_response_table(clean.select(*SURVEY_COLUMN_NAMES).distinct().hint("rebalance", "anio", "mes"), folder)
     return read_response_table(responses.sparkSession, folder)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,3 +76,18 @@ def written_table(df: DataFrame, purpose: str) -> DataFrame:
     folder = new_run_folder(spark, purpose)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 200) -> Iterator[None]:
+    """Lets tasks that write a partitioned table keep a file open per partition, up to `open_files`.
+
+    Otherwise Spark sorts each task's rows first, which spills a copy of them when the task is large.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, open_files)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -4,7 +4,7 @@ import datetime
 import os
 
 from laborstat.plans import ingest
-from laborstat.schema import EXTRACT_HEADER, EXTRACT_LINES_SCHEMA, SURVEY_COLUMN_NAMES
+from laborstat.schema import EXTRACT_HEADER, EXTRACT_LINES_SCHEMA, SURVEY_COLUMN_NAMES, SURVEY_COLUMNS
 from laborstat.sources import tables
 from laborstat.streaming import income_changes, income_total_stream, latest_versions, read_income_totals
 
@@ -78,6 +78,37 @@ def test_revision_reports_what_changed_and_a_second_run_changes_nothing(spark, t
     assert files() == before
 
 
+def test_merge_keeps_other_rows_and_a_second_merge_writes_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    stored = [line("7", "1", "1"), line("7", "1", "1"), line("8", "2", "2"), line("9", "3"), line("9", "3"), line("", "4"), line("", "4")]
+    ingest.write_response_table(ingest.typed_extract_records(delivered(spark, stored, 1)), table)
+    lines = delivered(spark, [line("7", "1", "1"), line("8", "2", "2"), line("5", "6", "6", mes="4")], 2)
+
+    def merged():
+        rows = ingest.merge_extract_into_responses(spark, table, lines).collect()
+        files = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(table) for f in names}
+        return sorted((int(r.id or 0), r.mes, r.provincia, r.ingreso_laboral) for r in rows), files
+
+    rows, files = merged()
+    assert [r[:3] for r in rows] == [(0, 3, 4), (0, 3, 4), (5, 4, 6), (7, 3, 1), (8, 3, 2), (9, 3, 3), (9, 3, 3)]
+    assert merged() == (rows, files)
+
+
+def test_responses_without_a_new_record_are_not_shuffled(spark, capsys):
+    empty = ", ".join(f"cast(null as {t}) {c}" for c, t in SURVEY_COLUMNS[3:])
+    key = "cast(nullif(id, 0) as decimal(26,0)) id, 2019 anio, 3 mes"
+    responses = spark.sql(f"select {key}, {empty} from range(20000)")
+    winners = responses.where("id % 20 = 1")
+    split = ingest.split_by_key(responses, winners)
+    assert split.count() == 20000
+    listed = {r.id for r in split.where("listed").select("id").collect()}
+    assert {r.id for r in winners.select("id").collect()} <= listed and None not in listed
+    assert len(listed) < 4000
+    split.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(id" not in plan
+
+
 def test_revised_table_equals_merged_table(spark, sf0001, tmp_path):
     lines = tables.extract_lines(spark, sf0001)
     for name in ("revised", "merged"):
