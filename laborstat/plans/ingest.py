@@ -265,9 +265,9 @@ def revise_responses(spark: SparkSession, table_path: str, lines: DataFrame) ->
     update; what comes after follows from the changed records alone. Running
     again with the same lines finds no changed record and writes no response.
     """
-    parsed = written_table(
-        parse_extract_lines(lines.withColumn("__line", F.col("line")), keep=(*ARRIVAL, "__line")), "parsed-lines"
-    )
+    parsed = parse_extract_lines(lines.withColumn("__line", F.col("line")), keep=(*ARRIVAL, "__line"))
+    # The text of clean lines is not needed again, so it is not stored.
+    parsed = written_table(parsed.withColumn("__line", F.expr("CASE WHEN quality <> 'good' THEN __line END")), "parsed-lines")
     quarantined = written_table(
         parsed.where("quality <> 'good'").select(*ARRIVAL, F.col("__line").alias("line"), F.col("quality").alias("reason")),
         "quarantine",

@@ -78,6 +78,15 @@ def test_revision_reports_what_changed_and_a_second_run_changes_nothing(spark, t
     assert files() == before
 
 
+def test_revision_stores_the_text_of_bad_lines_only(spark, tmp_path):
+    table = str(tmp_path / "table")
+    ingest.write_response_table(ingest.typed_extract_records(delivered(spark, [line("7")], 1)), table)
+    _, quarantined = ingest.revise_responses(spark, table, delivered(spark, [line("8"), "no record"], 2))
+    assert [r.line for r in quarantined.collect()] == ["no record"]
+    parsed = spark.read.parquet(f"{tables.shared_folder(spark)}/laborstat/parsed-lines-*")
+    assert parsed.where("quality = 'good'").count() > 0 and parsed.where("quality = 'good' AND __line IS NOT NULL").isEmpty()
+
+
 def test_merge_keeps_other_rows_and_a_second_merge_writes_nothing(spark, tmp_path):
     table = str(tmp_path / "table")
     stored = [line("7", "1", "1"), line("7", "1", "1"), line("8", "2", "2"), line("9", "3"), line("9", "3"), line("", "4"), line("", "4")]
