@@ -8,6 +8,8 @@ and rewrites only the rounds its records touch.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -155,13 +157,22 @@ def read_response_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SURVEY_SCHEMA).parquet(path).select(*SURVEY_COLUMN_NAMES)
 
 
-def in_rounds(records: DataFrame) -> Column:
-    """A filter for the rounds (anio, mes) that occur in `records`, as plain values.
+def records_by_round(records: DataFrame) -> dict[tuple[int, int], int]:
+    """How many records each round (anio, mes) has.
 
     The rounds are the partitions of the response table, so there are few.
     """
+    return {(year, month): n for year, month, n in records.groupBy(*PARTITION).count().collect()}
+
+
+def in_rounds(records: DataFrame | Iterable[tuple[int, int]]) -> Column:
+    """A filter for the rounds (anio, mes) that occur in `records`, as plain values.
+
+    Where the rounds are known already, they can be given instead of the records.
+    """
+    rounds = records_by_round(records) if isinstance(records, DataFrame) else records
     months: dict[int, list[int]] = {}
-    for year, month in records.select(*PARTITION).distinct().collect():
+    for year, month in rounds:
         months.setdefault(year, []).append(month)
     found = F.lit(False)
     for year in sorted(months):
@@ -191,18 +202,19 @@ def replace_responses(spark: SparkSession, table_path: str, winners: DataFrame)
     only those that may have one are shuffled, once, and kept in the shared folder.
     """
     stored = read_response_table(spark, table_path)
-    split = split_by_key(stored.where(in_rounds(winners)), winners)
+    counts = records_by_round(winners)
+    split = split_by_key(stored.where(in_rounds(counts)), winners, sum(counts.values()))
     compared = written_table(compared_responses(split.where("listed").drop("listed"), winners), "compared")
     changes = compared.where("change <> 0")
-    if not changes.isEmpty():
-        rounds = in_rounds(changes)
+    changed_rounds = records_by_round(changes)
+    if changed_rounds:
         settled = compared.where("change >= 0").drop("change")
         with unsorted_writes(spark):
             (
                 split.where("not listed")
                 .drop("listed")
                 .unionByName(settled)
-                .where(rounds)
+                .where(in_rounds(changed_rounds))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*PARTITION)
@@ -211,14 +223,17 @@ def replace_responses(spark: SparkSession, table_path: str, winners: DataFrame)
     return changes
 
 
-def split_by_key(responses: DataFrame, winners: DataFrame) -> DataFrame:
+def split_by_key(responses: DataFrame, winners: DataFrame, n_winners: int | None = None) -> DataFrame:
     """The responses with `listed`: false only if no winner has their key.
 
     Each winner's key sets one bit of a table of at most 32 MB, at least 16 bits per
     key up to 16 million keys. The table is broadcast, so no response is moved. Some
     keys share a bit with a winner's: `listed` responses still have to be compared.
+    The table is stored, so that using the result again does not read the winners again.
+    They are counted if `n_winners` is not given.
     """
-    words = 2 ** min(22, max(6, (winners.count() // 4).bit_length()))
+    n_winners = winners.count() if n_winners is None else n_winners
+    words = 2 ** min(22, max(6, (n_winners // 4).bit_length()))
     bit = f"pmod(xxhash64({', '.join(KEY)}), {words * 64}L)"
     pages = (
         winners.sparkSession.range(words)
@@ -229,6 +244,7 @@ def split_by_key(responses: DataFrame, winners: DataFrame) -> DataFrame:
         .groupBy(F.expr("word div 64").alias("page"))
         .agg(F.expr("sort_array(collect_list(struct(word, bits))).bits").alias("words"))
     )
+    pages = written_table(pages, "key-bits")
     full_key = " AND ".join(f"{k} IS NOT NULL" for k in KEY)
     is_set = f"getbit(words[int({bit} div 64 % 64)], int({bit} % 64)) = 1"
     return responses.join(F.broadcast(pages), F.expr(f"page = {bit} div 4096"), "left").select(

@@ -118,6 +118,22 @@ def test_responses_without_a_new_record_are_not_shuffled(spark, capsys):
     assert "BroadcastHashJoin" in plan and "hashpartitioning(id" not in plan
 
 
+def test_new_records_are_read_once_for_all_uses_of_a_split(spark, capsys):
+    empty = ", ".join(f"cast(null as {t}) {c}" for c, t in SURVEY_COLUMNS[3:])
+    responses = spark.sql(f"select cast(id as decimal(26,0)) id, 2019 anio, 3 mes, {empty} from range(100)")
+    split = ingest.split_by_key(responses, responses.where("id < 10"))
+    split.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert split.where("listed and id < 10").count() == 10 and split.count() == 100
+
+
+def test_merge_without_a_clean_record_keeps_the_table(spark, tmp_path):
+    table = str(tmp_path / "table")
+    ingest.write_response_table(ingest.typed_extract_records(delivered(spark, [line("7", "1"), line("", "2")], 1)), table)
+    merged = ingest.merge_extract_into_responses(spark, table, delivered(spark, ["no record", line("", "3")], 2))
+    assert sorted((int(r.id or 0), r.provincia) for r in merged.collect()) == [(0, 2), (7, 1)]
+
+
 def test_revised_table_equals_merged_table(spark, sf0001, tmp_path):
     lines = tables.extract_lines(spark, sf0001)
     for name in ("revised", "merged"):
