Final report: parse the survey text once

Symptom: final_notebook_report parsed the whole tab-delimited survey again for each step that used it, and again for every result set read from its views.
Evidence: With 3.3 million responses the income bounds and the matrix each scanned 1.6 GB of text, in two stages of 23 and 28 CPU seconds.
Fix: The five columns that the ten result sets use are stored as a Parquet table after the first parse, and all result sets read that table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 803 -> 550 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.82 -> 16.97 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3293 -> 2289 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 196.89 -> 101.79 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 634 -> 552 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.84 -> 16.97 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,6 +20,7 @@ from laborstat.plans import crosstabs, distributions, final_report, frequencies,
 from laborstat.plans.inputs import decode_survey
 from laborstat.sources.catalog import load_province_catalog
 from laborstat.sources.delimited import read_canton_codes, read_province_codes, read_survey_tsv
+from laborstat.sources.tables import written_table
 
 LONG_COLUMNS = ("result", "grp", "item", "value")
 
@@ -221,6 +222,8 @@ FINAL_RESULT_SETS = (
     "basket_split_by_city",
     "minimum_wage_split_by_year",
 )
+# The survey columns that these result sets use.
+FINAL_COLUMNS = ("anio", "provincia", "canton", "grupo_ocupacion", "ingreso_laboral")
 
 
 def final_report_results(raw: DataFrame, decoded: DataFrame) -> dict[str, DataFrame]:
@@ -253,9 +256,10 @@ def final_notebook_report(
     declared schemas, recreates and fills the province catalog table,
     decodes, publishes the ten result sets as session views and returns the
     flagship matrix: mean income by province and occupation without income
-    outliers.
+    outliers. The survey's text is parsed once: the columns that the result
+    sets use are stored as a table, which all of them read.
     """
-    raw = read_survey_tsv(spark, survey_path)
+    raw = written_table(read_survey_tsv(spark, survey_path).select(*FINAL_COLUMNS), "final-report-survey")
     provinces = read_province_codes(spark, provinces_path)
     cantons = read_canton_codes(spark, cantons_path)
     load_province_catalog(spark, provinces, catalog_table)

@@ -1,5 +1,7 @@
 """End-to-end reports: every result set is published and present in the long table."""
 
+import os
+
 import pytest
 
 from laborstat import queries
@@ -87,3 +89,28 @@ def test_outlier_report_bounds_view_equals_the_bounds_report(spark, sf001):
     for m in want:
         for col in ("n", "mean", "stddev", "lower", "upper"):
             assert abs(got[m][col] - want[m][col]) <= 1e-9 * max(1.0, abs(want[m][col])), (m, col)
+
+
+def test_final_report_parses_the_survey_text_once(spark, tmp_path):
+    from laborstat.schema import SURVEY_COLUMN_NAMES
+
+    def line(**values):
+        return "\t".join(values.get(c, "") for c in SURVEY_COLUMN_NAMES)
+
+    # Made-up responses: one comes twice, some lack a province, an income or everything, one has a bad income.
+    first = line(id="7", anio="2019", provincia="1", canton="101", ingreso_laboral="100", grupo_ocupacion="01 - a")
+    second = line(id="8", anio="2019", provincia="1", canton="101", ingreso_laboral="400")
+    bad = line(anio="2018", provincia="1", canton="101", ingreso_laboral="x", grupo_ocupacion="01 - a")
+    unknown = line(id="9", anio="2019", canton="101", ingreso_laboral="5")
+    lines = ["\t".join(SURVEY_COLUMN_NAMES), first, first, second, bad, unknown, "", line()]
+    for name, text in {"survey": lines, "provinces": ["idProv,ProvinciaS", "1,Azuay "], "cantons": ["idCanton,Cantones", "101,Cuenca"]}.items():
+        (tmp_path / name).write_text("\n".join(text) + "\n", encoding="ISO-8859-1")
+    paths = [str(tmp_path / name) for name in ("survey", "provinces", "cantons")]
+    report = reports.final_notebook_report(spark, *paths, catalog_table="provinces_of_once", prefix="once_")
+    os.remove(paths[0])
+
+    assert [(r.provincias, r.occ_01, r.occ_02, r.occ_null) for r in report.collect()] == [("Azuay", 100.0, None, 400.0)]
+    found = {name: sorted(map(tuple, spark.table(f"once_{name}").collect()), key=repr) for name in reports.FINAL_RESULT_SETS}
+    assert found["occupation_share"] == [("01", 3, 75.0)]
+    assert found["missing_occupation_by_year"] == [(2019, 2, 66.67), (None, 1, 33.33)]
+    assert all(found[name] for name in reports.FINAL_RESULT_SETS if name != "basket_split_by_city")
