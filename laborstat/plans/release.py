Cleaned release: compare only records whose key repeats

Symptom: clean_survey_release spills to disk on large tables, since each task holds nearly all of its records in memory to find repeated ones.
Evidence: The distinct over all 17 columns held up to 352 MB in a task that read 0.5 million records, and almost none of them were repeated.
Fix: Equal records share id, anio and mes, so keys that occur again are counted first; only records with such a key, or with an incomplete one, are compared in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1043 -> 838 s, shuffle 6.55 -> 4.58 GB, spill 2.76 -> 0.00 GB, read 1.41 -> 2.33 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 1179 -> 374 MB; at 6 GB of input CPU 5344 -> 3942 s, shuffle 39.09 -> 27.20 GB, spill 16.24 -> 0.00 GB, read 8.56 -> 13.95 GB, longest task 56 -> 25 s, peak JVM execution memory of a task 1846 -> 436 MB; with hot keys, at 1 GB of input CPU 1111 -> 944 s, shuffle 6.58 -> 4.61 GB, spill 2.75 -> 0.00 GB, read 1.41 -> 2.32 GB, longest task 41 -> 18 s, peak JVM execution memory of a task 1179 -> 374 MB.

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborstat.constants import INCOME_NOT_REPORTED
-from laborstat.plans.ingest import read_response_table, write_response_table
+from laborstat.plans.ingest import KEY, read_response_table, split_by_key, write_response_table
 from laborstat.schema import STRING_COLUMNS, SURVEY_COLUMN_NAMES
-from laborstat.sources.tables import new_run_folder, written_table
+from laborstat.sources.tables import new_run_folder, small_partitions, written_table
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
@@ -51,11 +51,19 @@ def clean_survey_release(responses: DataFrame) -> DataFrame:
     Records that are equal in all 17 columns after cleaning count as repeated, NULL
     being equal to NULL. Cleaning a release again returns it unchanged.
     """
+    rows = responses.select(*SURVEY_COLUMN_NAMES)
+    # Repeated records share their key, which cleaning leaves as it is. So only rows whose key
+    # occurs again, or is incomplete, are held in memory to be compared.
+    with small_partitions(responses.sparkSession):
+        repeated = written_table(rows.groupBy(*KEY).count().where("count > 1").select(*KEY), "repeated-keys")
     income = F.nullif(F.col("ingreso_laboral"), F.lit(INCOME_NOT_REPORTED))
-    clean = clean_labels(responses.select(*SURVEY_COLUMN_NAMES), STRING_COLUMNS).withColumn("ingreso_laboral", income)
+    clean = clean_labels(split_by_key(rows, repeated), STRING_COLUMNS).withColumn("ingreso_laboral", income)
+    may_repeat = F.col("listed") | F.col("id").isNull() | F.col("anio").isNull() | F.col("mes").isNull()
+    once = clean.where(~may_repeat).select(*SURVEY_COLUMN_NAMES)
+    compared = clean.where(may_repeat).select(*SURVEY_COLUMN_NAMES).distinct()
     folder = new_run_folder(responses.sparkSession, "release")
     # Moved once more, so that a round's records end up in few files.
-    write_response_table(clean.select(*SURVEY_COLUMN_NAMES).distinct().hint("rebalance", "anio", "mes"), folder)
+    write_response_table(once.unionByName(compared).hint("rebalance", "anio", "mes"), folder)
     return read_response_table(responses.sparkSession, folder)
 
 

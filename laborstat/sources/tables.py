@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,15 +79,26 @@ def written_table(df: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def unsorted_writes(spark: SparkSession, open_files: int = 200) -> Iterator[None]:
-    """Lets tasks that write a partitioned table keep a file open per partition, up to `open_files`.
-
-    Otherwise Spark sorts each task's rows first, which spills a copy of them when the task is large.
-    """
-    name = "spark.sql.maxConcurrentOutputFileWriters"
+def _setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     before = spark.conf.get(name)
-    spark.conf.set(name, open_files)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def unsorted_writes(spark: SparkSession, open_files: int = 200) -> AbstractContextManager[None]:
+    """Lets tasks that write a partitioned table keep a file open per partition, up to `open_files`.
+
+    Otherwise Spark sorts each task's rows first, which spills a copy of them when the task is large.
+    """
+    return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", open_files)
+
+
+def small_partitions(spark: SparkSession, size: str = "8m") -> AbstractContextManager[None]:
+    """Gives each task at most about `size` of shuffled data.
+
+    For aggregates of narrow rows: they are small in a shuffle but take ten times the room in memory.
+    """
+    return _setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", size)

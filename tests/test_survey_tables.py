@@ -8,6 +8,7 @@ import pytest
 
 from laborstat.functions import ascii_label, distinct_labels
 from laborstat.operators import crosstab
+from laborstat.plans import release
 from laborstat.plans.crosstabs import OCCUPATION_INDUSTRY_CELLS_SQL, occupation_industry_matrix
 from laborstat.plans.cube import groupings, statistics_by_grouping, survey_statistics_cube
 from laborstat.plans.earnings import earnings_equation
@@ -16,6 +17,7 @@ from laborstat.plans.labour import labour_status_transitions
 from laborstat.plans.release import clean_survey_release
 from laborstat.queries import raw_responses
 from laborstat.schema import SURVEY_COLUMN_NAMES, SURVEY_SCHEMA
+from laborstat.sources.tables import small_partitions
 from oracle import run_sql
 
 
@@ -167,6 +169,43 @@ def test_release_unifies_text_and_drops_repeats(spark, responses):
     assert sorted(map(repr, again.collect())) == sorted(map(repr, out.collect()))
 
 
+def test_release_keeps_one_of_equal_records_with_missing_keys(responses):
+    rows = [person(1)] * 2 + [person(1, edad=5)] + [person(None, edad=7)] * 3 + [person(None, edad=8), {}, {}]
+    rows += [person(3, anio=None), person(3, anio=None), person(3, mes=None), person(4)]
+    out = [(r.id, r.anio, r.mes, r.edad) for r in clean_survey_release(responses(rows)).collect()]
+    assert sorted(out, key=repr) == sorted(
+        [
+            (1, 2019, 3, None), (1, 2019, 3, 5), (None, 2019, 3, 7), (None, 2019, 3, 8), (None, None, None, None),
+            (3, None, 3, None), (3, 2019, None, None), (4, 2019, 3, None),
+        ],
+        key=repr,
+    )
+
+
+def test_release_holds_only_records_with_a_repeated_key(responses, monkeypatch, capsys):
+    written = []
+    store = release.write_response_table
+    monkeypatch.setattr(release, "write_response_table", lambda df, path: (written.append(df), store(df, path)))
+    clean_survey_release(responses([person(1), person(1), person(2)]))
+    capsys.readouterr()
+    written[0].explain()
+    plan = capsys.readouterr().out.splitlines()
+    union = next((i for i, text in enumerate(plan) if text.endswith("- Union")), None)
+    assert union is not None
+    branch = plan[union].index("Union")
+    with_unique_key = [text for text in plan[union + 1 :] if text[branch : branch + 1] == ":"]
+    assert with_unique_key and not any("Aggregate" in text for text in with_unique_key)
+
+
+def test_small_partitions_hold_for_one_step_only(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), small_partitions(spark, "3m"):
+        assert spark.conf.get(name) == "3m"
+        raise ValueError
+    assert spark.conf.get(name) == before
+
+
 def test_matrix_names_differ_and_lead_back(responses, spark, sf0001):
     industries = ["A. b", "a b", "a_b", "A.B ", "ñandú", "", "?", "null", None]
     rows = [person(1, grupo_ocupacion="01 - x", rama_actividad=v) for v in industries] * 2
